@@ -1,0 +1,25 @@
+"""Size checks for joins against small derived tables.
+
+Tables with one row per pull, file or survey are usually small enough to
+broadcast, but they grow with the number of surveys.  ``broadcast_if_small``
+counts at most ``max_rows + 1`` rows of such a table and only then marks it
+for broadcast; a larger table is joined by shuffle, where adaptive query
+execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# rows of a per-file or per-pull table that are broadcast without a shuffle
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` persisted and marked for broadcast when it has at most
+    ``max_rows`` rows; persisted and left to a shuffle join otherwise."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(max_rows + 1).count()
+    return F.broadcast(kept) if n <= max_rows else kept
