@@ -12,9 +12,15 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surveyframe.functions.html import with_clean_text
+from surveyframe.operators import catalog as C
+from surveyframe.operators import definitions as D
+from surveyframe.operators import layout as L
+from surveyframe.operators import questions as Q
 from surveyframe.operators import responses as R
 from surveyframe.operators import summaries as S
-from surveyframe.plans.tables import export_tables
+from surveyframe.plans.tables import export_tables, table
+from surveyframe.sources import pages as P
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 
@@ -102,3 +108,157 @@ def rank_mean_positions(spark: SparkSession, folder: str) -> DataFrame:
 def choice_counts_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Answer counts split by the embedded site field."""
     return S.choice_counts_by_site(_responses(spark, folder))
+
+
+# ------------------------------------------------------------ catalog
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "catalog_pages")
+
+
+def read_catalog_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed catalog pages with readability flags."""
+    return P.read_catalog_pages(_pages(spark, folder))
+
+
+def survey_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalog row per listed survey element."""
+    return C.survey_catalog(_pages(spark, folder))
+
+
+def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current catalog, one row per survey."""
+    return C.catalog_upsert(_pages(spark, folder))
+
+
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals of survey names and active flags."""
+    return C.catalog_history(_pages(spark, folder))
+
+
+def catalog_page_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl chains of the survey list pages."""
+    return C.catalog_page_chain(_pages(spark, folder))
+
+
+# ------------------------------------------------------------ definitions
+
+def _defs(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "survey_definitions")
+
+
+def read_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed definition fetches with shape counts."""
+    return P.read_definitions(_defs(spark, folder))
+
+
+def definition_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Definition fetches that cannot be used, with the reason."""
+    return D.definition_quarantine(_defs(spark, folder))
+
+
+def flatten_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaves of every survey's question tree in document order."""
+    return Q.flatten_paths(_defs(spark, folder))
+
+
+def question_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per question with its main attributes."""
+    return Q.question_attributes(_defs(spark, folder))
+
+
+def question_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested question settings by dotted name."""
+    return Q.question_settings(Q.flatten_paths(_defs(spark, folder)))
+
+
+def choice_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-choice settings keyed by choice."""
+    return Q.choice_settings(Q.flatten_paths(_defs(spark, folder)))
+
+
+def choices(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per answer choice."""
+    return Q.choices(Q.flatten_paths(_defs(spark, folder)))
+
+
+def choice_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Display order of each question's choices."""
+    return Q.choice_order(_defs(spark, folder))
+
+
+def answer_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer scale points of matrix and side-by-side questions."""
+    return Q.answer_scale(Q.flatten_paths(_defs(spark, folder)))
+
+
+def recode_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Recode value of each choice."""
+    return Q.recode_map(_defs(spark, folder))
+
+
+def question_text_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain text of question and choice HTML."""
+    defs = _defs(spark, folder)
+    return Q.question_text_clean(defs, Q.flatten_paths(defs))
+
+
+def question_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions and surveys per type and selector."""
+    return Q.question_type_mix(Q.question_attributes(_defs(spark, folder)))
+
+
+def flow_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level flow nodes."""
+    return L.flow_nodes(_defs(spark, folder))
+
+
+def flow_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow nodes at any depth."""
+    return L.flow_tree(_defs(spark, folder))
+
+
+def embedded_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Embedded data fields of each flow."""
+    return L.embedded_fields(_defs(spark, folder))
+
+
+def block_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Elements of every block."""
+    return L.block_elements(_defs(spark, folder))
+
+
+def place_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Block elements placed at their flow positions."""
+    return L.place_blocks(_defs(spark, folder))
+
+
+def orphan_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions no live block shows."""
+    return L.orphan_questions(_defs(spark, folder))
+
+
+def survey_codebook(spark: SparkSession, folder: str) -> DataFrame:
+    """The codebook of each survey's latest usable definition."""
+    return L.survey_codebook(_defs(spark, folder))
+
+
+def codebook_with_embedded(spark: SparkSession, folder: str) -> DataFrame:
+    """Codebook with embedded data fields as rows."""
+    return L.survey_codebook(_defs(spark, folder), include_embedded=True)
+
+
+def codebook_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions added, removed or changed between consecutive fetches."""
+    return D.codebook_changes(_defs(spark, folder))
+
+
+def codebook_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Codebook table refreshed from every definition fetch."""
+    return D.codebook_refresh(None, _defs(spark, folder))
+
+
+def html_to_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain text of every stored web page."""
+    pages = table(spark, folder, "pages")
+    return with_clean_text(pages.select("page_id", "html"), "html", "text").select("page_id", "text")
