@@ -7,7 +7,7 @@ inside quoted cells).  Splitting is a single ``regexp_extract_all`` plus a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOM = "﻿"
@@ -69,3 +69,43 @@ def import_ids(header: Column, width: Column) -> Column:
         F.array_repeat(F.lit(0), width),
         lambda _z, i: F.get_json_object(F.get(cells, i), "$.ImportId"),
     )
+
+
+# Options of Spark's CSV reader that give the cell rules above: '"' quotes
+# with '""' escapes, blanks kept, and empty cells (quoted or not) NULL.
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": "",
+}
+
+
+def _csv_ddl(width: int) -> str:
+    return ", ".join(f"c{i} string" for i in range(max(width, 1)))
+
+
+def with_csv_cells(df: DataFrame, record: str, out: str, width: int) -> DataFrame:
+    """Add ``out``: the first ``width`` cells of ``record`` as an array.
+
+    The record is parsed once into a struct column and the array is built
+    from that column in a second projection, so the parse is neither
+    repeated per cell nor per exploded row."""
+    tmp = f"__parsed_{out}"
+    parsed = df.withColumn(tmp, F.from_csv(F.col(record), _csv_ddl(width), CSV_OPTIONS))
+    fields = [F.col(tmp).getField(f"c{i}") for i in range(max(width, 1))]
+    return parsed.withColumn(out, F.array(*fields)).drop(tmp)
+
+
+def csv_cells(record: Column, width: int) -> Column:
+    """The first ``width`` cells of a response record as ``array<string>``,
+    parsed by Spark's native CSV reader; missing cells are NULL.
+
+    Faster than :func:`split_record` on response records, whose useful
+    width is known from the file header."""
+    ddl = ", ".join(f"c{i} string" for i in range(max(width, 1)))
+    parsed = F.from_csv(record, ddl, CSV_OPTIONS)
+    return F.array(*[parsed.getField(f"c{i}") for i in range(max(width, 1))])

@@ -11,12 +11,13 @@ they are aggregated.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyframe.functions.keys import resolve_qid
 from surveyframe.functions.records import column_names, import_ids, split_record
-from surveyframe.sources.exports import archive_status, export_files
+from surveyframe.sources.exports import RECORD_COLUMNS, decode_archives, distinct_records
 
 FAILED = ("failed", "cancelled")
 UNFINISHED = "in progress"
@@ -71,54 +72,103 @@ def landed_exports(records: DataFrame) -> DataFrame:
     return records.select("export_id").distinct().withColumn("in_records", F.lit(True))
 
 
-def export_quarantine_detail(
-    jobs: DataFrame, records: DataFrame, archives: DataFrame
-) -> DataFrame:
-    """Every export job with its file facts and ``reason`` (NULL when the job
-    can feed the response table).  ``source`` tells where its file lives:
-    'records', 'archive' or NULL."""
-    landed = landed_exports(records)
-    unlanded_archives = archives.join(landed, "export_id", "left_anti")
-    status = archive_status(unlanded_archives)
-    in_archive = archives.select("export_id").withColumn("has_archive", F.lit(True))
-    headers = file_headers(export_files(records, archives)).select("export_id", "header_ok")
-    j = (
-        jobs.join(landed, "export_id", "left")
-        .join(in_archive, "export_id", "left")
-        .join(status, "export_id", "left")
-        .join(headers, "export_id", "left")
-    )
-    in_records = F.coalesce(F.col("in_records"), F.lit(False))
-    has_archive = F.coalesce(F.col("has_archive"), F.lit(False))
-    opened = F.coalesce(F.col("opened"), F.lit(False))
-    reason = (
-        F.when(F.col("status").isin(*FAILED), F.lit("failed"))
-        .when(F.col("status") == UNFINISHED, F.lit("unfinished"))
-        .when((F.col("status") == COMPLETE) & ~in_records & ~has_archive, F.lit("not_landed"))
-        .when(~in_records & ~opened, F.lit("unreadable"))
-        .when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("short"))
-    )
-    source = F.when(in_records, F.lit("records")).when(opened, F.lit("archive"))
-    return j.select(
-        "export_id",
-        "survey_id",
-        "pull_id",
-        "use_labels",
-        "requested_at",
-        "status",
-        reason.alias("reason"),
-        source.alias("source"),
-    )
+class Landing:
+    """The landed export tables of one run and the small tables derived
+    from them, each built once and shared by every job of the run.
+
+    * archives whose export never landed as records are decoded once (one
+      Python pass) and kept;
+    * ``headers``: one row per landed file (names, import ids, positions);
+    * ``detail``: one row per export job with its quarantine reason and the
+      landing form of its file.
+
+    The per-file and per-job tables are persisted; they hold one row per
+    file or job, not per record."""
+
+    def __init__(self, jobs: DataFrame, records: DataFrame, archives: DataFrame) -> None:
+        self.jobs = jobs
+        self.records = records
+        self.archives = archives
+        self.in_records = landed_exports(records)
+        unlanded = archives.join(self.in_records, "export_id", "left_anti")
+        self.decoded = decode_archives(unlanded).persist(StorageLevel.MEMORY_AND_DISK)
+        self.archive_records = self.decoded.filter(F.col("record_no").isNotNull()).select(*RECORD_COLUMNS)
+        self.raw_files = records.select(*RECORD_COLUMNS).unionByName(self.archive_records)
+        self._headers: DataFrame | None = None
+        self._detail: DataFrame | None = None
+
+    @property
+    def headers(self) -> DataFrame:
+        """Header facts of every landed file (see :func:`file_headers`)."""
+        if self._headers is None:
+            self._headers = file_headers(self.raw_files).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._headers
+
+    def files(self) -> DataFrame:
+        """Every landed file as distinct records."""
+        return distinct_records(self.records).unionByName(self.archive_records)
+
+    @property
+    def detail(self) -> DataFrame:
+        """Every export job with ``reason`` (NULL when usable) and
+        ``source`` ('records', 'archive' or NULL)."""
+        if self._detail is None:
+            status = self.decoded.groupBy("export_id").agg(F.max("opened").alias("opened"))
+            in_archive = self.archives.select("export_id").distinct().withColumn("has_archive", F.lit(True))
+            j = (
+                self.jobs.join(self.in_records, "export_id", "left")
+                .join(in_archive, "export_id", "left")
+                .join(status, "export_id", "left")
+                .join(self.headers.select("export_id", "header_ok"), "export_id", "left")
+            )
+            in_records = F.coalesce(F.col("in_records"), F.lit(False))
+            has_archive = F.coalesce(F.col("has_archive"), F.lit(False))
+            opened = F.coalesce(F.col("opened"), F.lit(False))
+            reason = (
+                F.when(F.col("status").isin(*FAILED), F.lit("failed"))
+                .when(F.col("status") == UNFINISHED, F.lit("unfinished"))
+                .when((F.col("status") == COMPLETE) & ~in_records & ~has_archive, F.lit("not_landed"))
+                .when(~in_records & ~opened, F.lit("unreadable"))
+                .when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("short"))
+            )
+            source = F.when(in_records, F.lit("records")).when(opened, F.lit("archive"))
+            self._detail = j.select(
+                "export_id",
+                "survey_id",
+                "pull_id",
+                "use_labels",
+                "requested_at",
+                "status",
+                reason.alias("reason"),
+                source.alias("source"),
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._detail
+
+    def usable_exports(self) -> DataFrame:
+        """Jobs whose file can feed the response table."""
+        return self.detail.filter(F.col("reason").isNull())
+
+    def quarantine(self) -> DataFrame:
+        """Jobs that cannot feed the response table, with the first reason."""
+        return self.detail.filter(F.col("reason").isNotNull()).select(
+            "export_id", "survey_id", "pull_id", "status", "reason"
+        )
+
+    def pulls(self, all_pulls: bool = False) -> DataFrame:
+        """Usable pulls: every one, or each survey's latest."""
+        pulls = usable_pulls(self.detail)
+        return pulls if all_pulls else latest_pulls(pulls)
+
+
+def export_quarantine_detail(jobs: DataFrame, records: DataFrame, archives: DataFrame) -> DataFrame:
+    """Every export job with its quarantine reason and file source."""
+    return Landing(jobs, records, archives).detail
 
 
 def export_quarantine(jobs: DataFrame, records: DataFrame, archives: DataFrame) -> DataFrame:
     """Export jobs that cannot feed the response table, with the first
     reason that applies: failed, unfinished, not_landed, unreadable, short."""
-    return (
-        export_quarantine_detail(jobs, records, archives)
-        .filter(F.col("reason").isNotNull())
-        .select("export_id", "survey_id", "pull_id", "status", "reason")
-    )
+    return Landing(jobs, records, archives).quarantine()
 
 
 def usable_pulls(detail: DataFrame) -> DataFrame:
@@ -171,10 +221,10 @@ def pull_sides(pulls: DataFrame) -> DataFrame:
     ).select("survey_id", "pull_id", "s.export_id", "s.side", "s.source")
 
 
-def column_dictionary(files: DataFrame, usable: DataFrame) -> DataFrame:
+def column_dictionary(landing: Landing) -> DataFrame:
     """Column dictionary of every usable file: ``export_id, col_no, q_recode,
-    import_id, qid``.  ``usable`` holds the export ids to describe."""
-    heads = file_headers(files).join(usable.select("export_id"), "export_id", "left_semi")
+    import_id, qid``."""
+    heads = landing.headers.join(landing.usable_exports().select("export_id"), "export_id", "left_semi")
     return heads.select(
         "export_id",
         F.posexplode(

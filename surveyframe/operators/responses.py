@@ -20,21 +20,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.functions import keys as K
 from surveyframe.functions.keys import numeric_or_blank, resolve_qid
-from surveyframe.functions.records import CELL_PATTERN, split_record
-from surveyframe.operators.exports import (
-    export_quarantine_detail,
-    file_headers,
-    latest_pulls,
-    pull_sides,
-    usable_pulls,
-)
+from surveyframe.functions.records import with_csv_cells
+from surveyframe.operators.exports import Landing, pull_sides
 from surveyframe.operators.sizing import broadcast_if_small
-from surveyframe.sources.exports import export_files, read_export_archives
 
 RESPONSE_COLUMNS = [
     "survey_id",
@@ -57,58 +50,36 @@ def read_end_date(text: Column) -> Column:
     return F.when(text.rlike(_END_DATE_SHAPE), F.try_to_timestamp(text, F.lit(END_DATE_FORMAT)).cast("timestamp_ntz"))
 
 
-def cell_at(record: Column, pos: Column) -> Column:
-    """The cell at 0-based ``pos`` of a response record (NULL when empty or
-    missing), without unquoting the other cells."""
-    raw = F.get(F.regexp_extract_all(record, F.lit(CELL_PATTERN), 1), pos)
-    quoted = (F.length(raw) >= 2) & raw.startswith('"') & raw.endswith('"')
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(raw)
-    return F.when(record == "", F.lit(None).cast("string")).otherwise(F.nullif(value, F.lit("")))
+def header_width(heads: DataFrame, column: str = "width") -> int:
+    """Widest header among ``heads`` (a per-file table): the number of
+    cells a response record parse has to keep.  ``key_width`` gives the
+    cells up to the ResponseID and EndDate columns instead."""
+    key = F.greatest(F.coalesce(F.col("rid_pos"), F.lit(-1)), F.coalesce(F.col("end_pos"), F.lit(-1))) + 1
+    widths = {"width": F.size("names"), "key_width": key}
+    width = heads.agg(F.max(widths[column])).first()[0]
+    return int(width or 1)
 
 
-# ------------------------------------------------------------------ pulls
-
-
-def pull_files(
-    jobs: DataFrame, records: DataFrame, archives: DataFrame, all_pulls: bool = False
-) -> DataFrame:
-    """Usable pulls (all of them, or only each survey's latest)."""
-    pulls = usable_pulls(export_quarantine_detail(jobs, records, archives))
-    return pulls if all_pulls else latest_pulls(pulls)
-
-
-def _selected_records(records: DataFrame, archives: DataFrame, sides: DataFrame) -> DataFrame:
-    """Raw records of the chosen files (landing copies still present):
-    ``survey_id, pull_id, side, export_id, record_no, record``."""
-    tag = sides.select("export_id", "survey_id", "pull_id", "side", "source")
-    from_records = records.select("export_id", "record_no", "record").join(
-        tag.filter(F.col("source") == "records").drop("source"), "export_id"
-    )
-    wanted_archives = archives.join(
-        tag.filter(F.col("source") == "archive").select("export_id"), "export_id", "left_semi"
-    )
-    from_archives = (
-        read_export_archives(wanted_archives, spread=False)
-        .select("export_id", "record_no", "record")
-        .join(tag.filter(F.col("source") == "archive").drop("source"), "export_id")
-    )
-    return from_records.unionByName(from_archives)
+_ENTRIES = "array<struct<q:string,lpos:int,cpos:int,imp:string,kind:string>>"
 
 
 def _layout(heads: DataFrame) -> DataFrame:
-    """Per pull: how the labelled (L) and coded (C) columns line up.
-
-    ``common``: names in both files (ResponseID excluded) with both
-    positions; ``l_only`` / ``c_only``: names in one file; ``l_all``: every
-    labelled name, for files without responses."""
+    """Per pull: what each pair of labelled (L) and coded (C) records emits.
+
+    ``entries``: columns in both files (ResponseID excluded), with their
+    position in each; ``l_extra``: columns only the labelled file has, plus
+    the ResponseID row; ``c_extra``: columns only the coded file has;
+    ``l_all``: every labelled column, for pulls whose labelled file has no
+    responses.  All four share one struct type, so a pair emits its rows
+    from a single explode."""
     l = heads.filter(F.col("side") == "L").select(
         "survey_id", "pull_id",
+        F.col("export_id").alias("l_export"),
         F.col("names").alias("l_names"), F.col("imports").alias("l_imports"),
         F.col("rid_pos").alias("l_rid_pos"),
     )
     c = heads.filter(F.col("side") == "C").select(
-        "pull_id", F.col("names").alias("c_names"), F.col("rid_pos").alias("c_rid_pos")
+        "pull_id", F.col("export_id").alias("c_export"), F.col("names").alias("c_names")
     )
     j = l.join(c, "pull_id")
 
@@ -121,37 +92,43 @@ def _layout(heads: DataFrame) -> DataFrame:
     def in_l(q: Column) -> Column:
         return F.coalesce(F.array_contains(F.col("l_names"), q), F.lit(False))
 
-    def entry(q: Column, i: Column) -> Column:
-        cpos = F.array_position(F.col("c_names"), F.coalesce(q, F.lit(""))) - 1
+    def entry(q: Column, lpos: Column, cpos: Column, imp: Column, kind: str = "cell") -> Column:
         return F.struct(
             q.alias("q"),
-            i.alias("lpos"),
+            lpos.cast("int").alias("lpos"),
             cpos.cast("int").alias("cpos"),
-            F.get(F.col("l_imports"), i).alias("imp"),
+            imp.cast("string").alias("imp"),
+            F.lit(kind).alias("kind"),
         )
 
-    l_entries = F.transform(F.col("l_names"), entry)
+    def labelled(q: Column, i: Column) -> Column:
+        cpos = F.array_position(F.col("c_names"), F.coalesce(q, F.lit(""))) - 1
+        return entry(q, i, F.when(cpos >= 0, cpos), F.get(F.col("l_imports"), i))
+
+    l_entries = F.transform(F.col("l_names"), labelled)
+    id_entry = entry(
+        F.lit("ResponseID"), F.lit(None), F.lit(None), F.get(F.col("l_imports"), F.col("l_rid_pos")), "id"
+    )
+    c_entries = F.transform(
+        F.col("c_names"), lambda q, i: entry(q, F.lit(None), i, F.lit(None))
+    )
     return j.select(
         "survey_id",
         "pull_id",
-        "l_rid_pos",
-        "c_rid_pos",
-        F.get(F.col("l_imports"), F.col("l_rid_pos")).alias("rid_import"),
-        F.filter(l_entries, lambda e: in_c(e["q"]) & not_id(e["q"])).alias("common"),
-        F.filter(l_entries, lambda e: ~in_c(e["q"]) & not_id(e["q"])).alias("l_only"),
-        F.filter(
-            F.transform(F.col("c_names"), lambda q, i: F.struct(q.alias("q"), i.alias("cpos"))),
-            lambda e: ~in_l(e["q"]) & not_id(e["q"]),
-        ).alias("c_only"),
-        l_entries.alias("l_all"),
+        "l_export",
+        "c_export",
+        F.filter(l_entries, lambda e: in_c(e["q"]) & not_id(e["q"])).cast(_ENTRIES).alias("entries"),
+        F.concat(
+            F.filter(l_entries, lambda e: ~in_c(e["q"]) & not_id(e["q"])), F.array(id_entry)
+        ).cast(_ENTRIES).alias("l_extra"),
+        F.filter(c_entries, lambda e: ~in_l(e["q"]) & not_id(e["q"])).cast(_ENTRIES).alias("c_extra"),
+        l_entries.cast(_ENTRIES).alias("l_all"),
         F.col("c_names"),
     )
 
 
 def align_answers(
-    jobs: DataFrame,
-    records: DataFrame,
-    archives: DataFrame,
+    landing: Landing,
     cutoff: _dt.datetime | None = None,
     pulls: DataFrame | None = None,
 ) -> DataFrame:
@@ -161,115 +138,100 @@ def align_answers(
     txt_answer``.  With ``cutoff``, response records whose EndDate is later
     or unreadable are dropped from both files before pairing.  ``pulls``
     overrides the pull choice (one row per pull as from
-    :func:`pull_files`)."""
+    :meth:`Landing.pulls`)."""
     if pulls is None:
-        pulls = pull_files(jobs, records, archives)
-    sides = broadcast_if_small(pull_sides(pulls))
-    raw = _selected_records(records, archives, sides)
-
-    heads = broadcast_if_small(
-        file_headers(raw.select("export_id", "record_no", "record")).join(
-            sides.select("export_id", "survey_id", "pull_id", "side"), "export_id"
-        )
-    )
+        pulls = landing.pulls()
+    sides = pull_sides(pulls).select("export_id", "survey_id", "pull_id", "side")
+    heads = broadcast_if_small(landing.headers.join(sides, "export_id"))
     layout = broadcast_if_small(_layout(heads))
 
-    resp = raw.filter(F.col("record_no") >= 3).join(
-        heads.select("export_id", "rid_pos", "end_pos"), "export_id"
-    )
-    resp = resp.withColumn("rid", cell_at(F.col("record"), F.col("rid_pos")))
-    if cutoff is not None:
-        end = read_end_date(cell_at(F.col("record"), F.col("end_pos")))
-        resp = resp.filter(end.isNotNull() & (end <= F.lit(cutoff).cast("timestamp_ntz")))
-    resp = resp.select(
-        "survey_id",
-        "pull_id",
-        "side",
-        "export_id",
-        "record_no",
-        "record",
-        "rid",
-        F.coalesce(F.col("rid"), F.lit("")).alias("rid_key"),
-    )
-    # one shuffle: partition on the pairing key, drop landing copies inside it
-    part = resp.repartition("pull_id", "rid_key").dropDuplicates(
-        ["pull_id", "rid_key", "export_id", "record_no", "side"]
-    )
-    lab = part.filter(F.col("side") == "L").select(
-        "survey_id", "pull_id", "rid_key", F.col("rid").alias("l_rid"), F.col("record").alias("l_record")
-    )
-    cod = part.filter(F.col("side") == "C").select(
-        F.col("survey_id").alias("c_survey"), "pull_id", "rid_key",
-        F.col("rid").alias("c_rid"), F.col("record").alias("c_record"),
-    )
+    width = header_width(heads)
 
-    pairs = lab.join(cod, ["pull_id", "rid_key"], "full_outer").select(
-        "pull_id",
-        F.coalesce("l_rid", "c_rid").alias("response_id"),
-        split_record(F.col("l_record")).alias("lc"),
-        split_record(F.col("c_record")).alias("cc"),
+    files = landing.raw_files.select("export_id", "record_no", "record")
+    resp = files.filter(F.col("record_no") >= 3).join(
+        heads.select("export_id", "survey_id", "pull_id", "side", "rid_pos", "end_pos"), "export_id"
     )
-    matched = (
-        pairs.join(layout.select("pull_id", "survey_id", "common"), "pull_id")
-        .select("survey_id", "pull_id", "response_id", "lc", "cc", F.explode("common").alias("e"))
-        .select(
-            "survey_id",
+    # only the cells up to the id (and EndDate) are kept from this parse
+    resp = with_csv_cells(resp, "record", "__key", header_width(heads, "key_width"))
+    resp = resp.withColumn("rid", F.get(F.col("__key"), F.col("rid_pos")))
+    if cutoff is not None:
+        resp = resp.withColumn("__end", read_end_date(F.get(F.col("__key"), F.col("end_pos")))).filter(
+            F.col("__end").isNotNull() & (F.col("__end") <= F.lit(cutoff).cast("timestamp_ntz"))
+        )
+        counted = resp
+    else:
+        counted = files.filter(F.col("record_no") >= 3).join(heads.select("export_id"), "export_id")
+    has_rows = counted.groupBy("export_id").agg(F.lit(True).alias("has_rows"))
+
+    def side(tag: str, prefix: str) -> DataFrame:
+        """One side's response records, partitioned on the pairing key,
+        landing copies dropped, and the smallest record number per key."""
+        rows = resp.filter(F.col("side") == tag).select(
+            "survey_id", "pull_id", "record_no", "record", "rid",
+            F.coalesce(F.col("rid"), F.lit("")).alias("rid_key"),
+        )
+        by_key = Window.partitionBy("pull_id", "rid_key").orderBy("record_no")
+        marked = rows.repartition("pull_id", "rid_key").select(
+            "*",
+            F.lag("record_no").over(by_key).alias("__prev"),
+            F.min("record_no").over(Window.partitionBy("pull_id", "rid_key")).alias("__min"),
+        )
+        return marked.filter(F.col("__prev").isNull() | (F.col("__prev") != F.col("record_no"))).select(
+            F.col("survey_id").alias(f"{prefix}_survey"),
             "pull_id",
-            F.col("e.q").alias("q_recode"),
-            F.col("e.imp").alias("import_id"),
-            "response_id",
-            F.get(F.col("cc"), F.col("e.cpos")).alias("coded"),
-            F.get(F.col("lc"), F.col("e.lpos")).alias("txt_answer"),
+            "rid_key",
+            F.col("rid").alias(f"{prefix}_rid"),
+            F.col("record_no").alias(f"{prefix}_no"),
+            F.col("__min").alias(f"{prefix}_min"),
+            F.col("record").alias(f"{prefix}_record"),
         )
-    )
 
-    l_rows = lab.join(layout.select("pull_id", "l_only", "rid_import"), "pull_id")
-    l_only = l_rows.select(
-        "survey_id", "pull_id", "l_rid", split_record(F.col("l_record")).alias("lc"),
-        F.explode("l_only").alias("e"),
-    ).select(
+    lab = side("L", "l")
+    cod = side("C", "c")
+    pairs = lab.join(cod, ["pull_id", "rid_key"], "full_outer")
+    has_l = F.col("l_no").isNotNull()
+    has_c = F.col("c_no").isNotNull()
+    # an unmatched or first pairing carries the columns only one side has
+    l_first = has_l & (~has_c | (F.col("c_no") == F.col("c_min")))
+    c_first = has_c & (~has_l | (F.col("l_no") == F.col("l_min")))
+    plan = pairs.join(layout.select("pull_id", "survey_id", "entries", "l_extra", "c_extra"), "pull_id")
+    plan = with_csv_cells(with_csv_cells(plan, "l_record", "lc", width), "c_record", "cc", width)
+    to_emit = F.concat(
+        F.col("entries"),
+        F.when(l_first, F.col("l_extra")).otherwise(F.array().cast(_ENTRIES)),
+        F.when(c_first, F.col("c_extra")).otherwise(F.array().cast(_ENTRIES)),
+    )
+    rows = plan.select(
         "survey_id",
         "pull_id",
-        F.col("e.q").alias("q_recode"),
-        F.col("e.imp").alias("import_id"),
-        F.col("l_rid").alias("response_id"),
-        F.lit(None).cast("string").alias("coded"),
-        F.get(F.col("lc"), F.col("e.lpos")).alias("txt_answer"),
+        F.coalesce("l_rid", "c_rid").alias("response_id"),
+        F.col("l_rid"),
+        "lc",
+        "cc",
+        F.explode(to_emit).alias("e"),
     )
-    id_rows = l_rows.select(
+    txt = F.when(F.col("e.kind") == "id", F.col("l_rid")).otherwise(F.get(F.col("lc"), F.col("e.lpos")))
+    coded = F.when(F.col("e.kind") == "id", F.lit(None).cast("string")).otherwise(F.get(F.col("cc"), F.col("e.cpos")))
+    aligned = rows.select(
         "survey_id",
         "pull_id",
-        F.lit("ResponseID").alias("q_recode"),
-        F.col("rid_import").alias("import_id"),
-        F.col("l_rid").alias("response_id"),
-        F.lit(None).cast("string").alias("coded"),
-        F.col("l_rid").alias("txt_answer"),
-    )
-    c_only = (
-        cod.join(layout.select("pull_id", "survey_id", "c_only"), "pull_id")
-        .select("survey_id", "pull_id", "c_rid", split_record(F.col("c_record")).alias("cc"),
-                F.explode("c_only").alias("e"))
-        .select(
-            "survey_id",
-            "pull_id",
-            F.col("e.q").alias("q_recode"),
-            F.lit(None).cast("string").alias("import_id"),
-            F.col("c_rid").alias("response_id"),
-            F.get(F.col("cc"), F.col("e.cpos")).alias("coded"),
-            F.lit(None).cast("string").alias("txt_answer"),
-        )
+        F.col("e.q").alias("q_recode"),
+        F.col("e.imp").alias("import_id"),
+        F.when(F.col("e.kind") == "id", F.col("l_rid")).otherwise(F.col("response_id")).alias("response_id"),
+        coded.alias("coded"),
+        txt.alias("txt_answer"),
     )
 
-    has_l = lab.select("pull_id").distinct().withColumn("has_l", F.lit(True))
-    has_c = cod.select("pull_id").distinct().withColumn("has_c", F.lit(True))
+    flags_l = has_rows.withColumnRenamed("export_id", "l_export").withColumnRenamed("has_rows", "l_has")
+    flags_c = has_rows.withColumnRenamed("export_id", "c_export").withColumnRenamed("has_rows", "c_has")
     empty = (
-        layout.join(has_l, "pull_id", "left")
-        .join(has_c, "pull_id", "left")
-        .filter(F.col("has_l").isNull())
-        .select("survey_id", "pull_id", "has_c", "c_names", F.explode("l_all").alias("e"))
+        layout.join(flags_l, "l_export", "left")
+        .join(flags_c, "c_export", "left")
+        .filter(F.col("l_has").isNull())
+        .select("survey_id", "pull_id", "c_has", "c_names", F.explode("l_all").alias("e"))
         .filter(
             (F.coalesce(F.col("e.q"), F.lit("")) == "ResponseID")
-            | F.col("has_c").isNull()
+            | F.col("c_has").isNull()
             | ~F.coalesce(F.array_contains(F.col("c_names"), F.col("e.q")), F.lit(False))
         )
         .select(
@@ -282,13 +244,7 @@ def align_answers(
             F.lit(None).cast("string").alias("txt_answer"),
         )
     )
-    return (
-        matched.unionByName(l_only)
-        .unionByName(id_rows)
-        .unionByName(c_only)
-        .unionByName(empty)
-        .select(*ALIGN_COLUMNS)
-    )
+    return aligned.unionByName(empty).select(*ALIGN_COLUMNS)
 
 
 def keyed(aligned: DataFrame) -> DataFrame:
@@ -306,23 +262,16 @@ def keyed(aligned: DataFrame) -> DataFrame:
     ).withColumn("cqid", K.response_cqid(F.col("qid"), F.col("num_answer"), F.col("txt_answer")))
 
 
-def survey_responses(
-    jobs: DataFrame,
-    records: DataFrame,
-    archives: DataFrame,
-    cutoff: _dt.datetime | None = None,
-) -> DataFrame:
+def survey_responses(landing: Landing, cutoff: _dt.datetime | None = None) -> DataFrame:
     """The long response table of each survey's latest usable pull:
     ``survey_id, pull_id, q_recode, qid, response_id, num_answer,
     txt_answer, cqid``."""
-    return keyed(align_answers(jobs, records, archives, cutoff=cutoff)).select(*RESPONSE_COLUMNS)
+    return keyed(align_answers(landing, cutoff=cutoff)).select(*RESPONSE_COLUMNS)
 
 
-def response_cqid(jobs: DataFrame, records: DataFrame, archives: DataFrame) -> DataFrame:
+def response_cqid(landing: Landing) -> DataFrame:
     """Question id and choice-question key of every aligned cell."""
-    return keyed(align_answers(jobs, records, archives)).select(
-        "survey_id", "pull_id", "q_recode", "response_id", "qid", "cqid"
-    )
+    return keyed(align_answers(landing)).select("survey_id", "pull_id", "q_recode", "response_id", "qid", "cqid")
 
 
 def write_responses(responses: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -333,26 +282,21 @@ def write_responses(responses: DataFrame, path: str, mode: str = "overwrite") ->
 # ------------------------------------------------------------ melted files
 
 
-def usable_exports(jobs: DataFrame, records: DataFrame, archives: DataFrame) -> DataFrame:
-    """Export jobs whose file can feed the response table:
-    ``export_id, survey_id, pull_id, use_labels, requested_at``."""
-    return export_quarantine_detail(jobs, records, archives).filter(F.col("reason").isNull())
-
-
-def melt_export(jobs: DataFrame, records: DataFrame, archives: DataFrame) -> DataFrame:
+def melt_export(landing: Landing) -> DataFrame:
     """Every usable file as long cells: one row per response record and
     column other than ResponseID: ``export_id, record_no, q_recode,
     response_id, value``."""
-    usable = broadcast_if_small(usable_exports(jobs, records, archives).select("export_id"))
-    files = export_files(records, archives).join(usable, "export_id", "left_semi")
-    heads = broadcast_if_small(file_headers(files).select("export_id", "names", "rid_pos"))
-    body = files.filter(F.col("record_no") >= 3).join(heads, "export_id")
-    cells = split_record(F.col("record"))
+    usable = landing.usable_exports().select("export_id")
+    heads = broadcast_if_small(
+        landing.headers.join(usable, "export_id", "left_semi").select("export_id", "names", "rid_pos")
+    )
+    body = landing.files().filter(F.col("record_no") >= 3).join(heads, "export_id")
+    body = with_csv_cells(body, "record", "cells", header_width(heads))
     return body.select(
         "export_id",
         "record_no",
-        F.get(cells, F.col("rid_pos")).alias("response_id"),
-        cells.alias("cells"),
+        F.get(F.col("cells"), F.col("rid_pos")).alias("response_id"),
+        "cells",
         F.posexplode("names").alias("pos", "q_recode"),
     ).filter(F.coalesce(F.col("q_recode") != "ResponseID", F.lit(True))).select(
         "export_id",
@@ -363,12 +307,30 @@ def melt_export(jobs: DataFrame, records: DataFrame, archives: DataFrame) -> Dat
     )
 
 
-def numeric_screen(jobs: DataFrame, records: DataFrame, archives: DataFrame) -> DataFrame:
+def numeric_screen(landing: Landing) -> DataFrame:
     """Cells of coded exports with ``num_answer``: the value when it reads as
     a number, '' otherwise, NULL kept."""
-    coded = jobs.filter(~F.col("use_labels")).select("export_id")
+    coded = landing.jobs.filter(~F.col("use_labels")).select("export_id")
     return (
-        melt_export(jobs, records, archives)
+        melt_export(landing)
         .join(coded, "export_id", "left_semi")
         .select("export_id", "record_no", "q_recode", "value", numeric_or_blank(F.col("value")).alias("num_answer"))
     )
+
+
+def response_id_cells(landing: Landing, files: DataFrame, exports: DataFrame) -> DataFrame:
+    """``(export_id, survey_id, record_no, response_id)`` of every response
+    record of ``files`` whose export is listed in ``exports``."""
+    heads = broadcast_if_small(
+        landing.headers.join(exports.select("export_id"), "export_id", "left_semi").select(
+            "export_id", "names", "rid_pos", "end_pos"
+        )
+    )
+    body = files.filter(F.col("record_no") >= 3).join(heads.select("export_id", "rid_pos"), "export_id")
+    body = with_csv_cells(body, "record", "__cells", header_width(heads, "key_width"))
+    return body.select(
+        "export_id",
+        "survey_id",
+        "record_no",
+        F.get(F.col("__cells"), F.col("rid_pos")).alias("response_id"),
+    )

@@ -40,7 +40,7 @@ def choice_shares(responses: DataFrame) -> DataFrame:
 
 def as_number(text: Column) -> Column:
     """A text read as a double when it is a float literal, else NULL."""
-    return F.when(text.rlike(FLOAT_LITERAL), F.try_cast(F.replace(F.trim(text), F.lit("_"), F.lit("")), "double"))
+    return F.when(text.rlike(FLOAT_LITERAL), F.replace(F.trim(text), F.lit("_"), F.lit("")).try_cast("double"))
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -82,22 +82,49 @@ def question_response_rates(responses: DataFrame) -> DataFrame:
     )
 
 
+def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values
+    for an even count).
+
+    Values are first counted per ``(key, value)``; the running count is
+    then taken over the distinct values of a key only, so a key with many
+    rows is never sorted or buffered whole in one task."""
+    counted = values.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.select(
+        key,
+        value,
+        F.sum("c").over(w).alias("upto"),
+        F.sum("c").over(Window.partitionBy(key)).alias("n"),
+        "c",
+    )
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.ceil((F.col("n") + 1) / 2)
+    first = F.col("upto") - F.col("c") + 1
+    holds_lo = (first <= lo) & (F.col("upto") >= lo)
+    holds_hi = (first <= hi) & (F.col("upto") >= hi)
+    return ranked.groupBy(key).agg(
+        ((F.max(F.when(holds_lo, F.col(value))) + F.max(F.when(holds_hi, F.col(value)))) / 2).alias("median")
+    )
+
+
 def survey_completion_stats(responses: DataFrame) -> DataFrame:
     """Per survey: responses, finished ones, finish rate and median duration."""
     base = distinct_responses(responses)
     fin = per_response_value(responses, "Finished", "finished")
     dur = per_response_value(responses, "Duration (in seconds)", "duration")
     j = base.join(fin, ["survey_id", "response_id"], "left").join(dur, ["survey_id", "response_id"], "left")
-    return j.groupBy("survey_id").agg(
+    counts = j.groupBy("survey_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("finished") == "True", 1)).alias("finished"),
-        F.median(as_number(F.col("duration"))).alias("median_duration"),
-    ).select(
+    )
+    med = exact_median(j.select("survey_id", as_number(F.col("duration")).alias("d")), "survey_id", "d")
+    return counts.join(med, "survey_id", "left").select(
         "survey_id",
         "responses",
         "finished",
         (F.col("finished") / F.col("responses")).alias("finish_rate"),
-        "median_duration",
+        F.col("median").alias("median_duration"),
     )
 
 
@@ -152,7 +179,7 @@ def rank_mean_positions(responses: DataFrame) -> DataFrame:
     """Mean rank of each item of ranking questions."""
     whole = F.col("num_answer").rlike(r"^\s*[+-]?\d+\s*\z")
     rows = responses.filter(F.col("qid").endswith("-Rank") & whole).withColumn(
-        "rank", F.try_cast(F.trim("num_answer"), "bigint")
+        "rank", F.trim("num_answer").try_cast("bigint")
     )
     return rows.groupBy("survey_id", "cqid").agg(
         F.count(F.lit(1)).alias("n"),
@@ -179,3 +206,137 @@ def window_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFra
     """First row per key by ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+
+
+# ------------------------------------------------- joined with definitions
+
+_STATEMENT = r"^QID[0-9]+-[0-9]+\z"
+
+
+def matrix_statements(responses: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Response rows of matrix statements (``qid`` is ``QIDn-r`` and
+    ``QIDn`` is a Matrix question), with ``question`` = ``QIDn``."""
+    matrix = attributes.filter(F.col("question_type") == "Matrix").select(
+        "survey_id", F.col("qid").alias("question")
+    )
+    rows = responses.filter(F.col("qid").rlike(_STATEMENT)).withColumn(
+        "question", F.substring_index("qid", "-", 1)
+    )
+    return rows.join(matrix, ["survey_id", "question"], "left_semi")
+
+
+def _has_code(c: Column) -> Column:
+    return c.isNotNull() & (c != "")
+
+
+def matrix_row_means(responses: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Mean numeric code per statement of each matrix question."""
+    rows = matrix_statements(responses, attributes)
+    code = F.when(_has_code(F.col("num_answer")), as_number(F.col("num_answer")))
+    return rows.groupBy("survey_id", "qid").agg(
+        F.count(F.when(_has_code(F.col("num_answer")), 1)).alias("n"),
+        F.avg(code).alias("mean_code"),
+    )
+
+
+def straightlining(responses: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Responses giving one answer to every statement of a matrix question
+    (at least three statements answered)."""
+    rows = matrix_statements(responses, attributes).filter(
+        F.col("response_id").isNotNull() & _has_code(F.col("num_answer"))
+    )
+    per = rows.groupBy("survey_id", "question", "response_id").agg(
+        F.count_distinct("qid").alias("rows_answered"),
+        F.count_distinct("num_answer").alias("codes"),
+    )
+    return per.filter(F.col("rows_answered") >= 3).select(
+        "survey_id",
+        "question",
+        "response_id",
+        F.col("rows_answered").cast("int").alias("rows_answered"),
+        (F.col("codes") == 1).alias("straight"),
+    )
+
+
+def nps_by_question(responses: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Net promoter score of every NPS question."""
+    nps = attributes.filter(F.col("selector") == "NPS").select("survey_id", "qid")
+    score = as_number(F.col("num_answer"))
+    whole = score.isNotNull() & (score == F.floor(score)) & (score >= 0) & (score <= 10)
+    rows = responses.join(nps, ["survey_id", "qid"], "left_semi").filter(whole).withColumn("score", score)
+    agg = rows.groupBy("survey_id", "qid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("score") >= 9, 1)).alias("promoters"),
+        F.count(F.when(F.col("score") <= 6, 1)).alias("detractors"),
+    )
+    return agg.filter(F.col("n") > 0).withColumn(
+        "nps", F.lit(100.0) * (F.col("promoters") - F.col("detractors")) / F.col("n")
+    )
+
+
+def multi_select_counts(aligned: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Picks per choice of multi-select questions, splitting joined codes."""
+    mavr = attributes.filter(F.col("selector") == "MAVR").select(
+        "survey_id", F.col("qid").alias("import_id")
+    )
+    rows = aligned.filter(F.col("coded").isNotNull()).join(mavr, ["survey_id", "import_id"], "left_semi")
+    pieces = rows.select(
+        "survey_id", F.col("import_id").alias("qid"), F.explode(F.split("coded", ",")).alias("p")
+    ).select("survey_id", "qid", F.trim("p").alias("choice_key")).filter(F.col("choice_key") != "")
+    return pieces.groupBy("survey_id", "qid", "choice_key").agg(F.count(F.lit(1)).alias("picks")).select(
+        "survey_id", "qid", "choice_key", F.concat("qid", F.lit("-"), "choice_key").alias("cqid"), "picks"
+    )
+
+
+def unmatched_response_keys(responses: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Response keys matching no choice or question of the survey's current
+    definition; counted before they are compared, so the comparison sees
+    one row per key."""
+    counts = answered_question_rows(responses).groupBy("survey_id", "cqid").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(known_keys, ["survey_id", "cqid"], "left_anti")
+
+
+def unused_choices(responses: DataFrame, choice_rows: DataFrame) -> DataFrame:
+    """Choices that no response of the survey's latest pull selected."""
+    surveys = responses.select("survey_id").distinct()
+    used = responses.filter(F.col("txt_answer").isNotNull()).select("survey_id", "cqid").distinct()
+    return (
+        choice_rows.join(surveys, "survey_id", "left_semi")
+        .join(used, ["survey_id", "cqid"], "left_anti")
+        .select("survey_id", "cqid", "qid", "display")
+    )
+
+
+def responses_with_codebook(responses: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Response rows with the codebook's question text and choice label."""
+    cb = codebook.select("survey_id", "cqid", "question_text", "display")
+    return responses.join(cb, ["survey_id", "cqid"], "left").select(
+        "survey_id", "pull_id", "q_recode", "qid", "response_id", "num_answer", "txt_answer", "cqid",
+        "question_text", "display",
+    )
+
+
+# ---------------------------------------------------------- estimates
+
+
+def approx_duration_quantiles(responses: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """p50, p90 and p99 of response duration per survey from mergeable
+    quantile sketches (rank error about 1/accuracy of n)."""
+    dur = per_response_value(responses, "Duration (in seconds)", "duration")
+    vals = dur.select("survey_id", as_number(F.col("duration")).alias("d")).filter(F.col("d").isNotNull())
+    q = F.percentile_approx("d", [0.5, 0.9, 0.99], accuracy)
+    return vals.groupBy("survey_id").agg(q.alias("q")).select(
+        "survey_id",
+        F.col("q")[0].alias("p50"),
+        F.col("q")[1].alias("p90"),
+        F.col("q")[2].alias("p99"),
+    )
+
+
+def sample_responses(responses: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Reproducible Bernoulli sample of distinct responses: a response is
+    kept when a seeded hash of its ids falls below ``fraction``, so the
+    sample does not depend on partitioning or order."""
+    scale = 1 << 30
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "survey_id", "response_id"), F.lit(scale))
+    return distinct_responses(responses).filter(bucket < F.lit(int(fraction * scale)))

@@ -11,22 +11,32 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveyframe.functions.html import with_clean_text
 from surveyframe.operators import catalog as C
 from surveyframe.operators import definitions as D
+from surveyframe.operators import estimates as M
+from surveyframe.operators import exports as E
+from surveyframe.operators import landing as G
 from surveyframe.operators import layout as L
 from surveyframe.operators import questions as Q
 from surveyframe.operators import responses as R
 from surveyframe.operators import summaries as S
+from surveyframe.operators.sizing import broadcast_if_small
 from surveyframe.plans.tables import export_tables, table
+from surveyframe.sources import exports as X
 from surveyframe.sources import pages as P
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
+def _landing(spark: SparkSession, folder: str) -> E.Landing:
+    return E.Landing(*export_tables(spark, folder))
+
+
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return R.survey_responses(*export_tables(spark, folder))
+    return R.survey_responses(_landing(spark, folder))
 
 
 # ------------------------------------------------------------ response table
@@ -39,27 +49,27 @@ def survey_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def responses_until(spark: SparkSession, folder: str, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Response table restricted to responses that ended by ``cutoff``."""
-    return R.survey_responses(*export_tables(spark, folder), cutoff=cutoff)
+    return R.survey_responses(_landing(spark, folder), cutoff=cutoff)
 
 
 def align_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled and coded cells aligned by column name and response id."""
-    return R.align_answers(*export_tables(spark, folder))
+    return R.align_answers(_landing(spark, folder))
 
 
 def response_cqid(spark: SparkSession, folder: str) -> DataFrame:
     """Question id and codebook key of every aligned cell."""
-    return R.response_cqid(*export_tables(spark, folder))
+    return R.response_cqid(_landing(spark, folder))
 
 
 def melt_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable export as long cells."""
-    return R.melt_export(*export_tables(spark, folder))
+    return R.melt_export(_landing(spark, folder))
 
 
 def numeric_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Coded cells with their numeric screen."""
-    return R.numeric_screen(*export_tables(spark, folder))
+    return R.numeric_screen(_landing(spark, folder))
 
 
 # ------------------------------------------------------------ summaries
@@ -262,3 +272,152 @@ def html_to_text(spark: SparkSession, folder: str) -> DataFrame:
     """Plain text of every stored web page."""
     pages = table(spark, folder, "pages")
     return with_clean_text(pages.select("page_id", "html"), "html", "text").select("page_id", "text")
+
+
+# ------------------------------------------------------------ landing
+
+
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of every distinct landed CSV record."""
+    return X.read_exports(table(spark, folder, "export_records"))
+
+
+def read_export_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV records of every readable ZIP export."""
+    return X.read_export_archives(table(spark, folder, "export_archives"))
+
+
+def export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Export jobs that cannot feed the response table."""
+    return _landing(spark, folder).quarantine()
+
+
+def column_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Column dictionary of every usable export."""
+    return E.column_dictionary(_landing(spark, folder))
+
+
+def export_job_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Export jobs per survey by status."""
+    return G.export_job_status(table(spark, folder, "export_jobs"))
+
+
+def export_landing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from request to landing of each complete export."""
+    return G.export_landing_lag(*export_tables(spark, folder))
+
+
+def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports that landed more than once."""
+    _, records, archives = export_tables(spark, folder)
+    return G.duplicate_landings(records, archives)
+
+
+def export_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns added or removed between consecutive pulls."""
+    return G.export_column_drift(_landing(spark, folder))
+
+
+def export_pair_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses present in only one export of a pull."""
+    return G.export_pair_gaps(_landing(spark, folder))
+
+
+def duplicate_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Response ids recorded twice within one export."""
+    return G.duplicate_responses(_landing(spark, folder))
+
+
+def new_responses_per_pull(spark: SparkSession, folder: str) -> DataFrame:
+    """New and dropped responses per pull."""
+    return G.new_responses_per_pull(_landing(spark, folder))
+
+
+def responses_all_pulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pull merged, each response from its newest pull."""
+    return G.responses_all_pulls(_landing(spark, folder))
+
+
+def code_label_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Label of every exported code, per column."""
+    return G.code_label_map(R.align_answers(_landing(spark, folder)))
+
+
+def survey_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Overview row per survey across all landed tables."""
+    return G.survey_inventory(
+        C.survey_catalog(_pages(spark, folder)),
+        _defs(spark, folder),
+        table(spark, folder, "export_jobs"),
+        _responses(spark, folder),
+    )
+
+
+# ------------------------------------------------------------ joined summaries
+
+
+def _attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return broadcast_if_small(Q.question_attributes(_defs(spark, folder)))
+
+
+def matrix_row_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean code per matrix statement."""
+    return S.matrix_row_means(_responses(spark, folder), _attributes(spark, folder))
+
+
+def straightlining(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses with one answer across a matrix question."""
+    return S.straightlining(_responses(spark, folder), _attributes(spark, folder))
+
+
+def nps_by_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Net promoter score per NPS question."""
+    return S.nps_by_question(_responses(spark, folder), _attributes(spark, folder))
+
+
+def multi_select_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Picks per choice of multi-select questions."""
+    return S.multi_select_counts(R.align_answers(_landing(spark, folder)), _attributes(spark, folder))
+
+
+def unmatched_response_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Response keys the current definition does not know."""
+    defs = _defs(spark, folder)
+    known = (
+        Q.choices(Q.flatten_paths(defs)).select("survey_id", "cqid")
+        .unionByName(Q.question_attributes(defs).select("survey_id", F.col("qid").alias("cqid")))
+        .distinct()
+    )
+    return S.unmatched_response_keys(_responses(spark, folder), broadcast_if_small(known))
+
+
+def unused_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """Choices no response of the latest pull selected."""
+    defs = _defs(spark, folder)
+    return S.unused_choices(_responses(spark, folder), Q.choices(Q.flatten_paths(defs)))
+
+
+def responses_with_codebook(spark: SparkSession, folder: str) -> DataFrame:
+    """Response rows with codebook question text and choice label."""
+    codebook = broadcast_if_small(L.survey_codebook(_defs(spark, folder)))
+    return S.responses_with_codebook(_responses(spark, folder), codebook)
+
+
+def approx_distinct_respondents(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct respondents per survey over all landed exports."""
+    return M.approx_distinct_respondents(_landing(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated duration percentiles per survey."""
+    return S.approx_duration_quantiles(_responses(spark, folder))
+
+
+def approx_frequent_text_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent free-text answers per text column."""
+    return M.approx_frequent_text_answers(_responses(spark, folder))
+
+
+def sample_responses_per_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproducible ten percent sample of responses per survey."""
+    return S.sample_responses(_responses(spark, folder), fraction=0.1, seed=42)
