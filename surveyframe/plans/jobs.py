@@ -27,6 +27,7 @@ from surveyframe.operators.sizing import broadcast_if_small
 from surveyframe.plans.tables import export_tables, table
 from surveyframe.sources import exports as X
 from surveyframe.sources import pages as P
+from surveyframe.streaming import streams as ST
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 
@@ -421,3 +422,47 @@ def approx_frequent_text_answers(spark: SparkSession, folder: str) -> DataFrame:
 def sample_responses_per_survey(spark: SparkSession, folder: str) -> DataFrame:
     """Reproducible ten percent sample of responses per survey."""
     return S.sample_responses(_responses(spark, folder), fraction=0.1, seed=42)
+
+
+# ------------------------------------------------------------ incremental and streaming
+
+
+def responses_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Response table loaded quarter by quarter of landing time."""
+    jobs_t, records, archives = export_tables(spark, folder)
+    bounds = ST.quarter_bounds(spark, records, archives)
+    store = ST.incremental_load(spark, jobs_t, records, archives, bounds, ST.fresh_state(spark, "incremental-load"))
+    return store.responses()
+
+
+def stream_responses_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Response table kept current from a stream of export records."""
+    jobs_t = table(spark, folder, "export_jobs")
+    state = ST.fresh_state(spark, "responses-ingest")
+    return ST.ingest_responses(spark, _path(folder, "export_records"), jobs_t, state).responses()
+
+
+def stream_choice_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer counts kept current from a stream of export records."""
+    jobs_t = table(spark, folder, "export_jobs")
+    state = ST.fresh_state(spark, "choice-counts")
+    return ST.ingest_responses(spark, _path(folder, "export_records"), jobs_t, state, keep_counts=True).counts()
+
+
+def stream_late_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time and late responses per survey and end day, from a stream."""
+    return ST.late_arrivals(spark, _path(folder, "export_records"), ST.fresh_state(spark, "late-responses"))
+
+
+def stream_export_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Export job status per survey, from a stream of job rows."""
+    return ST.export_status_stream(spark, _path(folder, "export_jobs"), ST.fresh_state(spark, "export-status"))
+
+
+def stream_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current catalog upserted from a stream of catalog pages."""
+    return ST.catalog_upsert_stream(spark, _path(folder, "catalog_pages"), ST.fresh_state(spark, "catalog-upsert"))
+
+
+def _path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
