@@ -224,3 +224,61 @@ def catalog_page_chain(pages: DataFrame, max_levels: int = 40) -> DataFrame:
             "start_page_id", "complete", "hop", F.when(bit, F.col("to")).otherwise(F.col("page_id")).alias("page_id")
         )
     return visits.select("start_page_id", "page_id", F.col("hop").cast("int").alias("hop"), "complete")
+
+
+# Reference SQL (DuckDB, landed tables as views) for the catalog jobs.
+
+SURVEY_CATALOG_SQL = """
+WITH ok AS (
+  SELECT page_id, fetched_at, CAST(json_extract(body, '$.result.elements') AS JSON[]) AS els
+  FROM catalog_pages
+  WHERE json_valid(body) AND json_type(body, '$.result') = 'OBJECT'
+    AND json_type(body, '$.result.elements') = 'ARRAY'),
+e AS (SELECT page_id, fetched_at, els, generate_subscripts(els, 1) AS i FROM ok)
+SELECT page_id, (i - 1)::INT AS element_pos, fetched_at,
+       json_extract_string(els[i], '$.id') AS survey_id,
+       json_extract_string(els[i], '$.name') AS survey_name,
+       CASE WHEN json_type(els[i], '$.isActive') = 'BOOLEAN' THEN CAST(json_extract(els[i], '$.isActive') AS BOOLEAN) END AS is_active,
+       json_extract_string(els[i], '$.creationDate') AS created,
+       json_extract_string(els[i], '$.lastModified') AS last_modified
+FROM e
+"""
+
+CATALOG_UPSERT_SQL = """
+WITH c AS (""" + SURVEY_CATALOG_SQL + """),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY survey_id ORDER BY fetched_at DESC, page_id DESC, element_pos DESC) AS rn,
+         min(fetched_at) OVER (PARTITION BY survey_id) AS first_seen,
+         max(fetched_at) OVER (PARTITION BY survey_id) AS last_seen
+  FROM c WHERE survey_id IS NOT NULL)
+SELECT survey_id, survey_name, is_active, created, last_modified, first_seen, last_seen FROM r WHERE rn = 1
+"""
+
+CATALOG_HISTORY_SQL = """
+WITH c AS (""" + SURVEY_CATALOG_SQL + """),
+o AS (
+  SELECT *, row_number() OVER w AS rn,
+         lag(survey_name) OVER w AS prev_name, lag(is_active) OVER w AS prev_active
+  FROM c WHERE survey_id IS NOT NULL
+  WINDOW w AS (PARTITION BY survey_id ORDER BY fetched_at, page_id, element_pos)),
+s AS (
+  SELECT * FROM o
+  WHERE rn = 1 OR prev_name IS DISTINCT FROM survey_name OR prev_active IS DISTINCT FROM is_active)
+SELECT survey_id, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY survey_id ORDER BY fetched_at, page_id, element_pos) AS valid_to,
+       survey_name, is_active,
+       lead(fetched_at) OVER (PARTITION BY survey_id ORDER BY fetched_at, page_id, element_pos) IS NULL AS is_current
+FROM s
+"""
+
+READ_CATALOG_PAGES_SQL = """
+SELECT page_id, brand_id, page_url, fetched_at,
+       coalesce(json_valid(body) AND json_type(body, '$.result') = 'OBJECT', false) AS readable,
+       CASE WHEN json_valid(body) THEN json_extract_string(body, '$.meta.httpStatus') END AS http_status,
+       CASE WHEN coalesce(json_valid(body) AND json_type(body, '$.result') = 'OBJECT', false)
+            THEN json_extract_string(body, '$.result.nextPage') END AS next_page,
+       CASE WHEN coalesce(json_valid(body) AND json_type(body, '$.result') = 'OBJECT', false)
+             AND json_type(body, '$.result.elements') = 'ARRAY'
+            THEN json_array_length(body, '$.result.elements')::INT END AS n_elements
+FROM catalog_pages
+"""

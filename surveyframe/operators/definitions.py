@@ -83,3 +83,27 @@ def codebook_refresh(current: DataFrame | None, definitions: DataFrame) -> DataF
         return rebuilt
     kept = current.join(latest.select("survey_id"), "survey_id", "left_anti")
     return kept.select(*CODEBOOK_COLUMNS, "fetched_at").unionByName(rebuilt)
+
+
+# Reference SQL (DuckDB, landed tables as views) for definition bookkeeping.
+
+DEFINITION_QUARANTINE_SQL = """
+SELECT DISTINCT survey_id, fetched_at,
+       CASE WHEN doc IS NULL THEN 'null' WHEN NOT json_valid(doc) THEN 'invalid_json' ELSE 'no_result' END AS reason
+FROM survey_definitions
+WHERE doc IS NULL OR NOT json_valid(doc) OR coalesce(json_type(doc, '$.result'), '') <> 'OBJECT'
+"""
+
+READ_DEFINITIONS_SQL = """
+WITH d AS (SELECT DISTINCT survey_id, fetched_at, doc FROM survey_definitions),
+r AS (SELECT *, coalesce(json_valid(doc) AND json_type(doc, '$.result') = 'OBJECT', false) AS readable FROM d)
+SELECT survey_id, fetched_at, readable,
+       CASE WHEN readable THEN json_extract_string(doc, '$.result.SurveyName') END AS survey_name,
+       CASE WHEN readable THEN (CASE WHEN json_type(doc, '$.result.Questions') = 'OBJECT'
+            THEN len(json_keys(doc, '$.result.Questions')) ELSE 0 END)::INT END AS n_questions,
+       CASE WHEN readable THEN (CASE WHEN json_type(doc, '$.result.Blocks') = 'OBJECT'
+            THEN len(json_keys(doc, '$.result.Blocks')) ELSE 0 END)::INT END AS n_blocks,
+       CASE WHEN readable THEN (CASE WHEN json_type(doc, '$.result.SurveyFlow.Flow') = 'ARRAY'
+            THEN json_array_length(doc, '$.result.SurveyFlow.Flow') ELSE 0 END)::INT END AS n_flow_nodes
+FROM r
+"""

@@ -268,3 +268,44 @@ def survey_inventory(
             F.coalesce("cells", F.lit(0)).cast("bigint").alias("cells"),
         )
     )
+
+
+# Reference SQL (DuckDB, landed tables as views) for the bookkeeping jobs.
+
+EXPORT_JOB_STATUS_SQL = """
+WITH p AS (
+  SELECT survey_id, pull_id, count(*) AS jobs,
+         count(*) FILTER (WHERE status = 'complete') AS complete,
+         count(*) FILTER (WHERE status = 'failed') AS failed,
+         count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+         count(*) FILTER (WHERE status = 'in progress') AS in_progress,
+         max(requested_at) AS last_requested_at
+  FROM export_jobs GROUP BY survey_id, pull_id)
+SELECT survey_id,
+       sum(jobs)::BIGINT AS jobs, sum(complete)::BIGINT AS complete, sum(failed)::BIGINT AS failed,
+       sum(cancelled)::BIGINT AS cancelled, sum(in_progress)::BIGINT AS in_progress,
+       count(*)::BIGINT AS pulls, (count(*) FILTER (WHERE complete = jobs))::BIGINT AS complete_pulls,
+       max(last_requested_at) AS last_requested_at
+FROM p GROUP BY survey_id
+"""
+
+EXPORT_LANDING_LAG_SQL = """
+WITH f AS (
+  SELECT export_id, min(landed_at) AS t FROM export_records GROUP BY export_id
+  UNION ALL
+  SELECT export_id, min(landed_at) AS t FROM export_archives GROUP BY export_id),
+g AS (SELECT export_id, min(t) AS first_landed_at FROM f GROUP BY export_id)
+SELECT j.export_id, j.survey_id, j.requested_at, g.first_landed_at,
+       floor(date_diff('microsecond', j.requested_at, g.first_landed_at) / 1000000.0)::BIGINT AS lag_seconds,
+       floor(date_diff('microsecond', j.requested_at, g.first_landed_at) / 1000000.0) > 86400 AS late
+FROM export_jobs j JOIN g ON g.export_id = j.export_id
+WHERE j.status = 'complete'
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+WITH c AS (SELECT export_id, count(*) AS record_copies FROM export_records WHERE record_no = 0 GROUP BY export_id),
+a AS (SELECT DISTINCT export_id AS a_id FROM export_archives)
+SELECT c.export_id, c.record_copies::BIGINT AS record_copies, (a.a_id IS NOT NULL) AS in_archive
+FROM c LEFT JOIN a ON a.a_id = c.export_id
+WHERE c.record_copies > 1 OR (c.record_copies >= 1 AND a.a_id IS NOT NULL)
+"""

@@ -309,3 +309,34 @@ def question_type_mix(attributes: DataFrame) -> DataFrame:
     return attributes.groupBy("question_type", "selector").agg(
         F.count(F.lit(1)).alias("n_questions"), F.count_distinct("survey_id").alias("n_surveys")
     )
+
+
+# Reference SQL (DuckDB, landed tables as views) for the question table.
+
+LATEST_USABLE_DEFINITIONS_SQL = """
+SELECT survey_id, fetched_at, doc FROM (
+  SELECT DISTINCT survey_id, fetched_at, doc FROM survey_definitions
+  WHERE json_valid(doc) AND json_type(doc, '$.result') = 'OBJECT')
+QUALIFY row_number() OVER (PARTITION BY survey_id ORDER BY fetched_at DESC) = 1
+"""
+
+QUESTION_ATTRIBUTES_SQL = """
+WITH l AS (""" + LATEST_USABLE_DEFINITIONS_SQL + """),
+v AS (
+  SELECT l.survey_id, j.key AS qid, j.value AS o
+  FROM l, json_each(json_extract(l.doc, '$.result.Questions')) AS j
+  WHERE json_type(l.doc, '$.result.Questions') = 'OBJECT')
+SELECT survey_id, qid,
+       CASE WHEN json_type(o, '$.QuestionType') = 'VARCHAR' THEN json_extract_string(o, '$.QuestionType') END AS question_type,
+       CASE WHEN json_type(o, '$.Selector') = 'VARCHAR' THEN json_extract_string(o, '$.Selector') END AS selector,
+       CASE WHEN json_type(o, '$.SubSelector') = 'VARCHAR' THEN json_extract_string(o, '$.SubSelector') END AS sub_selector,
+       CASE WHEN json_type(o, '$.DataExportTag') = 'VARCHAR' THEN json_extract_string(o, '$.DataExportTag') END AS data_export_tag,
+       CASE WHEN json_type(o, '$.QuestionText_Unsafe') = 'VARCHAR' THEN json_extract_string(o, '$.QuestionText_Unsafe') END AS question_text_unsafe
+FROM v
+"""
+
+QUESTION_TYPE_MIX_SQL = """
+WITH a AS (""" + QUESTION_ATTRIBUTES_SQL + """)
+SELECT question_type, selector, count(*)::BIGINT AS n_questions, count(DISTINCT survey_id)::BIGINT AS n_surveys
+FROM a GROUP BY question_type, selector
+"""

@@ -20,6 +20,7 @@ from surveyframe.operators import estimates as M
 from surveyframe.operators import exports as E
 from surveyframe.operators import landing as G
 from surveyframe.operators import layout as L
+from surveyframe.operators import models as ML
 from surveyframe.operators import questions as Q
 from surveyframe.operators import responses as R
 from surveyframe.operators import summaries as S
@@ -466,3 +467,16 @@ def stream_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def _path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+# ------------------------------------------------------------ models
+
+
+def open_text_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-text answers labelled with topics learned by LDA."""
+    return ML.open_text_topics(_responses(spark, folder))
+
+
+def completion_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of not finishing for every response."""
+    return ML.completion_predictor(_responses(spark, folder))
