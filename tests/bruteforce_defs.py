@@ -139,6 +139,6 @@ def clean_html(s):
         return ""
     s = re.sub(r"<!--.*?(?:-->|\Z)", "", s, flags=re.S)
     s = re.sub(r"<(script|style|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)", "", s, flags=re.S | re.I)
-    s = re.sub(r"<[A-Za-z/!?][^>]*>", "", s)
+    s = re.sub(r"<[A-Za-z/!?][^>]*(?:>|\Z)", "", s)
     s = re.sub(r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);", lambda m: html.unescape(m.group(0)), s)
     return s.strip()
