@@ -58,7 +58,9 @@ def column_names(header: Column) -> Column:
             F.concat(n, F.lit("."), earlier.cast("string"))
         )
 
-    return F.transform(names, dedupe)
+    # the suffix pass is quadratic in the width, so only headers that
+    # repeat a name take it
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(F.transform(names, dedupe))
 
 
 def import_ids(header: Column, width: Column) -> Column:

@@ -25,6 +25,7 @@ from surveyframe.operators import questions as Q
 from surveyframe.operators import responses as R
 from surveyframe.operators import summaries as S
 from surveyframe.operators.sizing import broadcast_if_small
+from surveyframe.plans.materialized import written_table
 from surveyframe.plans.tables import export_tables, table
 from surveyframe.sources import exports as X
 from surveyframe.sources import pages as P
@@ -38,7 +39,26 @@ def _landing(spark: SparkSession, folder: str) -> E.Landing:
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return R.survey_responses(_landing(spark, folder))
+    """The response table of the folder, written once partitioned by survey
+    and shared by the summaries."""
+    return written_table(
+        spark,
+        "survey-responses",
+        [_path(folder, t) for t in ("export_jobs", "export_records", "export_archives")],
+        lambda: R.survey_responses(_landing(spark, folder)),
+        R.RESPONSE_COLUMNS,
+    )
+
+
+def _codebook(spark: SparkSession, folder: str) -> DataFrame:
+    """The codebook of the folder, written once partitioned by survey."""
+    return written_table(
+        spark,
+        "survey-codebook",
+        [_path(folder, "survey_definitions")],
+        lambda: L.survey_codebook(_defs(spark, folder)),
+        L.CODEBOOK_COLUMNS,
+    )
 
 
 # ------------------------------------------------------------ response table
@@ -252,7 +272,7 @@ def orphan_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_codebook(spark: SparkSession, folder: str) -> DataFrame:
     """The codebook of each survey's latest usable definition."""
-    return L.survey_codebook(_defs(spark, folder))
+    return _codebook(spark, folder)
 
 
 def codebook_with_embedded(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,7 +421,7 @@ def unused_choices(spark: SparkSession, folder: str) -> DataFrame:
 
 def responses_with_codebook(spark: SparkSession, folder: str) -> DataFrame:
     """Response rows with codebook question text and choice label."""
-    codebook = broadcast_if_small(L.survey_codebook(_defs(spark, folder)))
+    codebook = broadcast_if_small(_codebook(spark, folder))
     return S.responses_with_codebook(_responses(spark, folder), codebook)
 
 
