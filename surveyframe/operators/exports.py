@@ -144,6 +144,12 @@ class Landing:
             ).persist(StorageLevel.MEMORY_AND_DISK)
         return self._detail
 
+    def release(self) -> None:
+        """Drop the persisted tables of this landing."""
+        for df in (self.decoded, self._headers, self._detail):
+            if df is not None:
+                df.unpersist()
+
     def usable_exports(self) -> DataFrame:
         """Jobs whose file can feed the response table."""
         return self.detail.filter(F.col("reason").isNull())

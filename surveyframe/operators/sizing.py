@@ -9,7 +9,6 @@ execution splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +17,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` persisted and marked for broadcast when it has at most
-    ``max_rows`` rows; persisted and left to a shuffle join otherwise."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    return F.broadcast(kept) if n <= max_rows else kept
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows;
+    left to a shuffle join otherwise.  Callers pass tables built from
+    persisted per-file or per-pull tables, so the count is cheap."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

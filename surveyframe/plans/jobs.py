@@ -25,7 +25,7 @@ from surveyframe.operators import questions as Q
 from surveyframe.operators import responses as R
 from surveyframe.operators import summaries as S
 from surveyframe.operators.sizing import broadcast_if_small
-from surveyframe.plans.materialized import written_table
+from surveyframe.plans.materialized import snapshot, written_table
 from surveyframe.plans.tables import export_tables, table
 from surveyframe.sources import exports as X
 from surveyframe.sources import pages as P
@@ -34,8 +34,19 @@ from surveyframe.streaming import streams as ST
 DEFAULT_CUTOFF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
+_LANDINGS: dict[tuple, E.Landing] = {}
+
+
 def _landing(spark: SparkSession, folder: str) -> E.Landing:
-    return E.Landing(*export_tables(spark, folder))
+    """The export landing of the folder; one per snapshot of its files, so
+    jobs of one application share its decoded archives and header tables."""
+    inputs = [_path(folder, t) for t in ("export_jobs", "export_records", "export_archives")]
+    key = (spark.sparkContext.applicationId, snapshot(spark, inputs))
+    if key not in _LANDINGS:
+        for old in [k for k in _LANDINGS if k[0] == key[0]]:
+            _LANDINGS.pop(old).release()
+        _LANDINGS[key] = E.Landing(*export_tables(spark, folder))
+    return _LANDINGS[key]
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
