@@ -19,15 +19,18 @@ from surveyframe.plans.tables import export_tables, table
 from surveyframe.streaming import streams as ST
 
 
-def split_files(frame: pd.DataFrame, key: str, parts: int, order=None) -> str:
+def split_files(frame: pd.DataFrame, key: str, parts: int, order=None, only=None, folder=None) -> str:
     """Write ``frame`` as ``parts`` parquet files cut on ``key``, oldest
-    first by modification time, into a new folder."""
-    folder = tempfile.mkdtemp(prefix="landed-")
+    first by modification time, into a folder (a new one by default).
+    ``only`` limits which parts are written."""
+    folder = folder or tempfile.mkdtemp(prefix="landed-")
     values = sorted(frame[key].unique())
     groups = [values[i::parts] for i in range(parts)] if order == "mixed" else [
         values[i * len(values) // parts:(i + 1) * len(values) // parts] for i in range(parts)
     ]
     for i, g in enumerate(groups):
+        if only is not None and i not in only:
+            continue
         part = frame[frame[key].isin(g)]
         if len(part):
             path = os.path.join(folder, f"part-{i:03d}.parquet")
@@ -47,17 +50,13 @@ def same(a, b):
 
 def test_stream_ingest_any_batches_and_restart(spark, small):
     recs = pd.read_parquet(f"{small}/export_records.parquet")
-    landed = split_files(recs, "landed_at", 6)
     jobs_t = table(spark, small, "export_jobs")
     state = tempfile.mkdtemp(prefix="ingest-")
-    # first run sees only half of the files, the second run resumes
-    later = sorted(os.listdir(landed))[3:]
-    hold = tempfile.mkdtemp(prefix="held-")
-    for f in later:
-        os.rename(os.path.join(landed, f), os.path.join(hold, f))
+    # the first run sees half of the files; the rest land later and the
+    # second run resumes from the checkpoint
+    landed = split_files(recs, "landed_at", 6, only={0, 1, 2})
     ST.ingest_responses(spark, landed, jobs_t, state, keep_counts=True, files_per_batch=1)
-    for f in later:
-        os.rename(os.path.join(hold, f), os.path.join(landed, f))
+    split_files(recs, "landed_at", 6, only={3, 4, 5}, folder=landed)
     store = ST.ingest_responses(spark, landed, jobs_t, state, keep_counts=True, files_per_batch=2)
     expected = records_only(spark, small)
     assert same(store.responses(), expected)
