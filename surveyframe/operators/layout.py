@@ -329,3 +329,68 @@ def survey_codebook(definitions: DataFrame, include_embedded: bool = False) -> D
         .filter("__rn = 1")
         .select(*CODEBOOK_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB, landed tables as views) for the flow and block tables.
+
+_LATEST_USABLE_SQL = """
+SELECT survey_id, fetched_at, doc FROM (
+  SELECT DISTINCT survey_id, fetched_at, doc FROM survey_definitions
+  WHERE json_valid(doc) AND json_type(doc, '$.result') = 'OBJECT')
+QUALIFY row_number() OVER (PARTITION BY survey_id ORDER BY fetched_at DESC) = 1
+"""
+
+FLOW_NODES_SQL = """
+WITH l AS (""" + _LATEST_USABLE_SQL + """),
+n AS (
+  SELECT l.survey_id, CAST(j.key AS INT) AS flow_sort, j.value AS node
+  FROM l, json_each(json_extract(l.doc, '$.result.SurveyFlow.Flow')) AS j
+  WHERE json_type(l.doc, '$.result.SurveyFlow.Flow') = 'ARRAY')
+SELECT survey_id, flow_sort,
+       json_extract_string(node, '$.FlowID') AS flow_id,
+       json_extract_string(node, '$.Type') AS flow_type,
+       json_extract_string(node, '$.ID') AS block_id,
+       coalesce(json_type(node, '$.EmbeddedData') = 'ARRAY' AND json_array_length(node, '$.EmbeddedData') > 0, false) AS has_embedded,
+       coalesce(json_type(node, '$.Flow') = 'ARRAY', false) AS has_nested
+FROM n
+"""
+
+EMBEDDED_FIELDS_SQL = """
+WITH l AS (""" + _LATEST_USABLE_SQL + """),
+n AS (
+  SELECT l.survey_id, CAST(j.key AS INT) AS flow_sort, j.value AS node
+  FROM l, json_each(json_extract(l.doc, '$.result.SurveyFlow.Flow')) AS j
+  WHERE json_type(l.doc, '$.result.SurveyFlow.Flow') = 'ARRAY'),
+e AS (
+  SELECT n.survey_id, n.flow_sort, json_extract_string(n.node, '$.FlowID') AS flow_id,
+         CAST(i.key AS INT) AS item_pos, i.value AS item
+  FROM n, json_each(json_extract(n.node, '$.EmbeddedData')) AS i
+  WHERE json_type(n.node, '$.EmbeddedData') = 'ARRAY')
+SELECT survey_id, flow_sort, flow_id, item_pos,
+       json_extract_string(item, '$.Field') AS field,
+       json_extract_string(item, '$.Type') AS type,
+       json_extract_string(item, '$.Value') AS value
+FROM e
+WHERE json_extract_string(item, '$.Field') IS NOT NULL AND json_extract_string(item, '$.Type') IS NOT NULL
+"""
+
+BLOCK_ELEMENTS_SQL = """
+WITH l AS (""" + _LATEST_USABLE_SQL + """),
+b AS (
+  SELECT l.survey_id, j.value AS blk
+  FROM l, json_each(json_extract(l.doc, '$.result.Blocks')) AS j
+  WHERE json_type(l.doc, '$.result.Blocks') IN ('OBJECT', 'ARRAY')),
+k AS (
+  SELECT survey_id, blk,
+         json_extract_string(blk, '$.ID') AS block_id,
+         json_extract_string(blk, '$.Type') AS block_type,
+         json_extract_string(blk, '$.Description') AS block_description
+  FROM b
+  WHERE json_extract_string(blk, '$.ID') IS NOT NULL AND json_extract_string(blk, '$.Type') IS NOT NULL
+    AND json_extract_string(blk, '$.Description') IS NOT NULL
+    AND json_type(blk, '$.BlockElements') = 'ARRAY')
+SELECT k.survey_id, k.block_id, CAST(e.key AS INT) AS block_element_sort, k.block_type, k.block_description,
+       json_extract_string(e.value, '$.Type') AS element_type,
+       coalesce(json_extract_string(e.value, '$.QuestionID'), '') AS qid
+FROM k, json_each(json_extract(k.blk, '$.BlockElements')) AS e
+"""

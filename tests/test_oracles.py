@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from surveyframe.operators import catalog, definitions, landing, questions
+from surveyframe.operators import catalog, definitions, landing, layout, questions
 from surveyframe.plans import jobs
 from tests.compare import same_rows
 
@@ -22,6 +22,9 @@ CASES = {
     "read_definitions": (jobs.read_definitions, definitions.READ_DEFINITIONS_SQL),
     "question_attributes": (jobs.question_attributes, questions.QUESTION_ATTRIBUTES_SQL),
     "question_type_mix": (jobs.question_type_mix, questions.QUESTION_TYPE_MIX_SQL),
+    "flow_nodes": (jobs.flow_nodes, layout.FLOW_NODES_SQL),
+    "embedded_fields": (jobs.embedded_fields, layout.EMBEDDED_FIELDS_SQL),
+    "block_elements": (jobs.block_elements, layout.BLOCK_ELEMENTS_SQL),
 }
 TABLES = ["catalog_pages", "survey_definitions", "export_jobs", "export_records", "export_archives"]
 
