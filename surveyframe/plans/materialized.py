@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveyframe.streaming.store import new_state_dir
+from surveyframe.sources.shared import new_state_dir
 
 _WRITTEN: dict[tuple, str] = {}
 

@@ -9,8 +9,6 @@ restarts, and each written table also cuts the lineage of the next step.
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,22 +30,6 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def state_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory.  Where none is set (local runs
-    and tests) a fresh folder is made and set on the session."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root is None:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="surveyframe-checkpoints-"))
-        root = sc.getCheckpointDir()
-    return root
-
-
-def new_state_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one load's state under the checkpoint directory."""
-    return f"{state_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -25,7 +25,8 @@ from surveyframe.operators.exports import file_headers
 from surveyframe.operators.landing import rollup_job_status
 from surveyframe.operators.responses import header_width, read_end_date
 from surveyframe.sources.exports import RECORD_COLUMNS, read_export_archives
-from surveyframe.streaming.store import ResponseStore, VersionedTable, landing_batches, new_state_dir
+from surveyframe.sources.shared import new_state_dir
+from surveyframe.streaming.store import ResponseStore, VersionedTable, landing_batches
 
 # ------------------------------------------------------------------ sources
 
