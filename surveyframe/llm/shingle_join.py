@@ -100,45 +100,71 @@ def _segments(docs: DataFrame, fragments: int) -> DataFrame:
     return docs.mapInArrow(cut, schema)
 
 
-def _shared(segments: DataFrame) -> DataFrame:
-    """Per fragment and document: the n-grams that other documents hold too.
+def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def _shared(segments: DataFrame, buckets: int) -> DataFrame:
+    """Per fragment and bucket of documents: the n-grams that other documents hold too.
 
     An n-gram's 8 highest bits become its frequency, on a scale of powers of
     the root of two, so that sorting puts rare ones first.
     """
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        ids, sizes, grams, documents = [], [], [], []
-        for i, n, g, p in zip(*(table.column(c).to_pylist() for c in ("ids", "sizes", "grams", "places"))):
-            own = np.frombuffer(i, np.int64)
+        own, size = _joined(table, "ids", "<i8"), _joined(table, "sizes", "<u4")
+        grams, documents, before = [], [], 0
+        for i, g, p in zip(*(table.column(c).to_pylist() for c in ("ids", "grams", "places"))):
             low = np.frombuffer(g, "<u2").reshape(-1, 3)
             gram = np.zeros((len(low), 4), "<u2")
             gram[:, :3] = low
-            gram = gram.view("<u8").ravel()
-            place = np.frombuffer(p, "<u2" if len(p) == 2 * len(gram) else "<u4")
-            documents.append(place.astype(np.int64) + sum(map(len, ids)))
-            ids.append(own)
-            sizes.append(np.frombuffer(n, "<u4"))
-            grams.append(gram)
-        own, size, gram, document = map(np.concatenate, (ids, sizes, grams, documents))
+            grams.append(gram.view("<u8").ravel())
+            documents.append(np.frombuffer(p, "<u2" if len(p) == 2 * len(low) else "<u4").astype(np.int32) + before)
+            before += len(i) // 8
+        gram, document = np.concatenate(grams), np.concatenate(documents)
         order = np.argsort(gram)
         gram, document = gram[order], document[order]
-        starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(gram) else np.zeros(0, np.int64)
+        starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[: len(gram)])
         times = np.diff(np.append(starts, len(gram)))
         times = np.repeat(times, times)
         often = times > 1
-        rank = np.minimum(2 * np.log2(np.maximum(times[often], 1)), 127).astype(np.uint64)
-        whole = mix(gram[often] | np.uint64(key[0].as_py() << 48))
-        gram = (whole >> np.uint64(8)) | (rank << np.uint64(56))
-        document = document[often]
-        order = np.argsort(document, kind="stable")
-        held, first = np.unique(document[order], return_index=True)
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.append(first, len(document)), pa.int32()), pa.array(gram[order].view(np.int64))
-        )
-        return pa.table({"doc_id": own[held], "size": size[held].astype(np.int64), "grams": lists})
-
-    return segments.groupBy("fragment").applyInArrow(count, "doc_id bigint, size bigint, grams array<bigint>")
+        gram, document = gram[often], document[often]
+        rank = np.minimum(2 * np.log2(times[often]), 127).astype(np.uint64)
+        gram = (mix(gram | np.uint64(key[0].as_py() << 48)) >> np.uint64(8)) | (rank << np.uint64(56))
+        bucket = (mix(own.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((document, bucket[document]))
+        gram, document = gram[order], document[order]
+        cuts = np.searchsorted(bucket[document], np.arange(buckets + 1))
+        rows = []
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            held, runs = np.unique(document[cuts[k] : cuts[k + 1]], return_counts=True)
+            parts = own[held], size[held], runs.astype("<u4"), gram[cuts[k] : cuts[k + 1]]
+            rows.append((k, *(p.tobytes() for p in parts)))
+        columns = zip(*rows) if rows else [[]] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int64()] + [pa.binary()] * 4)], names)
+
+    names = ["bucket", "ids", "sizes", "runs", "grams"]
+    schema = "bucket bigint, ids binary, sizes binary, runs binary, grams binary"
+    return segments.groupBy("fragment").applyInArrow(count, schema)
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Documents of which other documents hold enough: doc_id, size of the set, and its shared n-grams in order."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, runs = _joined(table, "ids", "<i8"), _joined(table, "runs", "<u4")
+        own, first, at = np.unique(ids, return_index=True, return_inverse=True)
+        size = _joined(table, "sizes", "<u4")[first].astype(np.int64)
+        # an n-gram that no other document holds is in no intersection
+        enough = 100 * np.bincount(at, runs, len(own)) >= PERCENT * size
+        document, gram = np.repeat(at, runs), _joined(table, "grams", "<i8")
+        document, gram = document[enough[document]], gram[enough[document]]
+        order = np.lexsort((gram, document))
+        cuts = np.searchsorted(document[order], np.append(np.flatnonzero(enough), len(own)))
+        lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(gram[order]))
+        return pa.table({"doc_id": own[enough], "size": size[enough], "grams": lists})
+
+    return shared.groupBy("bucket").applyInArrow(gather, "doc_id bigint, size bigint, grams array<bigint>")
 
 
 def _similar_enough(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -211,24 +237,22 @@ def similar_links(docs: DataFrame) -> DataFrame:
     state_root(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = max(1, -(-size // (6 * FRAGMENT)))  # a word takes some 6 bytes
-    shared = _shared(_segments(docs, fragments))
-    sets = shared.groupBy("doc_id").agg(F.first("size").alias("size"), F.flatten(F.collect_list("grams")).alias("grams"))
-    # an n-gram that no other document holds is in no intersection
-    sets = sets.filter(100 * F.size("grams") >= PERCENT * F.col("size")).withColumn("grams", F.sort_array("grams"))
-    sets = sets.withColumn("same", F.when(F.size("grams") == F.col("size"), F.sha2(F.col("grams").cast("string"), 256)))
-    sets = sets.checkpoint()
-
-    whole = sets.filter("same is not null")
+    sets = _candidates(_shared(_segments(docs, fragments), fragments))
+    whole = F.size("grams") == F.col("size")
+    sets = sets.withColumn("same", F.when(whole, F.sha2(F.col("grams").cast("string"), 256))).checkpoint()
+
+    whole = sets.select("doc_id", "same").filter("same is not null")
     first = whole.groupBy("same").agg(F.min("doc_id").alias("b"))
     copies = whole.join(first, "same").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b").checkpoint()
-    sets = sets.drop("same").join(copies, F.col("doc_id") == F.col("a"), "left_anti")
-
     # of the rare end of each set, at least one n-gram is in every large enough intersection
     rare = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1 - (F.col("size") - F.size("grams"))
-    ends = sets.select("doc_id", F.explode(F.slice("grams", 1, F.greatest(rare, F.lit(0)).cast("int"))).alias("gram"))
+    ends = sets.select("doc_id", F.slice("grams", 1, F.greatest(rare, F.lit(0)).cast("int")).alias("rare"))
+    ends = ends.join(copies, F.col("doc_id") == F.col("a"), "left_anti").select("doc_id", F.explode("rare").alias("gram"))
     by_gram = Window.partitionBy("gram")
     ends = ends.withColumns({"leader": F.min("doc_id").over(by_gram), "last": F.max("doc_id").over(by_gram)})
     ends = ends.filter("leader < last").drop("last").checkpoint()
+    met_any = ends.select("doc_id").distinct()
+    sets = sets.drop("same").join(met_any, "doc_id", "left_semi").checkpoint()
     votes = ends.groupBy("doc_id", "leader").agg(F.count("*").alias("n"))
     best = F.max_by("leader", F.struct(F.when(F.col("leader") < F.col("doc_id"), F.col("n")).otherwise(0), -F.col("leader")))
     cells = _leader_links(sets, votes.groupBy("doc_id").agg(best.alias("cell"))).checkpoint()
