@@ -30,7 +30,7 @@ CACHE = 200_000
 #: Above every rank and every pair of symbols.
 NONE = 1 << 62
 
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = regex.compile(f"[^{_SPACE}]+")
 # str.split() also splits on these four, which are not white space in Unicode
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
