@@ -88,12 +88,6 @@ def response_cqid(qid: Column, num: Column, txt: Column) -> Column:
     return strip_loop(key)
 
 
-def choice_setting_key(qid: Column, last: Column) -> Column:
-    """Key of a per-choice setting leaf: ``qid-<key>`` when the key is all
-    digits, the bare ``qid`` for hyphenated keys."""
-    return F.when(last.rlike(r"^[0-9]+\z"), F.concat(qid, F.lit("-"), last)).otherwise(qid)
-
-
 def codebook_cqid(cqid: Column, field: Column, qid: Column) -> Column:
     """Codebook key: the choice key when it names a question, else the
     embedded field name, else the question id, else ''."""

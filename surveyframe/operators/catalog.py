@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.sources.pages import catalog_elements, has_result_object, parsed_json
+from surveyframe.sources.shared import state_root
 
 CATALOG_COLUMNS = [
     "page_id",
@@ -177,27 +178,41 @@ def page_successors(pages: DataFrame) -> DataFrame:
     return j.groupBy("page_id").agg(F.min(F.struct("cand_at", "cand_id")).getField("cand_id").alias("succ"))
 
 
-def catalog_page_chain(pages: DataFrame, max_levels: int = 40) -> DataFrame:
+def _jumps(succ: DataFrame, pages: int) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of the page reached after 1, 2, 4, ... hops, and those who never arrive.
+
+    No chain is longer than there are pages, so a page that has a next one
+    after that many hops leads into a cycle."""
+    jumps = [succ.select("page_id", F.col("succ").alias("to"))]
+    while True:
+        last = jumps[-1].filter("to is not null")
+        if last.isEmpty() or 1 << (len(jumps) - 1) > pages:
+            return jumps, last.select("page_id")
+        step = jumps[-1].alias("a").join(jumps[-1].alias("b"), F.col("a.to") == F.col("b.page_id"), "left")
+        jumps.append(step.select(F.col("a.page_id").alias("page_id"), F.col("b.to").alias("to")).checkpoint())
+
+
+def catalog_page_chain(pages: DataFrame) -> DataFrame:
     """Every crawl chain followed from its first page.
 
     Chains are walked by pointer doubling: jump tables for 1, 2, 4, ...
     hops are built with self-joins, so a chain of n pages costs O(log n)
     joins instead of n rounds.  A start is a readable page whose URL holds
     no ``offset=``; ``complete`` is true when the chain's last page has no
-    next page."""
+    next page.  Pages fetched at the same time can name each other in a
+    circle; the walk then ends before it goes back to a lower page_id."""
+    state_root(pages.sparkSession)
     r = _readable_pages(pages)
     succ = page_successors(pages)
-    nodes = r.select("page_id", "next_page").join(succ, "page_id", "left")
-    jumps = [nodes.select("page_id", F.col("succ").alias("to"))]
-    # jumps[k]: page reached after 2**k hops (NULL when the chain ends first)
-    for _ in range(1, max_levels):
-        prev = jumps[-1]
-        nxt = prev.alias("a").join(prev.alias("b"), F.col("a.to") == F.col("b.page_id"), "left").select(
-            F.col("a.page_id").alias("page_id"), F.col("b.to").alias("to")
+    nodes = r.select("page_id", "next_page").join(succ, "page_id", "left").checkpoint()
+    jumps, endless = _jumps(nodes, nodes.count())
+    if not endless.isEmpty():
+        circles = endless.withColumn("circle", F.lit(True))
+        back = F.col("circle").isNotNull() & (F.col("succ") <= F.col("page_id"))
+        nodes = nodes.join(circles, "page_id", "left").select(
+            "page_id", "next_page", F.when(~back, F.col("succ")).alias("succ")
         )
-        if nxt.filter(F.col("to").isNotNull()).isEmpty():
-            break
-        jumps.append(nxt.persist())
+        jumps, _ = _jumps(nodes.checkpoint(), nodes.count())
     # hops from each start to the end of its chain
     starts = r.filter(~F.col("page_url").contains("offset=")).select(
         F.col("page_id").alias("start_page_id"), F.col("page_id").alias("at"), F.lit(0).alias("hops")

@@ -11,7 +11,9 @@ and from the archive otherwise.
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -63,6 +65,20 @@ def split_csv_records(text: str) -> list[str]:
     return out
 
 
+# what zipfile raises for files cut short, damaged or packed by unknown methods
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    OSError,
+    EOFError,
+    KeyError,
+    ValueError,
+    RuntimeError,
+    NotImplementedError,
+)
+
+
 def _first_member_text(blob: bytes) -> str | None:
     try:
         with zipfile.ZipFile(io.BytesIO(blob)) as zf:
@@ -70,7 +86,7 @@ def _first_member_text(blob: bytes) -> str | None:
             if not names:
                 return None
             return zf.read(names[0]).decode("utf-8")
-    except (zipfile.BadZipFile, OSError, EOFError, KeyError, ValueError, RuntimeError, NotImplementedError):
+    except _UNREADABLE:
         return None
 
 
@@ -113,10 +129,11 @@ def decode_archives(archives: DataFrame) -> DataFrame:
     records.  Archives that cannot be opened, or have no member, give one
     row with ``opened`` false and NULL ``record_no``; an opened archive with
     an empty member gives one row with ``opened`` true and NULL
-    ``record_no``.  Only the columns the decoder needs cross to Python."""
+    ``record_no``.  Archives are spread over tasks before they are opened, and only
+    the columns the decoder needs cross to Python."""
     return archives.select(
         "export_id", "survey_id", "kind", "landed_at", "archive"
-    ).mapInPandas(_decode_batches, _DECODED_SCHEMA)
+    ).repartition("export_id").mapInPandas(_decode_batches, _DECODED_SCHEMA)
 
 
 def read_export_archives(archives: DataFrame, spread: bool = True) -> DataFrame:
@@ -134,43 +151,12 @@ def read_export_archives(archives: DataFrame, spread: bool = True) -> DataFrame:
     return out.repartition("export_id", "record_no") if spread else out
 
 
-def archive_status(archives: DataFrame) -> DataFrame:
-    """``(export_id, opened)``: whether each archive opens with a member.
-    Reads only the ZIP directory of each archive."""
-
-    def status(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            ok = []
-            for blob in pdf["archive"]:
-                try:
-                    with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-                        ok.append(len(zf.namelist()) > 0)
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                    ok.append(False)
-            yield pd.DataFrame({"export_id": pdf["export_id"], "opened": ok})
-
-    return archives.select("export_id", "archive").mapInPandas(
-        status, "export_id long, opened boolean"
-    )
-
-
 def distinct_records(records: DataFrame) -> DataFrame:
     """Distinct ``export_records`` rows by ``(export_id, record_no)``; rows
     that agree on those are copies of one landing."""
     return records.select(*RECORD_COLUMNS).dropDuplicates(["export_id", "record_no"])
 
 
-def export_files(records: DataFrame, archives: DataFrame) -> DataFrame:
-    """Every landed file in record form: the distinct ``export_records`` rows
-    of an export, or, for exports that never landed as records, the records
-    of their archive's first member."""
-    landed = records.select("export_id").distinct()
-    from_archives = read_export_archives(
-        archives.join(landed, "export_id", "left_anti"), spread=False
-    ).select(*RECORD_COLUMNS)
-    return distinct_records(records).unionByName(from_archives)
-
-
 def record_cells(record: Column, record_no: Column) -> Column:
     """Cells of a record; the byte-order mark of record 0 is removed."""
     return split_record(F.when(record_no == 0, strip_bom(record)).otherwise(record))

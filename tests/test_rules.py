@@ -3,12 +3,19 @@ the numeric screen, import ids, CSV splitting and HTML cleaning."""
 
 from __future__ import annotations
 
+import datetime
+import io
+import json
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from surveyframe.functions.html import with_clean_text
 from surveyframe.functions.keys import import_id, numeric_or_blank, response_cqid
 from surveyframe.functions.records import column_names, csv_cells, split_record
+from surveyframe.operators.catalog import catalog_page_chain
+from surveyframe.sources.exports import decode_archives
 
 CQID_VECTORS = [
     ("QID1", "2", "Yes", "QID1-2"),
@@ -102,3 +109,41 @@ def test_html_to_text(spark):
     df = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(HTML_VECTORS)], "i int, h string")
     got = {r.i: r.t for r in with_clean_text(df, "h", "t").collect()}
     assert [got[i] for i in range(len(HTML_VECTORS))] == [w for _, w in HTML_VECTORS]
+
+
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        ("a&nbsp;b", "a\u00a0b"),
+        ("a&nbsp;b&eacute;", "a\u00a0bé"),
+        ("&#160;<b>x</b>&#160;y&nbsp;", "x\u00a0y"),
+        ("\ufeffx\ufeff ", "\ufeffx\ufeff"),
+    ],
+)
+def test_clean_text_keeps_inner_spaces_as_written(spark, html, text):
+    assert with_clean_text(spark.createDataFrame([(html,)], "h string"), "h", "t").first().t == text
+
+
+def test_damaged_archives_do_not_fail_the_job(spark):
+    blob = io.BytesIO()
+    with zipfile.ZipFile(blob, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.csv", "a,b\r\n" + "1,2\r\n" * 500)
+    whole = blob.getvalue()
+    damaged = whole[:40] + b"\xff" * 12 + whole[52:]  # made-up damage within the compressed data
+    at = datetime.datetime(2026, 1, 1)
+    rows = [(1, "S", "coded", "a", at, whole), (2, "S", "coded", "b", at, damaged), (3, "S", "coded", "c", at, b"")]
+    table = spark.createDataFrame(
+        rows, "export_id long, survey_id string, kind string, file_name string, landed_at timestamp_ntz, archive binary"
+    )
+    got = decode_archives(table).groupBy("export_id", "opened").count().collect()
+    assert {(r.export_id, r.opened, r["count"]) for r in got} == {(1, True, 501), (2, False, 1), (3, False, 1)}
+
+
+def test_page_chain_ends_in_a_circle(spark):
+    at = datetime.datetime(2026, 1, 1)
+    body = lambda url: json.dumps({"result": {"elements": [], "nextPage": url}})
+    rows = [(1, "b", "u", at, body("u?offset=1")), (2, "b", "u?offset=1", at, body("u?offset=2"))]
+    rows += [(3, "b", "u?offset=2", at, body("u?offset=1")), (4, "b", "v", at, body(None))]
+    pages = spark.createDataFrame(rows, "page_id long, brand_id string, page_url string, fetched_at timestamp, body string")
+    got = sorted(tuple(r) for r in catalog_page_chain(pages).collect())
+    assert got == [(1, 1, 0, False), (1, 2, 1, False), (1, 3, 2, False), (4, 4, 0, True)]
