@@ -14,10 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from surveyframe.sources.shared import new_state_dir
 
 _WRITTEN: dict[tuple, str] = {}
+_SCHEMAS: dict[str, StructType] = {}
 
 
 def snapshot(spark: SparkSession, paths: list[str]) -> tuple:
@@ -55,9 +57,12 @@ def written_table(
     path = _WRITTEN.get(key)
     if path is None:
         path = new_state_dir(spark, name)
-        writer = build().write.mode("overwrite")
+        built = build()
+        _SCHEMAS[path] = built.schema
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+            # rows of a survey meet before the write, large surveys in several tasks
+            built = built.hint("rebalance", partition_by)
+        writer = built.write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
         _WRITTEN[key] = path
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(_SCHEMAS[path]).parquet(path).select(*columns)

@@ -104,6 +104,7 @@ RESPONSE_SCHEMA = T.StructType(
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("survey_id", T.StringType()),
+        T.StructField("pull_id", T.LongType()),
         T.StructField("qid", T.StringType()),
         T.StructField("cqid", T.StringType()),
         T.StructField("txt_answer", T.StringType()),
@@ -118,9 +119,10 @@ class ResponseStore:
     ``landed``: every landed record, appended per batch (landing copies are
     harmless: files are read as distinct records).  ``loaded``: the pull
     whose rows each survey holds.  ``responses`` (and optionally
-    ``counts``): partitioned by survey; a survey's partition is replaced
-    whole, by dynamic partition overwrite, when a newer loadable pull
-    appears, and a pull older than the loaded one is ignored.
+    ``counts``): partitioned by survey and pull.  A newer loadable pull is
+    written beside the rows of the one before it; readers see only loaded
+    pulls, so a survey changes over at once, when ``loaded`` does, also to a
+    pull without answers.  A pull older than the loaded one is ignored.
 
     Applying a batch again (after a stop or a retried micro-batch) gives
     the same tables, so loads resume without loss or double loading."""
@@ -170,33 +172,36 @@ class ResponseStore:
             rows = keyed(align_answers(landing, pulls=newer)).select(*RESPONSE_COLUMNS)
             self._replace(rows, self.responses_path)
             if self.keep_counts:
-                fresh = self.spark.read.schema(RESPONSE_SCHEMA).parquet(self.responses_path).join(
-                    newer.select("survey_id"), "survey_id", "left_semi"
-                )
-                self._replace(choice_counts(fresh), self.counts_path)
+                fresh = self._of_pulls(self.responses_path, RESPONSE_SCHEMA, newer)
+                counts = choice_counts(fresh).join(newer.select("survey_id", "pull_id"), "survey_id")
+                self._replace(counts, self.counts_path)
         kept = before.join(newer.select("survey_id"), "survey_id", "left_anti")
         self.loaded.write(kept.unionByName(newer.select("survey_id", "pull_id", "requested_at")), version)
         newer.unpersist()
+        landing.release()
 
     def _replace(self, df: DataFrame, path: str) -> None:
-        cols = [c for c in df.columns if c != "survey_id"] + ["survey_id"]
+        cols = [c for c in df.columns if c not in ("survey_id", "pull_id")] + ["survey_id", "pull_id"]
         (
             df.select(*cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("survey_id")
+            .partitionBy("survey_id", "pull_id")
             .parquet(path)
         )
 
+    def _of_pulls(self, path: str, schema: T.StructType, pulls: DataFrame) -> DataFrame:
+        if not _exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(path)
+        return rows.join(pulls.select("survey_id", "pull_id"), ["survey_id", "pull_id"], "left_semi")
+
     def responses(self) -> DataFrame:
-        if not _exists(self.spark, self.responses_path):
-            return self.spark.createDataFrame([], RESPONSE_SCHEMA)
-        return self.spark.read.parquet(self.responses_path).select(*RESPONSE_COLUMNS)
+        return self._of_pulls(self.responses_path, RESPONSE_SCHEMA, self.loaded.read()).select(*RESPONSE_COLUMNS)
 
     def counts(self) -> DataFrame:
-        if not _exists(self.spark, self.counts_path):
-            return self.spark.createDataFrame([], COUNT_SCHEMA)
-        return self.spark.read.parquet(self.counts_path).select("survey_id", "qid", "cqid", "txt_answer", "n")
+        counts = self._of_pulls(self.counts_path, COUNT_SCHEMA, self.loaded.read())
+        return counts.select("survey_id", "qid", "cqid", "txt_answer", "n")
 
 
 def landing_batches(records: DataFrame, archives: DataFrame, bounds: list[_dt.datetime]) -> list[tuple[DataFrame, DataFrame]]:
