@@ -1,5 +1,5 @@
 """Estimates that stay cheap at any scale: distinct respondents from
-HyperLogLog++ sketches and frequent free-text answers from per-partition
+HyperLogLog sketches and frequent free-text answers from per-partition
 Misra-Gries summaries.  Both merge small per-partition states instead of
 shuffling every distinct value."""
 
@@ -15,18 +15,18 @@ from pyspark.sql import types as T
 from surveyframe.operators.exports import Landing
 from surveyframe.operators.responses import response_id_cells
 
-# relative standard deviation of the respondent sketch; with it the sketch
-# has 2**16 registers, so counts below a few hundred come out exact
-RESPONDENT_RSD = 0.005
+# registers of the respondent sketch, as a power of two: about 1.6 % standard
+# error, and small groups are kept as plain lists, whose counts are exact
+RESPONDENT_SKETCH = 12
 
 
-def approx_distinct_respondents(landing: Landing, rsd: float = RESPONDENT_RSD) -> DataFrame:
+def approx_distinct_respondents(landing: Landing, size: int = RESPONDENT_SKETCH) -> DataFrame:
     """Estimated distinct non-NULL response ids per survey over the response
     records of every readable landed file, any kind and any pull."""
     ids = response_id_cells(landing, landing.raw_files, landing.headers).select(
         "survey_id", F.col("response_id").alias("rid")
     )
-    return ids.groupBy("survey_id").agg(F.approx_count_distinct("rid", rsd).cast("bigint").alias("estimate"))
+    return ids.groupBy("survey_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("rid", size)).cast("bigint").alias("estimate"))
 
 
 _SUMMARY_SCHEMA = T.StructType(

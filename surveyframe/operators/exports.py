@@ -166,11 +166,6 @@ class Landing:
         return pulls if all_pulls else latest_pulls(pulls)
 
 
-def export_quarantine_detail(jobs: DataFrame, records: DataFrame, archives: DataFrame) -> DataFrame:
-    """Every export job with its quarantine reason and file source."""
-    return Landing(jobs, records, archives).detail
-
-
 def export_quarantine(jobs: DataFrame, records: DataFrame, archives: DataFrame) -> DataFrame:
     """Export jobs that cannot feed the response table, with the first
     reason that applies: failed, unfinished, not_landed, unreadable, short."""

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from surveyframe.operators.exports import COMPLETE, Landing, column_dictionary
 from surveyframe.operators.responses import RESPONSE_COLUMNS, align_answers, keyed, response_id_cells
-from surveyframe.operators.sizing import broadcast_if_small
 
 
 def export_job_status(jobs: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def duplicate_landings(records: DataFrame, archives: DataFrame) -> DataFrame:
 def export_column_drift(landing: Landing) -> DataFrame:
     """Column names added or removed between consecutive usable labelled
     exports of a survey."""
-    usable = broadcast_if_small(
+    usable = (
         landing.usable_exports().filter(F.col("use_labels")).select(
             "export_id", "survey_id", "requested_at"
         )
@@ -131,7 +130,7 @@ def duplicate_responses(landing: Landing) -> DataFrame:
 def _pull_ids(landing: Landing) -> tuple[DataFrame, DataFrame]:
     """Usable pulls and the distinct response ids of each side's file:
     ``(survey_id, pull_id, side, response_id)``."""
-    pulls = broadcast_if_small(landing.pulls(all_pulls=True))
+    pulls = landing.pulls(all_pulls=True)
     sides = pulls.select(
         "survey_id",
         "pull_id",
@@ -142,7 +141,7 @@ def _pull_ids(landing: Landing) -> tuple[DataFrame, DataFrame]:
             )
         ).alias("s"),
     ).select("survey_id", "pull_id", "s.export_id", "s.side")
-    sides = broadcast_if_small(sides)
+    sides = sides
     ids = (
         response_ids(landing, sides, distinct_records=False)
         .filter(F.col("response_id").isNotNull())
@@ -173,7 +172,7 @@ def new_responses_per_pull(landing: Landing) -> DataFrame:
         "previous_pull_id",
         F.lag("pull_id").over(Window.partitionBy("survey_id").orderBy("requested_at", "pull_id")),
     ).select("survey_id", "pull_id", "previous_pull_id")
-    order = broadcast_if_small(order)
+    order = order
     lab = ids.filter(F.col("side") == "labelled").select("pull_id", "response_id")
     cur = lab.join(order.select("pull_id", "previous_pull_id"), "pull_id")
     prev = lab.select(F.col("pull_id").alias("previous_pull_id"), "response_id")
@@ -204,7 +203,7 @@ def new_responses_per_pull(landing: Landing) -> DataFrame:
 def responses_all_pulls(landing: Landing) -> DataFrame:
     """Every usable pull merged: each non-NULL response once, with the rows
     of the newest pull that contains it."""
-    pulls = broadcast_if_small(landing.pulls(all_pulls=True))
+    pulls = landing.pulls(all_pulls=True)
     rows = keyed(align_answers(landing, pulls=pulls)).filter(F.col("response_id").isNotNull())
     rows = rows.join(pulls.select("pull_id", "requested_at"), "pull_id")
     newest = F.max(F.struct("requested_at", "pull_id")).over(Window.partitionBy("survey_id", "response_id"))

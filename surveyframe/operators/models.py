@@ -3,7 +3,7 @@ answers and a predictor of unfinished responses.
 
 Both fit distributed estimators (online LDA, logistic regression) on
 features built per response with built-in transformers; nothing is
-collected to the driver except the fitted model and its small vocabulary.
+collected to the driver except the fitted model.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PLACEHOLDERS = ["n/a", "na", "none", "nan", "-"]
@@ -22,64 +22,74 @@ PLACEHOLDERS = ["n/a", "na", "none", "nan", "-"]
 
 def text_answers(responses: DataFrame) -> DataFrame:
     """Free-text answers: non-blank ``txt_answer`` of columns whose qid ends
-    with TEXT, placeholders such as N/A left out."""
+    with TEXT."""
     trimmed = F.regexp_replace("txt_answer", r"(?U)^\s+|\s+\z", "")
-    return responses.filter(
-        F.col("qid").endswith("TEXT")
-        & F.col("txt_answer").isNotNull()
-        & (trimmed != "")
-        & ~F.lower(trimmed).isin(*PLACEHOLDERS)
-    ).select("survey_id", "q_recode", "response_id", "txt_answer")
+    return responses.filter(F.col("qid").endswith("TEXT") & F.col("txt_answer").isNotNull() & (trimmed != "")).select(
+        "survey_id", "q_recode", "response_id", "txt_answer"
+    )
 
 
 def open_text_topics(
-    responses: DataFrame, k: int = 8, vocab_size: int = 5000, max_iter: int = 25, seed: int = 7
+    responses: DataFrame, k: int = 8, features: int = 1 << 14, max_iter: int = 25, seed: int = 7, terms: int = 6
 ) -> DataFrame:
     """Label every free-text answer with a topic learned by LDA over all
     answers: ``survey_id, q_recode, response_id, txt_answer, topic,
     topic_weight, topic_terms``.  Topics are shared across surveys, so
-    surveys can be compared on them."""
+    surveys can be compared on them.  Every word counts, by its hash; answers
+    without one, and placeholders such as N/A, have a NULL topic.  topic_terms
+    are the words that are most a topic's own."""
+    trimmed = F.lower(F.regexp_replace("txt_answer", r"(?U)^\s+|\s+\z", ""))
     answers = text_answers(responses)
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="txt_answer", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
-            StopWordsRemover(inputCol="tokens", outputCol="words"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0),
-            LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, topicDistributionCol="mix"),
+            StopWordsRemover(inputCol="tokens", outputCol="kept"),
         ]
     )
-    model = pipeline.fit(answers)
-    spark = answers.sparkSession
-    vocab = spark.createDataFrame(list(enumerate(model.stages[2].vocabulary)), "term_index int, term string")
-    top = model.stages[3].describeTopics(maxTermsPerTopic=6).select(
-        "topic", F.posexplode("termIndices").alias("rank", "term_index")
-    )
-    terms = (
-        top.join(vocab, "term_index")
-        .groupBy("topic")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("t"))
-        .select("topic", F.transform("t", lambda e: e["term"]).alias("topic_terms"))
-    )
+    words = F.when(trimmed.isin(*PLACEHOLDERS), F.array().cast("array<string>")).otherwise(F.col("kept"))
+    answers = pipeline.fit(answers).transform(answers).withColumn("words", words)
+    answers = HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(answers)
+    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, topicDistributionCol="mix")
     mix = vector_to_array(F.col("mix"))
-    scored = model.transform(answers).select(
-        "survey_id", "q_recode", "response_id", "txt_answer", F.array_max(mix).alias("topic_weight"), mix.alias("m")
-    )
+    scored = lda.fit(answers.filter(F.size("words") > 0)).transform(answers).withColumn("m", mix)
+    best = F.when(F.size("words") > 0, F.array_max("m"))
     labelled = scored.select(
         "survey_id",
         "q_recode",
         "response_id",
         "txt_answer",
-        (F.array_position(F.col("m"), F.col("topic_weight")) - 1).cast("int").alias("topic"),
-        "topic_weight",
+        "words",
+        (F.array_position("m", best) - 1).cast("int").alias("topic"),
+        best.alias("topic_weight"),
     )
-    return labelled.join(F.broadcast(terms), "topic", "left").select(
-        "survey_id", "q_recode", "response_id", "txt_answer", "topic", "topic_weight", "topic_terms"
+    counts = labelled.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    share = F.col("count") * F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("share"), "word"))
+    top = counts.withColumn("share", share).withColumn("place", place).filter(F.col("place") <= terms)
+    named = top.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("t"))
+    # one row for each of the k topics
+    return labelled.join(F.broadcast(named), "topic", "left").select(
+        "survey_id",
+        "q_recode",
+        "response_id",
+        "txt_answer",
+        "topic",
+        "topic_weight",
+        F.transform("t", lambda e: e["word"]).alias("topic_terms"),
     )
 
 
-def response_features(responses: DataFrame) -> DataFrame:
+def early_questions(columns: DataFrame, share: float = 0.5) -> DataFrame:
+    """``survey_id, q_recode`` of the first ``share`` of each survey's question
+    columns.  columns: survey_id, q_recode, qid, col_no, for one or more exports."""
+    first = columns.filter(F.col("qid").contains("QID")).groupBy("survey_id", "q_recode").agg(F.min("col_no").alias("at"))
+    place = F.percent_rank().over(Window.partitionBy("survey_id").orderBy("at", "q_recode"))
+    return first.withColumn("place", place).filter(F.col("place") < share).select("survey_id", "q_recode")
+
+
+def response_features(responses: DataFrame, early: DataFrame) -> DataFrame:
     """One row per response: whether it finished and the tokens
-    ``<column>=<answer>`` of the questions it answered (per survey)."""
+    ``<column>=<answer>`` of the early questions it answered (per survey)."""
     rows = responses.filter(F.col("response_id").isNotNull())
     finished = (
         rows.filter(F.col("q_recode") == "Finished")
@@ -87,7 +97,8 @@ def response_features(responses: DataFrame) -> DataFrame:
         .agg(F.max(F.col("txt_answer") == "True").alias("finished"))
     )
     answered = rows.filter(F.col("qid").contains("QID") & F.col("txt_answer").isNotNull())
-    token = F.concat_ws("=", F.col("survey_id"), F.col("q_recode"), F.substring("txt_answer", 1, 200))
+    answered = answered.join(early, ["survey_id", "q_recode"], "left_semi")
+    token = F.concat_ws("=", F.col("survey_id"), F.col("q_recode"), F.sha2("txt_answer", 256))
     tokens = answered.groupBy("survey_id", "response_id").agg(
         F.collect_set(token).alias("tokens"), F.count_distinct("q_recode").alias("answered")
     )
@@ -100,13 +111,13 @@ def response_features(responses: DataFrame) -> DataFrame:
     ).filter(F.col("finished").isNotNull())
 
 
-def completion_predictor(responses: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
+def completion_predictor(responses: DataFrame, early: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
     """Probability that each response is not finished, from the answers it
-    gave, by logistic regression on hashed answer tokens.  Responses are
+    gave to early questions (see ``early_questions``), by logistic regression on hashed answer tokens.  Responses are
     split by a hash of their ids into train and test; the test rows give
     held-out accuracy.  Returns ``survey_id, response_id, finished, split,
     p_unfinished``."""
-    feats = response_features(responses)
+    feats = response_features(responses, early)
     bucket = F.pmod(F.xxhash64(F.lit(seed), "survey_id", "response_id"), F.lit(1000))
     data = feats.withColumn("split", F.when(bucket < int(test_share * 1000), "test").otherwise("train")).withColumn(
         "label", (~F.col("finished")).cast("double")

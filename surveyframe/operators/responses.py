@@ -27,7 +27,6 @@ from surveyframe.functions import keys as K
 from surveyframe.functions.keys import numeric_or_blank, resolve_qid
 from surveyframe.functions.records import with_csv_cells
 from surveyframe.operators.exports import Landing, pull_sides
-from surveyframe.operators.sizing import broadcast_if_small
 
 RESPONSE_COLUMNS = [
     "survey_id",
@@ -142,8 +141,8 @@ def align_answers(
     if pulls is None:
         pulls = landing.pulls()
     sides = pull_sides(pulls).select("export_id", "survey_id", "pull_id", "side")
-    heads = broadcast_if_small(landing.headers.join(sides, "export_id"))
-    layout = broadcast_if_small(_layout(heads))
+    heads = landing.headers.join(sides, "export_id")
+    layout = _layout(heads)
 
     width = header_width(heads)
 
@@ -274,11 +273,6 @@ def response_cqid(landing: Landing) -> DataFrame:
     return keyed(align_answers(landing)).select("survey_id", "pull_id", "q_recode", "response_id", "qid", "cqid")
 
 
-def write_responses(responses: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the response table as parquet partitioned by survey."""
-    responses.write.mode(mode).partitionBy("survey_id").parquet(path)
-
-
 # ------------------------------------------------------------ melted files
 
 
@@ -287,7 +281,7 @@ def melt_export(landing: Landing) -> DataFrame:
     column other than ResponseID: ``export_id, record_no, q_recode,
     response_id, value``."""
     usable = landing.usable_exports().select("export_id")
-    heads = broadcast_if_small(
+    heads = (
         landing.headers.join(usable, "export_id", "left_semi").select("export_id", "names", "rid_pos")
     )
     body = landing.files().filter(F.col("record_no") >= 3).join(heads, "export_id")
@@ -321,7 +315,7 @@ def numeric_screen(landing: Landing) -> DataFrame:
 def response_id_cells(landing: Landing, files: DataFrame, exports: DataFrame) -> DataFrame:
     """``(export_id, survey_id, record_no, response_id)`` of every response
     record of ``files`` whose export is listed in ``exports``."""
-    heads = broadcast_if_small(
+    heads = (
         landing.headers.join(exports.select("export_id"), "export_id", "left_semi").select(
             "export_id", "names", "rid_pos", "end_pos"
         )

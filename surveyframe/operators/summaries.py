@@ -119,10 +119,12 @@ def survey_completion_stats(responses: DataFrame) -> DataFrame:
         F.count(F.when(F.col("finished") == "True", 1)).alias("finished"),
     )
     med = exact_median(j.select("survey_id", as_number(F.col("duration")).alias("d")), "survey_id", "d")
-    return counts.join(med, "survey_id", "left").select(
+    # a survey whose rows all lack a response id has no responses
+    surveys = responses.select("survey_id").distinct()
+    return surveys.join(counts, "survey_id", "left").join(med, "survey_id", "left").select(
         "survey_id",
-        "responses",
-        "finished",
+        F.coalesce("responses", F.lit(0)).alias("responses"),
+        F.coalesce("finished", F.lit(0)).alias("finished"),
         (F.col("finished") / F.col("responses")).alias("finish_rate"),
         F.col("median").alias("median_duration"),
     )
@@ -202,12 +204,6 @@ def choice_counts_by_site(responses: DataFrame) -> DataFrame:
     )
 
 
-def window_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """First row per key by ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
-
-
 # ------------------------------------------------- joined with definitions
 
 _STATEMENT = r"^QID[0-9]+-[0-9]+\z"

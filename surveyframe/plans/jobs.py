@@ -24,7 +24,6 @@ from surveyframe.operators import models as ML
 from surveyframe.operators import questions as Q
 from surveyframe.operators import responses as R
 from surveyframe.operators import summaries as S
-from surveyframe.operators.sizing import broadcast_if_small
 from surveyframe.plans.materialized import snapshot, written_table
 from surveyframe.plans.tables import export_tables, table
 from surveyframe.sources import exports as X
@@ -390,7 +389,7 @@ def survey_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _attributes(spark: SparkSession, folder: str) -> DataFrame:
-    return broadcast_if_small(Q.question_attributes(_defs(spark, folder)))
+    return Q.question_attributes(_defs(spark, folder))
 
 
 def matrix_row_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,7 +420,7 @@ def unmatched_response_keys(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(Q.question_attributes(defs).select("survey_id", F.col("qid").alias("cqid")))
         .distinct()
     )
-    return S.unmatched_response_keys(_responses(spark, folder), broadcast_if_small(known))
+    return S.unmatched_response_keys(_responses(spark, folder), known)
 
 
 def unused_choices(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,7 +431,7 @@ def unused_choices(spark: SparkSession, folder: str) -> DataFrame:
 
 def responses_with_codebook(spark: SparkSession, folder: str) -> DataFrame:
     """Response rows with codebook question text and choice label."""
-    codebook = broadcast_if_small(_codebook(spark, folder))
+    codebook = _codebook(spark, folder)
     return S.responses_with_codebook(_responses(spark, folder), codebook)
 
 
@@ -510,4 +509,6 @@ def open_text_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def completion_predictor(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of not finishing for every response."""
-    return ML.completion_predictor(_responses(spark, folder))
+    surveys = table(spark, folder, "export_jobs").select("export_id", "survey_id")
+    early = ML.early_questions(column_dictionary(spark, folder).join(surveys, "export_id"))
+    return ML.completion_predictor(_responses(spark, folder), early)

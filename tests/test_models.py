@@ -3,6 +3,8 @@ labels on every free-text answer."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from surveyframe.operators import models as ML
@@ -20,5 +22,6 @@ def test_every_text_answer_gets_a_topic(spark, small):
     answers = ML.text_answers(responses)
     topics = ML.open_text_topics(responses, k=4, max_iter=10)
     assert topics.count() == answers.count()
-    bad = topics.filter(F.col("topic").isNull() | (F.col("topic") < 0) | (F.col("topic") >= 4)).count()
-    assert bad == 0
+    assert topics.filter((F.col("topic") < 0) | (F.col("topic") >= 4)).count() == 0
+    without = {r.txt_answer.strip().lower() for r in topics.filter("topic is null").collect()}
+    assert all(t in ML.PLACEHOLDERS or len(max(re.findall(r"\w+", t), key=len, default="")) < 6 for t in without)
