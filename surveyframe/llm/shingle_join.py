@@ -32,6 +32,8 @@ N = 5
 PERCENT = 75
 #: N-grams that a fragment holds, about.
 FRAGMENT = 2_000_000
+#: Bytes that tell a fragment's n-grams apart: of its two million, some two share them.
+GRAM_BYTES = 5
 #: Documents of a cell that are compared at a time.
 CELL_BLOCK = 1_024
 
@@ -72,7 +74,7 @@ def set_sizes(docs: DataFrame) -> DataFrame:
 def _segments(docs: DataFrame, fragments: int) -> DataFrame:
     """Each block of documents' n-grams, cut by fragment: one row for both.
 
-    An n-gram takes 6 bytes, the lower ones of its hash, and its document's
+    An n-gram takes GRAM_BYTES, the lower ones of its hash, and its document's
     place in the block 2 or 4 more.
     """
 
@@ -90,7 +92,7 @@ def _segments(docs: DataFrame, fragments: int) -> DataFrame:
                     here = order[ends[k] : ends[k + 1]]
                     held, place = np.unique(rows[here], return_inverse=True)
                     place = place.astype("<u2" if len(held) < 1 << 16 else "<u4")
-                    low = grams[here].astype("<u8").view("<u2").reshape(-1, 4)[:, :3]
+                    low = grams[here].astype("<u8").view("u1").reshape(-1, 8)[:, :GRAM_BYTES]
                     out.append((k, own[held].tobytes(), sizes[held].astype("<u4").tobytes(), low.tobytes(), place.tobytes()))
                 yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=names), preserve_index=False)
 
@@ -115,9 +117,9 @@ def _shared(segments: DataFrame, buckets: int) -> DataFrame:
         own, size = _joined(table, "ids", "<i8"), _joined(table, "sizes", "<u4")
         grams, documents, before = [], [], 0
         for i, g, p in zip(*(table.column(c).to_pylist() for c in ("ids", "grams", "places"))):
-            low = np.frombuffer(g, "<u2").reshape(-1, 3)
-            gram = np.zeros((len(low), 4), "<u2")
-            gram[:, :3] = low
+            low = np.frombuffer(g, "u1").reshape(-1, GRAM_BYTES)
+            gram = np.zeros((len(low), 8), "u1")
+            gram[:, :GRAM_BYTES] = low
             grams.append(gram.view("<u8").ravel())
             documents.append(np.frombuffer(p, "<u2" if len(p) == 2 * len(low) else "<u4").astype(np.int32) + before)
             before += len(i) // 8
