@@ -165,17 +165,20 @@ def page_successors(pages: DataFrame) -> DataFrame:
     """``(page_id, succ)``: the page a crawl visits after each readable page:
     the readable page fetched from its ``nextPage`` URL with the earliest
     fetched_at not before its own (ties: smaller page_id)."""
-    r = _readable_pages(pages)
-    cur = r.select("page_id", F.col("fetched_at").alias("at"), "next_page").filter(
-        F.col("next_page").isNotNull()
-    )
-    cand = r.select(
-        F.col("page_id").alias("cand_id"), F.col("page_url"), F.col("fetched_at").alias("cand_at")
-    )
-    j = cur.join(
-        cand, (cur.next_page == cand.page_url) & (cand.cand_at >= cur.at) & (cand.cand_id != cur.page_id)
+    r = _readable_pages(pages).filter("fetched_at is not null")
+    fetches = r.select(F.col("page_url").alias("url"), F.col("fetched_at").alias("at"), F.col("page_id").alias("id"))
+    in_turn = Window.partitionBy("url").orderBy("at", "id")
+    fetches = fetches.distinct().withColumn("after", F.lead("id").over(in_turn))
+    asks = r.filter("next_page is not null").select(
+        F.col("next_page").alias("url"), F.col("fetched_at").alias("at"), "page_id"
     )
-    return j.groupBy("page_id").agg(F.min(F.struct("cand_at", "cand_id")).getField("cand_id").alias("succ"))
+    both = fetches.unionByName(asks.distinct(), allowMissingColumns=True)
+    # going back in time, the least fetch so far is the earliest not before the asking page
+    fetch = F.when(F.col("id").isNotNull(), F.struct("at", "id", "after"))
+    found = both.withColumn("first", F.min(fetch).over(Window.partitionBy("url").orderBy(F.desc("at"))))
+    # a page may name its own URL, but is not its own successor
+    succ = F.when(F.col("first.id") == F.col("page_id"), F.col("first.after")).otherwise(F.col("first.id"))
+    return found.filter("page_id is not null").select("page_id", succ.alias("succ")).filter("succ is not null")
 
 
 def _jumps(succ: DataFrame, pages: int) -> tuple[list[DataFrame], DataFrame]:

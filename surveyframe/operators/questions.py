@@ -1,99 +1,89 @@
 """Question trees of survey definitions, flattened and regrouped.
 
 ``flatten_paths`` turns the ``result.Questions`` object of each survey's
-latest usable definition into one row per leaf, keeping document order:
-each level is parsed with ``from_json`` into an ordered ``map<string,
-string>`` (raw JSON text per key) and, to tell objects from strings that
-merely look like JSON, into a ``map<string, variant>``.  Objects are
-descended level by level with narrow ``posexplode`` steps; there is no
-shuffle until leaves are numbered per survey.  The question, choice,
-setting and answer tables are then filters and per-key aggregations of
-those leaves, with ``min_by(value, leaf_no)`` as "first in document order".
+latest usable definition into one row per leaf.  Spark's JSON functions write
+numbers and arrays anew (``1.50`` becomes ``1.5``), so documents are walked in
+Arrow batches by a small reader that keeps their source text; each document is
+read once, whatever its depth.  The question, choice, setting and answer
+tables are then filters and per-key aggregations of those leaves, with
+``min_by(value, leaf_no)`` as "first in document order".
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+from json.decoder import scanstring
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.functions.html import with_clean_text
 from surveyframe.sources.pages import latest_usable_definitions
 
-# levels unrolled between two checks for deeper objects
-_LEVEL_CHUNK = 8
-
-
-def _children(frontier: DataFrame) -> DataFrame:
-    """One row per key of each object in ``frontier.text``:
-    ``survey_id, path, ord, value, is_object``."""
-    s = F.from_json(F.col("text"), "map<string,string>")
-    v = F.from_json(F.col("text"), "map<string,variant>")
-    entries = F.arrays_zip(F.map_keys(s).alias("k"), F.map_values(s).alias("s"), F.map_values(v).alias("v"))
-    exploded = frontier.select(
-        "survey_id", "path", "ord", F.posexplode(entries).alias("pos", "e")
-    )
-    value = F.col("e.s")
-    is_object = F.coalesce(
-        value.startswith("{") & F.schema_of_variant(F.col("e.v")).startswith("OBJECT"), F.lit(False)
-    )
-    return exploded.select(
-        "survey_id",
-        F.concat("path", F.array(F.col("e.k"))).alias("path"),
-        F.concat("ord", F.array(F.col("pos"))).alias("ord"),
-        value.alias("value"),
-        is_object.alias("is_object"),
-    )
+_BLANKS = re.compile(r"[ \t\n\r]*")
+_JSON = json.JSONDecoder(strict=False)
 
 
-def flatten_object(roots: DataFrame) -> DataFrame:
-    """Leaves of JSON objects, to any depth.
+def json_leaves(text: str) -> Iterator[tuple[list[str], str | None]]:
+    """Path and value of each leaf of a JSON object, in document order.
 
-    ``roots``: ``survey_id, text`` with ``text`` a JSON object.  Returns
-    ``survey_id, path, ord, value`` where ``ord`` holds the key positions
-    from the root (document order).  Levels are unrolled lazily; after every
-    eight levels one cheap check asks whether deeper objects remain."""
-    frontier = roots.select(
-        "survey_id",
-        F.array().cast("array<string>").alias("path"),
-        F.array().cast("array<int>").alias("ord"),
-        "text",
-    )
-    leaves = []
-    depth = 0
+    Only objects are descended; an empty one gives nothing.  Strings are
+    decoded, null is None, and all else is the source text."""
+    path: list[str] = []
+    at = text.index("{") + 1
     while True:
-        kids = _children(frontier)
-        leaves.append(kids.filter(~F.col("is_object")).drop("is_object"))
-        frontier = kids.filter("is_object").select("survey_id", "path", "ord", F.col("value").alias("text"))
-        depth += 1
-        if depth % _LEVEL_CHUNK == 0 and frontier.isEmpty():
-            break
-    out = leaves[0]
-    for part in leaves[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def question_roots(definitions: DataFrame) -> DataFrame:
-    """``survey_id, fetched_at, text``: the ``result.Questions`` object of
-    each survey's latest usable definition, as raw JSON."""
-    latest = latest_usable_definitions(definitions)
-    q = F.get_json_object(F.col("doc"), "$.result.Questions")
-    return latest.select("survey_id", "fetched_at", q.alias("text")).filter(
-        F.col("text").startswith("{")
-    )
+        at = _BLANKS.match(text, at).end()
+        if text[at] == ",":
+            at += 1
+        elif text[at] == "}":
+            if not path:
+                return
+            path.pop()
+            at += 1
+        else:
+            key, at = scanstring(text, at + 1, False)
+            at = _BLANKS.match(text, text.index(":", at) + 1).end()
+            if text[at] == "{":
+                path.append(key)
+                at += 1
+                continue
+            value, end = _JSON.raw_decode(text, at)
+            yield [*path, key], value if value is None or isinstance(value, str) else text[at:end]
+            at = end
+
+
+def _storable(text: str | None) -> str | None:
+    """``text`` with halves of surrogate pairs, which UTF-8 lacks, as ``?``."""
+    return text and text.encode("utf-8", "replace").decode()
 
 
 def flatten_paths(definitions: DataFrame) -> DataFrame:
     """One row per leaf of every survey's question tree:
     ``survey_id, leaf_no, path, value``, leaves numbered in document order."""
-    leaves = flatten_object(question_roots(definitions).select("survey_id", "text"))
-    order = Window.partitionBy("survey_id").orderBy("ord")
-    return leaves.select(
-        "survey_id",
-        (F.row_number().over(order) - 1).cast("int").alias("leaf_no"),
-        "path",
-        "value",
-    )
+
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for survey, doc in zip(batch.column(0), batch.column(1)):
+                found = [
+                    ([_storable(k) for k in path[2:]], _storable(value))
+                    for path, value in json_leaves(doc.as_py())
+                    if path[:2] == ["result", "Questions"] and len(path) > 2
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([survey.as_py()] * len(found), pa.string()),
+                        pa.array(range(len(found)), pa.int32()),
+                        pa.array([path for path, _ in found], pa.list_(pa.string())),
+                        pa.array([value for _, value in found], pa.string()),
+                    ],
+                    ["survey_id", "leaf_no", "path", "value"],
+                )
+
+    latest = latest_usable_definitions(definitions).select("survey_id", "doc")
+    return latest.mapInArrow(leaves, "survey_id string, leaf_no int, path array<string>, value string")
 
 
 # ---------------------------------------------------------------- questions
@@ -137,32 +127,36 @@ def _no_excluded_segment(path: Column) -> Column:
     return ~F.exists(after, lambda p: p.isin("Choices", "Answers", "Language"))
 
 
-def _setting_leaves(leaves: DataFrame, digits_last: bool) -> DataFrame:
+def _is_setting(digits_last: bool) -> Column:
     path = F.col("path")
     last = F.element_at(path, -1)
     last_digits = F.regexp_replace(last, "-", "").rlike(r"^[0-9]+\z")
-    cond = (
+    return (
         (F.size(path) >= 3)
         & _no_excluded_segment(path)
         & (F.get(path, 1) != "Labels")
         & (last_digits if digits_last else ~last_digits)
     )
-    return leaves.filter(cond)
 
 
-def question_settings(leaves: DataFrame) -> DataFrame:
-    """Nested question settings by dotted name, e.g.
-    ``Validation.Settings.ForceResponse``; the group key after
-    ``AdditionalQuestions`` is left out.  First value in document order."""
-    rows = _setting_leaves(leaves, digits_last=False)
+def _setting_name() -> Column:
+    """A question setting's path as a dotted name, without the group key
+    after ``AdditionalQuestions``."""
     rest = _rest(F.col("path"))
     named = F.filter(
         F.transform(rest, lambda p, i: F.struct(p.alias("p"), i.alias("i"))),
         lambda e: ~((e["i"] > 0) & (F.get(rest, e["i"] - 1) == "AdditionalQuestions")),
     )
-    setting = F.array_join(F.transform(named, lambda e: e["p"]), ".")
+    return F.array_join(F.transform(named, lambda e: e["p"]), ".")
+
+
+def question_settings(leaves: DataFrame) -> DataFrame:
+    """Nested question settings by dotted name, e.g.
+    ``Validation.Settings.ForceResponse``; the group key after
+    ``AdditionalQuestions`` is left out.  First value in document order."""
+    rows = leaves.filter(_is_setting(digits_last=False))
     return (
-        rows.select("survey_id", F.get(F.col("path"), 0).alias("qid"), setting.alias("setting"), "leaf_no", "value")
+        rows.select("survey_id", F.get(F.col("path"), 0).alias("qid"), _setting_name().alias("setting"), "leaf_no", "value")
         .groupBy("survey_id", "qid", "setting")
         .agg(F.min_by("value", "leaf_no").alias("value"))
     )
@@ -171,7 +165,7 @@ def question_settings(leaves: DataFrame) -> DataFrame:
 def choice_settings(leaves: DataFrame) -> DataFrame:
     """Per-choice question settings such as ``VariableNaming.1``, keyed by
     ``cqid``; first value in document order."""
-    rows = _setting_leaves(leaves, digits_last=True)
+    rows = leaves.filter(_is_setting(digits_last=True))
     path = F.col("path")
     last = F.element_at(path, -1)
     qid = F.get(path, 0)
@@ -185,6 +179,44 @@ def choice_settings(leaves: DataFrame) -> DataFrame:
     )
 
 
+def question_sheet(definitions: DataFrame) -> DataFrame:
+    """All that a definition says about a question, apart from its choices:
+    ``survey_id, qid, attributes, settings, labels``.
+
+    attributes are its direct values, settings its nested ones by dotted name,
+    both without NULLs; labels maps the keys of a scale's labels to their text,
+    NULL where it has none.  Every question has a row, and maps may be empty."""
+    attribute = (F.size("path") == 2) & (F.get(F.col("path"), 1) != "Labels")
+    named = flatten_paths(definitions).filter(attribute | _is_setting(digits_last=False)).select(
+        "survey_id",
+        F.get(F.col("path"), 0).alias("qid"),
+        attribute.alias("direct"),
+        F.when(attribute, F.get(F.col("path"), 1)).otherwise(_setting_name()).alias("name"),
+        "leaf_no",
+        "value",
+    )
+    named = named.groupBy("survey_id", "qid", "direct", "name").agg(F.min_by("value", "leaf_no").alias("value"))
+
+    def entries(condition: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(condition, F.struct("name", "value"))))
+
+    maps = named.filter("value is not null").groupBy("survey_id", "qid").agg(
+        entries(F.col("direct")).alias("attributes"), entries(~F.col("direct")).alias("settings")
+    )
+    labels = F.transform_values(
+        F.try_variant_get(F.col("q"), "$.Labels", "map<string,variant>"), lambda _, v: _string_field(v, "Display")
+    )
+    none = F.create_map().cast("map<string,string>")
+    questions = question_variants(definitions).select("survey_id", "qid", F.coalesce(labels, none).alias("labels"))
+    return questions.join(maps, ["survey_id", "qid"], "left").select(
+        "survey_id",
+        "qid",
+        F.coalesce("attributes", none).alias("attributes"),
+        F.coalesce("settings", none).alias("settings"),
+        "labels",
+    )
+
+
 def _grouped(leaves: DataFrame, kind: str) -> DataFrame:
     """Leaves under ``<kind>.<k>.rest`` or
     ``AdditionalQuestions.<g>.<kind>.<k>.rest`` (not under Language):

@@ -43,6 +43,12 @@ def as_number(text: Column) -> Column:
     return F.when(text.rlike(FLOAT_LITERAL), F.replace(F.trim(text), F.lit("_"), F.lit("")).try_cast("double"))
 
 
+def whole_number(text: Column) -> Column:
+    """A text read as a double when its value is a whole number, else NULL."""
+    value = as_number(text)
+    return F.when((F.abs(value) < float(1 << 53)) & (value == F.floor(value)), value)
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Distinct non-NULL ``(survey_id, response_id)``."""
     return responses.filter(F.col("response_id").isNotNull()).select("survey_id", "response_id").distinct()
@@ -108,28 +114,71 @@ def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """``survey_id, response_id, finished, duration`` as text, one row per
+    response and one for a survey's rows without a response id."""
+
+    def answer(column: str) -> Column:
+        return F.max(F.when(F.col("q_recode") == column, F.col("txt_answer")))
+
+    return responses.groupBy("survey_id", "response_id").agg(
+        answer("Finished").alias("finished"), answer("Duration (in seconds)").alias("duration")
+    )
+
+
 def survey_completion_stats(responses: DataFrame) -> DataFrame:
     """Per survey: responses, finished ones, finish rate and median duration."""
-    base = distinct_responses(responses)
-    fin = per_response_value(responses, "Finished", "finished")
-    dur = per_response_value(responses, "Duration (in seconds)", "duration")
-    j = base.join(fin, ["survey_id", "response_id"], "left").join(dur, ["survey_id", "response_id"], "left")
-    counts = j.groupBy("survey_id").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count(F.when(F.col("finished") == "True", 1)).alias("finished"),
-    )
-    med = exact_median(j.select("survey_id", as_number(F.col("duration")).alias("d")), "survey_id", "d")
+    each = response_outcomes(responses)
+    known = F.col("response_id").isNotNull()
     # a survey whose rows all lack a response id has no responses
-    surveys = responses.select("survey_id").distinct()
-    return surveys.join(counts, "survey_id", "left").join(med, "survey_id", "left").select(
+    counts = each.groupBy("survey_id").agg(
+        F.count(F.when(known, 1)).alias("responses"),
+        F.count(F.when(known & (F.col("finished") == "True"), 1)).alias("finished"),
+    )
+    durations = each.filter(known).select("survey_id", as_number(F.col("duration")).alias("d"))
+    return counts.join(exact_median(durations, "survey_id", "d"), "survey_id", "left").select(
         "survey_id",
-        F.coalesce("responses", F.lit(0)).alias("responses"),
-        F.coalesce("finished", F.lit(0)).alias("finished"),
-        (F.col("finished") / F.col("responses")).alias("finish_rate"),
+        "responses",
+        "finished",
+        F.when(F.col("responses") > 0, F.col("finished") / F.col("responses")).alias("finish_rate"),
         F.col("median").alias("median_duration"),
     )
 
 
+def dropoff_points(responses: DataFrame, columns: DataFrame) -> DataFrame:
+    """Where respondents quit, per question column in questionnaire order.
+
+    ``columns``: ``survey_id, col_no, q_recode, qid`` of the question columns.
+    answered counts responses with an answer in the column, reached those with
+    one there or later, and quit the unfinished ones whose last answer it is."""
+    asked = columns.select("survey_id", "q_recode", "col_no")
+    rows = responses.filter("response_id is not null").join(asked, ["survey_id", "q_recode"], "left")
+    finished = F.max((F.col("q_recode") == "Finished") & (F.col("txt_answer") == "True"))
+    each = rows.groupBy("survey_id", "response_id").agg(
+        F.collect_set(F.when(F.col("txt_answer").isNotNull(), F.col("col_no"))).alias("given"),
+        F.coalesce(finished, F.lit(False)).alias("finished"),
+    )
+    each = each.select("survey_id", "finished", F.array_max("given").alias("last"), F.explode("given").alias("col_no"))
+    is_last = F.col("col_no") == F.col("last")
+    counts = each.groupBy("survey_id", "col_no").agg(
+        F.count("*").alias("answered"),
+        F.count(F.when(is_last, 1)).alias("ended"),
+        F.count(F.when(is_last & ~F.col("finished"), 1)).alias("quit"),
+    )
+    later = Window.partitionBy("survey_id").orderBy(F.desc("col_no"))
+    every = columns.join(counts, ["survey_id", "col_no"], "left").fillna(0, ["answered", "ended", "quit"])
+    return every.withColumn("reached", F.sum("ended").over(later)).select(
+        "survey_id",
+        "col_no",
+        "q_recode",
+        "qid",
+        "answered",
+        "reached",
+        "quit",
+        F.when(F.col("reached") > 0, F.col("quit") / F.col("reached")).alias("quit_rate"),
+    )
+
+
 def daily_response_volume(responses: DataFrame) -> DataFrame:
     """Distinct responses per survey and the day their EndDate names."""
     shape = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
@@ -161,28 +210,23 @@ def open_text_stats(responses: DataFrame) -> DataFrame:
 def respondent_wide(responses: DataFrame) -> DataFrame:
     """One row per response with maps of its answers and codes by column."""
     rows = responses.filter(F.col("response_id").isNotNull() & (F.col("q_recode") != "ResponseID"))
-    rows = rows.dropDuplicates(["survey_id", "response_id", "q_recode"])
+
+    def by_column(value: str, given: Column) -> Column:
+        # copies of a response repeat its columns: the first of each name stays
+        found = F.array_sort(F.collect_set(F.when(given, F.struct("q_recode", value))))
+        new = lambda e, i: (i == 0) | (e["q_recode"] != F.get(found, i - 1)["q_recode"])
+        return F.map_from_entries(F.filter(found, new))
+
     return rows.groupBy("survey_id", "response_id").agg(
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("txt_answer").isNotNull(), F.struct("q_recode", "txt_answer")))
-        ).alias("answers"),
-        F.map_from_entries(
-            F.collect_list(
-                F.when(
-                    F.col("num_answer").isNotNull() & (F.col("num_answer") != ""),
-                    F.struct("q_recode", "num_answer"),
-                )
-            )
-        ).alias("codes"),
+        by_column("txt_answer", F.col("txt_answer").isNotNull()).alias("answers"),
+        by_column("num_answer", _has_code(F.col("num_answer"))).alias("codes"),
     )
 
 
 def rank_mean_positions(responses: DataFrame) -> DataFrame:
     """Mean rank of each item of ranking questions."""
-    whole = F.col("num_answer").rlike(r"^\s*[+-]?\d+\s*\z")
-    rows = responses.filter(F.col("qid").endswith("-Rank") & whole).withColumn(
-        "rank", F.trim("num_answer").try_cast("bigint")
-    )
+    rows = responses.filter(F.col("qid").endswith("-Rank")).withColumn("rank", whole_number(F.col("num_answer")))
+    rows = rows.filter("rank is not null")
     return rows.groupBy("survey_id", "cqid").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("rank").alias("mean_rank"),
@@ -254,12 +298,49 @@ def straightlining(responses: DataFrame, attributes: DataFrame) -> DataFrame:
     )
 
 
+def scale_reliability(responses: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Cronbach's alpha of each matrix question: whether its statements
+    measure one thing and may be averaged.
+
+    Only responses with a score for every statement count (n).  alpha is NULL
+    for fewer than two statements or responses, or when all totals are equal."""
+    score = as_number(F.col("num_answer"))
+    finite = score.isNotNull() & ~F.isnan(score) & (F.abs(score) != float("inf"))
+    scores = matrix_statements(responses, attributes).filter(finite).withColumn("score", score)
+    question = ["survey_id", "question"]
+    sizes = scores.groupBy(question).agg(F.count_distinct("q_recode").cast("int").alias("statements"))
+    # copies of a response are identical
+    once = scores.filter("response_id is not null").groupBy(*question, "response_id", "q_recode").agg(
+        F.max("score").alias("score")
+    )
+    each = once.groupBy(*question, "response_id").agg(F.array_sort(F.collect_list(F.struct("q_recode", "score"))).alias("s"))
+    whole = each.join(sizes, question).filter(F.size("s") == F.col("statements"))
+    total = F.aggregate("s", F.lit(0.0), lambda a, e: a + e["score"])
+    # the total is one more statement, without a name
+    parts = F.concat("s", F.array(F.struct(F.lit(None).cast("string").alias("q_recode"), total.alias("score"))))
+    spread = whole.select(*question, F.explode(parts).alias("e")).groupBy(*question, "e.q_recode").agg(
+        F.var_samp("e.score").alias("variance"),
+        F.count("*").alias("n"),
+        (F.min("e.score") != F.max("e.score")).alias("differs"),
+    )
+    is_total = F.col("q_recode").isNull()
+    spread = spread.groupBy(question).agg(
+        F.max("n").alias("n"),
+        F.sum(F.when(~is_total, F.col("variance"))).alias("parts"),
+        F.max(F.when(is_total & F.col("differs"), F.col("variance"))).alias("whole"),
+    )
+    k = F.col("statements")
+    alpha = F.when((k > 1) & (F.col("whole") > 0), k / (k - 1) * (1 - F.col("parts") / F.col("whole")))
+    return sizes.join(spread, question, "left").select(
+        *question, "statements", F.coalesce("n", F.lit(0)).alias("n"), F.round(alpha, 6).alias("alpha")
+    )
+
+
 def nps_by_question(responses: DataFrame, attributes: DataFrame) -> DataFrame:
     """Net promoter score of every NPS question."""
     nps = attributes.filter(F.col("selector") == "NPS").select("survey_id", "qid")
-    score = as_number(F.col("num_answer"))
-    whole = score.isNotNull() & (score == F.floor(score)) & (score >= 0) & (score <= 10)
-    rows = responses.join(nps, ["survey_id", "qid"], "left_semi").filter(whole).withColumn("score", score)
+    rows = responses.join(nps, ["survey_id", "qid"], "left_semi")
+    rows = rows.withColumn("score", whole_number(F.col("num_answer"))).filter("score between 0 and 10")
     agg = rows.groupBy("survey_id", "qid").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("score") >= 9, 1)).alias("promoters"),

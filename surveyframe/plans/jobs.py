@@ -127,6 +127,14 @@ def survey_completion_stats(spark: SparkSession, folder: str) -> DataFrame:
     return S.survey_completion_stats(_responses(spark, folder))
 
 
+def dropoff_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Where respondents quit, per question column."""
+    landing = _landing(spark, folder)
+    labelled = landing.pulls().select("survey_id", F.col("l_export").alias("export_id"))
+    columns = E.column_dictionary(landing).filter(F.col("qid").contains("QID")).join(labelled, "export_id")
+    return S.dropoff_points(_responses(spark, folder), columns.select("survey_id", "col_no", "q_recode", "qid"))
+
+
 def daily_response_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Responses per survey and end day."""
     return S.daily_response_volume(_responses(spark, folder))
@@ -239,6 +247,17 @@ def recode_map(spark: SparkSession, folder: str) -> DataFrame:
     return Q.recode_map(_defs(spark, folder))
 
 
+def question_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributes, settings and scale labels of every question, the library's too."""
+    own, library = (
+        Q.question_sheet(table(spark, folder, name)).select(
+            "survey_id", F.lit(name == "library_definitions").alias("in_library"), "qid", "attributes", "settings", "labels"
+        )
+        for name in ("survey_definitions", "library_definitions")
+    )
+    return own.unionByName(library)
+
+
 def question_text_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Plain text of question and choice HTML."""
     defs = _defs(spark, folder)
@@ -402,6 +421,11 @@ def straightlining(spark: SparkSession, folder: str) -> DataFrame:
     return S.straightlining(_responses(spark, folder), _attributes(spark, folder))
 
 
+def scale_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Cronbach's alpha of every matrix question."""
+    return S.scale_reliability(_responses(spark, folder), _attributes(spark, folder))
+
+
 def nps_by_question(spark: SparkSession, folder: str) -> DataFrame:
     """Net promoter score per NPS question."""
     return S.nps_by_question(_responses(spark, folder), _attributes(spark, folder))

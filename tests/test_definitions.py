@@ -117,3 +117,52 @@ def test_layout_tables_of_hand_made_definition(one_definition):
     assert orphans == [("QID4", False)]
     settings = Q.question_settings(Q.flatten_paths(one_definition)).collect()
     assert ("QID2", "Validation.Settings.ForceResponse", "OFF") in {(r.qid, r.setting, r.value) for r in settings}
+
+
+def test_leaves_keep_source_text(spark):
+    import datetime as dt
+
+    # made up for the test: numbers and arrays in unusual notation, half a surrogate pair, nested empty objects
+    doc = r'''{"meta": {"a": 1}, "result" : {"Questions": {"QID1": {"n": 1.50, "e":1e3, "list": [1, 2,{"a" :"\u00e9"}],
+        "text": "{\"a\": 1}", "half": "x\ud83d", "no": null, "yes": true, "none": {}, "in": {"a.b": {"c": ""}}}}}}'''
+    defs = spark.createDataFrame(
+        [("SV_1", dt.datetime(2026, 1, 1), doc), ("SV_2", dt.datetime(2026, 1, 1), '{"result": {"Questions": []}}')],
+        "survey_id string, fetched_at timestamp_ntz, doc string",
+    )
+    got = [(r.leaf_no, ".".join(r.path[1:]), r.value) for r in Q.flatten_paths(defs).orderBy("leaf_no").collect()]
+    assert got == [
+        (0, "n", "1.50"),
+        (1, "e", "1e3"),
+        (2, "list", r'[1, 2,{"a" :"\u00e9"}]'),
+        (3, "text", '{"a": 1}'),
+        (4, "half", "x?"),
+        (5, "no", None),
+        (6, "yes", "true"),
+        (7, "in.a.b.c", ""),
+    ]
+
+
+def _sheet(defs, in_library):
+    leaves = BD.flatten(defs)
+    nested = BD.settings(leaves, False)
+    for survey, result in BD.latest(defs).items():
+        for qid, q in (result.get("Questions") or {}).items():
+            own = leaves[(leaves.survey_id == survey) & [p[0] == qid and len(p) == 2 and p[1] != "Labels" for p in leaves.path]]
+            attributes = {p[1]: v for p, v in zip(own.path, own.value) if v is not None}
+            mine = nested[(nested.survey_id == survey) & (nested.qid == qid)]
+            settings = {s: v for s, v in zip(mine.setting, mine.value) if v is not None}
+            labels = q.get("Labels") if isinstance(q.get("Labels"), dict) else {}
+            shown = {k: v.get("Display") if isinstance(v, dict) else None for k, v in labels.items()}
+            shown = {k: v if isinstance(v, str) else None for k, v in shown.items()}
+            yield survey, in_library, qid, attributes, settings, shown
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_question_sheet_matches_json_walk(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = jobs.question_sheet(spark, folder).toPandas()
+    names = {"survey_definitions": False, "library_definitions": True}
+    rows = [r for t, lib in names.items() for r in _sheet(pd.read_parquet(f"{folder}/{t}.parquet"), lib)]
+    ok, diff = same_rows(pd.DataFrame(rows, columns=got.columns), got)
+    assert ok, diff
+    assert any(rows[i][5] for i in range(len(rows)))
