@@ -240,3 +240,16 @@ def column_dictionary(landing: Landing) -> DataFrame:
         F.col("c.i").alias("import_id"),
         resolve_qid(F.col("c.i"), F.col("c.q")).alias("qid"),
     )
+
+
+def question_texts(landing: Landing) -> DataFrame:
+    """``survey_id, q_recode, question``: the text that each survey's latest
+    labelled export gives a column; NULL where it is empty."""
+    labelled = landing.pulls().select("survey_id", F.col("l_export").alias("export_id"))
+    texts = landing.raw_files.filter("record_no = 1").groupBy("export_id").agg(F.max("record").alias("record"))
+    heads = landing.headers.select("export_id", "names").join(labelled, "export_id").join(texts, "export_id")
+    heads = heads.withColumn("texts", split_record(F.col("record")))
+    text = F.get("texts", F.col("col_no"))
+    return heads.select("survey_id", "texts", F.posexplode("names").alias("col_no", "q_recode")).select(
+        "survey_id", "q_recode", F.when(text != "", text).alias("question")
+    )

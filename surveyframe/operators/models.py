@@ -1,22 +1,24 @@
 """Models learned from the response table with Spark ML: topics of free-text
 answers and a predictor of unfinished responses.
 
-Both fit distributed estimators (online LDA, logistic regression) on
+Both fit distributed estimators (k-means, logistic regression) on
 features built per response with built-in transformers; nothing is
 collected to the driver except the fitted model.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveyframe.operators.summaries import response_outcomes
+
 PLACEHOLDERS = ["n/a", "na", "none", "nan", "-"]
 
 
@@ -32,35 +34,29 @@ def text_answers(responses: DataFrame) -> DataFrame:
 def open_text_topics(
     responses: DataFrame, k: int = 8, features: int = 1 << 14, max_iter: int = 25, seed: int = 7, terms: int = 6
 ) -> DataFrame:
-    """Label every free-text answer with a topic learned by LDA over all
-    answers: ``survey_id, q_recode, response_id, txt_answer, topic,
-    topic_weight, topic_terms``.  Topics are shared across surveys, so
-    surveys can be compared on them.  Every word counts, by its hash; answers
-    without one, and placeholders such as N/A, have a NULL topic.  topic_terms
-    are the words that are most a topic's own."""
+    """Label every free-text answer with a topic, one of ``k`` groups of answers
+    with similar words: ``survey_id, q_recode, response_id, txt_answer, topic,
+    topic_terms``.  Topics are shared across surveys, so surveys can be compared
+    on them.  Every word counts, by its hash, but stop words only in answers of
+    nothing else; answers without a letter, and placeholders such as N/A, have
+    a NULL topic.  topic_terms are the words that are most a topic's own."""
     trimmed = F.lower(F.regexp_replace("txt_answer", r"(?U)^\s+|\s+\z", ""))
     answers = text_answers(responses)
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="txt_answer", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
+            RegexTokenizer(inputCol="txt_answer", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+"),
             StopWordsRemover(inputCol="tokens", outputCol="kept"),
         ]
     )
-    words = F.when(trimmed.isin(*PLACEHOLDERS), F.array().cast("array<string>")).otherwise(F.col("kept"))
+    blank = trimmed.isin(*PLACEHOLDERS) | ~trimmed.rlike(r"\p{L}")
+    words = F.when(blank, F.array().cast("array<string>")).when(F.size("kept") > 0, F.col("kept")).otherwise(F.col("tokens"))
     answers = pipeline.fit(answers).transform(answers).withColumn("words", words)
-    answers = HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(answers)
-    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, topicDistributionCol="mix")
-    mix = vector_to_array(F.col("mix"))
-    scored = lda.fit(answers.filter(F.size("words") > 0)).transform(answers).withColumn("m", mix)
-    best = F.when(F.size("words") > 0, F.array_max("m"))
-    labelled = scored.select(
-        "survey_id",
-        "q_recode",
-        "response_id",
-        "txt_answer",
-        "words",
-        (F.array_position("m", best) - 1).cast("int").alias("topic"),
-        best.alias("topic_weight"),
+    answers = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True).transform(answers)
+    worded = answers.filter(F.size("words") > 0)
+    groups = KMeans(k=k, maxIter=max_iter, distanceMeasure="cosine", seed=seed, predictionCol="topic").fit(worded)
+    columns = ["survey_id", "q_recode", "response_id", "txt_answer", "words"]
+    labelled = groups.transform(worded).select(*columns, "topic").unionByName(
+        answers.filter(F.size("words") == 0).select(*columns, F.lit(None).cast("int").alias("topic"))
     )
     counts = labelled.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
     share = F.col("count") * F.col("count") / F.sum("count").over(Window.partitionBy("word"))
@@ -74,17 +70,35 @@ def open_text_topics(
         "response_id",
         "txt_answer",
         "topic",
-        "topic_weight",
         F.transform("t", lambda e: e["word"]).alias("topic_terms"),
     )
 
 
+def topic_share_by_survey(topics: DataFrame) -> DataFrame:
+    """Answers per survey and text column, and the share of each topic in them.
+
+    topics: see ``open_text_topics``.  A topic goes by its terms; answers
+    without one count under the name ''."""
+    column = ["survey_id", "q_recode"]
+    name = F.coalesce(F.array_join("topic_terms", " "), F.lit(""))
+    counts = topics.groupBy(*column, name.alias("name")).agg(F.count("*").alias("n"))
+    found = counts.groupBy(*column).agg(F.sum("n").alias("answers"), F.collect_list(F.struct("name", "n")).alias("found"))
+    shares = F.transform("found", lambda t: F.struct(t["name"], t["n"] / F.col("answers")))
+    return found.select(*column, "answers", F.map_from_entries(shares).alias("topic_shares"))
+
+
 def early_questions(columns: DataFrame, share: float = 0.5) -> DataFrame:
     """``survey_id, q_recode`` of the first ``share`` of each survey's question
-    columns.  columns: survey_id, q_recode, qid, col_no, for one or more exports."""
+    columns, never the last one.  columns: survey_id, q_recode, qid, col_no, for
+    one or more exports."""
     first = columns.filter(F.col("qid").contains("QID")).groupBy("survey_id", "q_recode").agg(F.min("col_no").alias("at"))
-    place = F.percent_rank().over(Window.partitionBy("survey_id").orderBy("at", "q_recode"))
-    return first.withColumn("place", place).filter(F.col("place") < share).select("survey_id", "q_recode")
+    in_order = Window.partitionBy("survey_id").orderBy("at", "q_recode")
+    placed = first.withColumns({"place": F.percent_rank().over(in_order), "next": F.lead("at").over(in_order)})
+    return placed.filter((F.col("place") < share) & F.col("next").isNotNull()).select("survey_id", "q_recode")
+
+
+def _answer_token() -> Column:
+    return F.concat_ws("=", F.col("survey_id"), F.col("q_recode"), F.sha2("txt_answer", 256))
 
 
 def response_features(responses: DataFrame, early: DataFrame) -> DataFrame:
@@ -98,9 +112,8 @@ def response_features(responses: DataFrame, early: DataFrame) -> DataFrame:
     )
     answered = rows.filter(F.col("qid").contains("QID") & F.col("txt_answer").isNotNull())
     answered = answered.join(early, ["survey_id", "q_recode"], "left_semi")
-    token = F.concat_ws("=", F.col("survey_id"), F.col("q_recode"), F.sha2("txt_answer", 256))
     tokens = answered.groupBy("survey_id", "response_id").agg(
-        F.collect_set(token).alias("tokens"), F.count_distinct("q_recode").alias("answered")
+        F.collect_set(_answer_token()).alias("tokens"), F.count_distinct("q_recode").alias("answered")
     )
     return finished.join(tokens, ["survey_id", "response_id"], "left").select(
         "survey_id",
@@ -111,12 +124,10 @@ def response_features(responses: DataFrame, early: DataFrame) -> DataFrame:
     ).filter(F.col("finished").isNotNull())
 
 
-def completion_predictor(responses: DataFrame, early: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
-    """Probability that each response is not finished, from the answers it
-    gave to early questions (see ``early_questions``), by logistic regression on hashed answer tokens.  Responses are
-    split by a hash of their ids into train and test; the test rows give
-    held-out accuracy.  Returns ``survey_id, response_id, finished, split,
-    p_unfinished``."""
+def _fit_completion(
+    responses: DataFrame, early: DataFrame, test_share: float = 0.2, seed: int = 11
+) -> tuple[PipelineModel, DataFrame]:
+    """Model of unfinished responses, and all responses with their split."""
     feats = response_features(responses, early)
     bucket = F.pmod(F.xxhash64(F.lit(seed), "survey_id", "response_id"), F.lit(1000))
     data = feats.withColumn("split", F.when(bucket < int(test_share * 1000), "test").otherwise("train")).withColumn(
@@ -128,9 +139,17 @@ def completion_predictor(responses: DataFrame, early: DataFrame, test_share: flo
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )
-    model = pipeline.fit(data.filter(F.col("split") == "train"))
-    scored = model.transform(data)
-    return scored.select(
+    return pipeline.fit(data.filter(F.col("split") == "train")), data
+
+
+def completion_predictor(responses: DataFrame, early: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
+    """Probability that each response is not finished, from the answers it
+    gave to early questions (see ``early_questions``), by logistic regression on hashed answer tokens.  Responses are
+    split by a hash of their ids into train and test; the test rows give
+    held-out accuracy.  Returns ``survey_id, response_id, finished, split,
+    p_unfinished``."""
+    model, data = _fit_completion(responses, early, test_share, seed)
+    return model.transform(data).select(
         "survey_id",
         "response_id",
         "finished",
@@ -139,6 +158,37 @@ def completion_predictor(responses: DataFrame, early: DataFrame, test_share: flo
     )
 
 
+def completion_drivers(responses: DataFrame, early: DataFrame, questions: DataFrame) -> DataFrame:
+    """Every answer with its weight in the model of unfinished responses.
+
+    questions: survey_id, q_recode, question (the column's text).  An answer
+    above 0 makes quitting likelier.  Answers to questions that are not early
+    have neither weight nor rank; rank 1 is a survey's largest weight."""
+    answer = ["survey_id", "q_recode", "txt_answer"]
+    given = responses.filter(F.col("qid").contains("QID") & F.col("txt_answer").isNotNull() & F.col("response_id").isNotNull())
+    given = given.select(*answer, "response_id").distinct()
+    finished = F.coalesce(F.col("finished") == "True", F.lit(False))
+    counts = given.join(response_outcomes(responses), ["survey_id", "response_id"]).groupBy(*answer).agg(
+        F.count("*").alias("responses"), F.count(F.when(~finished, 1)).alias("unfinished")
+    )
+    model, _ = _fit_completion(responses, early)
+    # the model's margin for an answer alone is its weight and the intercept
+    alone = counts.select(*answer).join(early, ["survey_id", "q_recode"], "left_semi")
+    margin = vector_to_array(F.col("rawPrediction"))[1] - model.stages[-1].intercept
+    weights = model.transform(alone.withColumn("tokens", F.array(_answer_token()))).select(*answer, margin.alias("weight"))
+    # ranked within steps of weight, so that no task sorts all answers of a survey
+    weights = weights.withColumn("step", F.floor(F.col("weight") * 1000))
+    steps = weights.groupBy("survey_id", "step").agg(F.count("*").alias("n"))
+    above = F.sum("n").over(Window.partitionBy("survey_id").orderBy(F.desc("step"))) - F.col("n")
+    steps = steps.select("survey_id", "step", above.alias("above"))
+    place = F.row_number().over(Window.partitionBy("survey_id", "step").orderBy(F.desc("weight")))
+    ranked = weights.withColumn("place", place).join(steps, ["survey_id", "step"])
+    ranked = ranked.select(*answer, "weight", (F.col("above") + F.col("place")).cast("int").alias("driver_rank"))
+    return counts.join(ranked, answer, "left").join(questions, ["survey_id", "q_recode"], "left").select(
+        *answer, "question", "responses", "unfinished", "weight", "driver_rank"
+    )
+
+
 def held_out_auc(scored: DataFrame) -> float:
     """Area under the ROC curve of the predictor on its test rows."""
     test = scored.filter(F.col("split") == "test").select(

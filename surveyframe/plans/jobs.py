@@ -24,6 +24,7 @@ from surveyframe.operators import models as ML
 from surveyframe.operators import questions as Q
 from surveyframe.operators import responses as R
 from surveyframe.operators import summaries as S
+from surveyframe.operators import weights as W
 from surveyframe.plans.materialized import snapshot, written_table
 from surveyframe.plans.tables import export_tables, table
 from surveyframe.sources import exports as X
@@ -527,12 +528,39 @@ def _path(folder: str, name: str) -> str:
 
 
 def open_text_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Free-text answers labelled with topics learned by LDA."""
+    """Free-text answers labelled with topics learned from their words."""
     return ML.open_text_topics(_responses(spark, folder))
 
 
+def topic_share_by_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each free-text topic per survey and text column."""
+    return ML.topic_share_by_survey(open_text_topics(spark, folder))
+
+
+def _early_questions(spark: SparkSession, folder: str) -> DataFrame:
+    surveys = table(spark, folder, "export_jobs").select("export_id", "survey_id")
+    return ML.early_questions(column_dictionary(spark, folder).join(surveys, "export_id"))
+
+
 def completion_predictor(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of not finishing for every response."""
-    surveys = table(spark, folder, "export_jobs").select("export_id", "survey_id")
-    early = ML.early_questions(column_dictionary(spark, folder).join(surveys, "export_id"))
-    return ML.completion_predictor(_responses(spark, folder), early)
+    return ML.completion_predictor(_responses(spark, folder), _early_questions(spark, folder))
+
+
+def completion_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers by their weight in the model of unfinished responses."""
+    questions = E.question_texts(_landing(spark, folder))
+    return ML.completion_drivers(_responses(spark, folder), _early_questions(spark, folder), questions)
+
+
+# ------------------------------------------------------------ population
+
+
+def response_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every response, so that surveys match their population."""
+    return W.response_weights(_responses(spark, folder), table(spark, folder, "population_counts"))
+
+
+def population_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """How each survey's whole population would answer."""
+    return W.population_estimates(_responses(spark, folder), response_weights(spark, folder))

@@ -24,4 +24,25 @@ def test_every_text_answer_gets_a_topic(spark, small):
     assert topics.count() == answers.count()
     assert topics.filter((F.col("topic") < 0) | (F.col("topic") >= 4)).count() == 0
     without = {r.txt_answer.strip().lower() for r in topics.filter("topic is null").collect()}
-    assert all(t in ML.PLACEHOLDERS or len(max(re.findall(r"\w+", t), key=len, default="")) < 6 for t in without)
+    assert all(t in ML.PLACEHOLDERS or not re.search(r"[^\W\d_]", t) for t in without)
+    same_words = F.array_sort(F.array_distinct(F.split(F.lower("txt_answer"), r"[^\p{L}\p{N}]+")))
+    assert topics.groupBy(same_words).agg(F.count_distinct("topic").alias("n")).filter("n > 1").count() == 0
+    shares = ML.topic_share_by_survey(topics).collect()
+    assert sum(r.answers for r in shares) == answers.count()
+    assert all(abs(sum(r.topic_shares.values()) - 1) < 1e-9 for r in shares)
+    assert len({name for r in shares for name in r.topic_shares} - {""}) > 1
+
+
+def test_drivers_hold_every_answer_with_ranked_weights(spark, tiny):
+    drivers = jobs.completion_drivers(spark, tiny).toPandas()
+    given = jobs.survey_responses(spark, tiny).toPandas()
+    given = given[given["qid"].str.contains("QID") & given["txt_answer"].notna() & given["response_id"].notna()]
+    counts = given.groupby(["survey_id", "q_recode", "txt_answer"])["response_id"].nunique()
+    assert drivers.set_index(["survey_id", "q_recode", "txt_answer"])["responses"].sort_index().equals(counts.sort_index())
+    assert drivers["question"].notna().any() and (drivers["unfinished"] <= drivers["responses"]).all()
+    ranked = drivers.dropna(subset=["weight"])
+    assert ranked["weight"].nunique() > 1 and drivers["driver_rank"].notna().sum() == len(ranked)
+    for _, survey in ranked.groupby("survey_id"):
+        survey = survey.sort_values("driver_rank")
+        assert survey["driver_rank"].tolist() == list(range(1, len(survey) + 1))
+        assert survey["weight"].is_monotonic_decreasing
