@@ -28,11 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the lines that repeat an earlier one.
 
-    A document goes when nothing but short lines is left of what it had.
+    A document goes when the cut leaves nothing but white space.
     """
     kept = line_dedup.without_repeats(docs)
-    left = F.exists(F.split("text", "\n"), lambda line: F.char_length(line) >= line_dedup.SHORTEST)
-    kept = kept.filter((F.col("n_removed") == 0) | left)
+    kept = kept.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"(?U)\S"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
         kept = kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))

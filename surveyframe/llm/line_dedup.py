@@ -55,8 +55,8 @@ class Lines:
         breaks = np.flatnonzero(self.chars == 10)
         starts = np.unique(np.concatenate([texts[:-1], breaks + 1]))
         starts = starts[starts < len(self.chars)]
-        ends = np.append(starts[1:], len(self.chars))
-        ends = ends - (self.chars[ends - 1] == 10) if len(ends) else ends
+        ends = np.append(starts[1:], len(self.chars))[: len(starts)]
+        ends = ends - (self.chars[ends - 1] == 10)
         rows = np.searchsorted(texts, starts, "right") - 1
         # a line's number is that of line breaks before it in its text
         numbers = np.searchsorted(breaks, starts) - np.searchsorted(breaks, texts[rows])

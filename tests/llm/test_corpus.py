@@ -8,8 +8,9 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from surveyframe.llm import components, language_model, line_dedup, shingle_join
-from tests.llm.test_rows import TEXTS, docs
+from tests.llm.test_rows import TEXTS, docs, rows
 
 
 def union_find(nodes, links):
@@ -108,6 +109,13 @@ def test_line_dedup(spark):
     assert line_dedup.without_repeats(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_documents_left_after_line_dedup(spark):
+    notice = "This notice stands above every one of the texts below."
+    texts = [notice, f"{notice}\nmilk\neggs", f"{notice}\n\u3000\n", notice, "", f"{notice}\n春眠不覺曉"]
+    left = corpus_pipeline.drop_repeated_lines(spark, docs(spark, texts), "")
+    assert rows(left, "doc_id", "text") == [(0, notice), (1, "milk\neggs"), (4, ""), (5, "春眠不覺曉")]
+
+
 def test_repeated_lines_of_sample_documents(spark, small):
     table = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
     texts = {r["doc_id"]: r["text"].split("\n") for r in table.collect()}
