@@ -3,7 +3,9 @@
 Lines are compared by their character shingles.  MinHash signatures, cut into
 bands, propose pairs of lines; the exact Jaccard similarity decides; linked
 lines form components, of which the first line in document order stays.  Lines
-shorter than ``SHORTEST`` characters, such as headings, are never removed.
+shorter than ``SHORTEST`` characters, such as headings, repeat only lines equal
+to them: in "Part 1" and "Part 2" the one character tells them apart.  Lines of
+nothing but white space always stay.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from surveyframe.llm.words import mix, text_blocks
 from surveyframe.sources.shared import state_root
 
 SHINGLE = 8
+#: Characters of the shortest line that is compared by likeness.
 SHORTEST = 40
 SIMILARITY = 0.8
 #: Lines with a similarity of 0.8 share a band with a likelihood of 0.99.
@@ -30,6 +33,11 @@ _BLOCK = 1 << 18
 #: lines it lets more through, which costs time but changes no result.
 _FILTER_BITS = 22
 
+#: White space by code point; the last place stands for all characters above.
+_SPACES = np.zeros(0x3002, bool)
+_SPACES[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = True
+
+_BASE = np.uint64(0xD6E8FEB86659FD93)
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(101, BANDS * ROWS + 101, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -45,8 +53,17 @@ def _shingles(chars: np.ndarray) -> np.ndarray:
     return h * np.uint32(0x85EBCA6B)
 
 
+def _runs(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of lines of up to _BLOCK characters; a longer line comes alone."""
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + _BLOCK, "right")))
+        yield at, to
+        at = to
+
+
 class Lines:
-    """Long lines of a block of texts: row, number in the text, characters and code."""
+    """Lines with text of a block of texts: row, number in the text, characters and code."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
         first = (data & 0xC0) != 0x80
@@ -60,54 +77,59 @@ class Lines:
         rows = np.searchsorted(texts, starts, "right") - 1
         # a line's number is that of line breaks before it in its text
         numbers = np.searchsorted(breaks, starts) - np.searchsorted(breaks, texts[rows])
-        long = ends - starts >= SHORTEST
-        self.rows, self.numbers, self.starts, self.ends = rows[long], numbers[long], starts[long], ends[long]
-        self.shingles = _shingles(self.chars)
+        text = np.append(0, np.cumsum(~_SPACES[np.minimum(self.chars, len(_SPACES) - 1)]))
+        some = text[ends] > text[starts]
+        self.rows, self.numbers, self.starts, self.ends = rows[some], numbers[some], starts[some], ends[some]
+        self.long = self.ends - self.starts >= SHORTEST
 
     def codes(self) -> np.ndarray:
-        """A 64-bit code for each line's text, capitals A-Z as small letters."""
-        place = np.arange(len(self.shingles), dtype=np.uint64)
+        """A 64-bit code for each line's text, odd for long lines and even for others."""
         out = np.empty(len(self.starts), np.uint64)
-        sums = np.append(np.uint64(0), np.cumsum(mix(self.shingles.astype(np.uint64)) * (2 * place + 1)))
-        plain = np.append(np.uint64(0), np.cumsum(mix(self.shingles.astype(np.uint64))))
-        a, b = self.starts, self.ends - SHINGLE + 1
-        # places count from the line's start, so that equal lines have equal codes anywhere
-        out[:] = (sums[b] - sums[a]) - 2 * a.astype(np.uint64) * (plain[b] - plain[a])
-        return mix(out ^ (b - a).astype(np.uint64))
+        for at, to in _runs(self.starts, self.ends):
+            first, last = self.starts[at], self.ends[to - 1]
+            widths = np.diff(np.append(self.starts[at:to], last))
+            # places count from the line's start, so that equal lines have equal codes anywhere
+            place = np.arange(last - first) - np.repeat(self.starts[at:to] - first, widths)
+            powers = np.full(widths.max(), _BASE, np.uint64)
+            powers = np.multiply.accumulate(powers)
+            values = np.append(mix(self.chars[first:last].astype(np.uint64) + np.uint64(1)) * powers[place], np.uint64(0))
+            cuts = np.stack([self.starts[at:to], self.ends[at:to]], 1).ravel() - first
+            out[at:to] = np.add.reduceat(values, cuts)[::2]
+        return (mix(out) & ~np.uint64(1)) | self.long
 
     def bands(self) -> np.ndarray:
-        """BANDS keys for each line."""
-        out = np.empty((len(self.starts), BANDS), np.uint64)
-        at = 0
-        while at < len(self.starts):
-            to = max(at + 1, int(np.searchsorted(self.ends, self.starts[at] + _BLOCK, "right")))
-            a, b = self.starts[at:to] - self.starts[at], self.ends[at:to] - SHINGLE + 1 - self.starts[at]
-            part = self.shingles[self.starts[at] : self.starts[at] + b[-1]]
+        """BANDS keys for each long line."""
+        starts, ends = self.starts[self.long], self.ends[self.long]
+        shingles = _shingles(self.chars) if len(starts) else None
+        out = np.empty((len(starts), BANDS), np.uint64)
+        for at, to in _runs(starts, ends):
+            a, b = starts[at:to] - starts[at], ends[at:to] - SHINGLE + 1 - starts[at]
+            part = shingles[starts[at] : starts[at] + b[-1]]
             cuts = np.stack([a, b], 1).ravel()[:-1]
             keys = np.full((to - at, BANDS), 1, np.uint64)
             for k in range(BANDS * ROWS):
                 lowest = np.minimum.reduceat(part * _FACTORS[k] + _SHIFTS[k], cuts)[::2]
                 keys[:, k // ROWS] = mix(keys[:, k // ROWS] + lowest)
             out[at:to] = keys + np.arange(BANDS, dtype=np.uint64)
-            at = to
         return out
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Per document with long lines: doc_id, numbers and codes of its lines, and their bands in turn."""
+    """Per document with text: doc_id, numbers and codes of its lines, and the bands of long ones in turn."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in text_blocks(batch.column(1)):
                 lines = Lines(data, offsets)
                 cuts = np.searchsorted(lines.rows, np.arange(len(offsets)))
+                long = np.searchsorted(lines.rows[lines.long], np.arange(len(offsets)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, len(offsets) - 1),
                         pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(lines.numbers.astype(np.int32))),
                         pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(lines.codes().view(np.int64))),
                         pa.ListArray.from_arrays(
-                            (cuts * BANDS).astype(np.int32), pa.array(lines.bands().ravel().view(np.int64))
+                            (long * BANDS).astype(np.int32), pa.array(lines.bands().ravel().view(np.int64))
                         ),
                     ],
                     ["doc_id", "numbers", "codes", "bands"],
@@ -122,7 +144,8 @@ def _pairs(signed: DataFrame) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = np.repeat(batch.column(0).flatten().to_numpy(), BANDS)
+            codes = batch.column(0).flatten().to_numpy()
+            codes = np.repeat(codes[codes & 1 == 1], BANDS)
             both = np.stack([batch.column(1).flatten().to_numpy(), codes], 1)
             # a line that a batch repeats counts once
             both = both[np.unique(mix(both[:, 0].view(np.uint64)) ^ both[:, 1].view(np.uint64), return_index=True)[1]]

@@ -103,12 +103,19 @@ def test_line_dedup(spark):
     got = {r["doc_id"]: r for r in line_dedup.without_repeats(docs(spark, texts)).collect()}
     assert len(got) == len(texts) and got[0]["words"] == "own"
     for i in range(40):
-        assert got[i]["text"] == (texts[i] if i < 5 else texts[i].rsplit("\n", 1)[0])
-    assert [got[i]["text"] for i in range(40, 47)] == ["", "", *texts[42:]]
-    assert [got[i]["n_removed"] for i in (0, 9, 40, 41, 42)] == [0, 1, 1, 2, 0]
+        lines = texts[i].split("\n")
+        assert got[i]["text"] == "\n".join(lines if i == 0 else lines[::2] if i < 5 else lines[:1])
+    assert [got[i]["text"] for i in range(40, 47)] == ["", "", *texts[42:45], "", texts[46]]
+    assert [got[i]["n_removed"] for i in (0, 9, 40, 41, 42, 45)] == [0, 2, 1, 2, 0, 2]
     assert line_dedup.without_repeats(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    texts = ["All rights reserved.\n}\n\nPart 1\n1   2   2   1", "}\n\nPart 2\nAll rights reserved.\n2   1   1   2", " \n}"]
+    got = rows(line_dedup.without_repeats(docs(spark, texts)), "doc_id", "text")
+    assert got == [(0, texts[0]), (1, "\nPart 2\n2   1   1   2"), (2, " ")]
+
+
 def test_documents_left_after_line_dedup(spark):
     notice = "This notice stands above every one of the texts below."
     texts = [notice, f"{notice}\nmilk\neggs", f"{notice}\n\u3000\n", notice, "", f"{notice}\n春眠不覺曉"]
@@ -123,7 +130,7 @@ def test_repeated_lines_of_sample_documents(spark, small):
     seen, exact = set(), set()
     for i in sorted(texts):
         for n, line in enumerate(texts[i]):
-            if len(line) >= line_dedup.SHORTEST:
+            if line.strip():
                 if line in seen:
                     exact.add((i, n))
                 seen.add(line)
