@@ -21,12 +21,13 @@ from surveyframe.llm.components import connected_components
 from surveyframe.llm.words import mix, text_blocks
 from surveyframe.sources.shared import state_root
 
-SHINGLE = 8
+#: Characters of a shingle: so few that one changed character leaves a line of SHORTEST alike enough.
+SHINGLE = 4
 #: Characters of the shortest line that is compared by likeness.
 SHORTEST = 40
 SIMILARITY = 0.8
 #: Lines with a similarity of 0.8 share a band with a likelihood of 0.99.
-BANDS, ROWS = 9, 4
+BANDS, ROWS = 16, 6
 #: Characters whose signatures are made at a time, so that they stay in cache.
 _BLOCK = 1 << 18
 #: Bits of the filter that picks lines to verify.  Its size is fixed: with more

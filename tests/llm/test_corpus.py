@@ -116,6 +116,14 @@ def test_short_lines_repeat_only_equal_ones(spark):
     assert got == [(0, texts[0]), (1, "\nPart 2\n2   1   1   2"), (2, " ")]
 
 
+def test_one_changed_character(spark):
+    texts = ["Copyright 2019 by the authors of this book", "Copyright 2020 by the authors of this book"]
+    texts += ["Copyright 2018 by the authors of this book", "Written in the winter by authors of a book"]
+    assert min(map(len, texts)) >= line_dedup.SHORTEST
+    got = rows(line_dedup.repeated_lines(docs(spark, texts)), "doc_id", "repeats")
+    assert (2, [0]) in got and 3 not in dict(got)
+
+
 def test_documents_left_after_line_dedup(spark):
     notice = "This notice stands above every one of the texts below."
     texts = [notice, f"{notice}\nmilk\neggs", f"{notice}\n\u3000\n", notice, "", f"{notice}\n春眠不覺曉"]
