@@ -1,8 +1,9 @@
 """Removal of lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared by their character shingles.  MinHash signatures, cut into
-bands, propose pairs of lines; the exact Jaccard similarity decides; linked
-lines form components, of which the first line in document order stays.  Lines
+bands, propose pairs of lines; the exact Jaccard similarity decides.  Of the
+lines that share a band, each is first compared with two others, then with all
+that these links have not joined it to.  Linked lines form components, of which the first line in document order stays.  Lines
 shorter than ``SHORTEST`` characters, such as headings, repeat only lines equal
 to them: in "Part 1" and "Part 2" the one character tells them apart.  Lines of
 nothing but white space always stay.
@@ -30,6 +31,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 6
 #: Characters whose signatures are made at a time, so that they stay in cache.
 _BLOCK = 1 << 18
+#: Lines, and characters, on a side of the squares in which a band's lines are compared.
+SIDE, SIDE_CHARS = 512, 1 << 19
+#: Shingles whose overlaps are counted at a time.
+_WIDTH = 4_096
 #: Bits of the filter that picks lines to verify.  Its size is fixed: with more
 #: lines it lets more through, which costs time but changes no result.
 _FILTER_BITS = 22
@@ -140,8 +145,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema).filter(F.size("numbers") > 0)
 
 
-def _pairs(signed: DataFrame) -> DataFrame:
-    """Codes of lines that share a band: each with the lowest of the band, and with the one before it."""
+def _buckets(signed: DataFrame) -> DataFrame:
+    """Codes of the lines in each band that several have, with the lowest of the band and the one before."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,9 +158,20 @@ def _pairs(signed: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["band", "code"])
 
     rows = signed.select("codes", "bands").mapInArrow(keys, "band bigint, code bigint")
-    band = Window.partitionBy("band").orderBy("code")
-    rows = rows.select("code", F.first("code").over(band).alias("lowest"), F.lag("code").over(band).alias("before"))
-    pairs = rows.select(F.col("code").alias("a"), F.explode(F.array("lowest", "before")).alias("b"))
+    band = Window.partitionBy("band")
+    rows = rows.select(
+        "band",
+        "code",
+        F.min("code").over(band).alias("lowest"),
+        F.max("code").over(band).alias("highest"),
+        F.lag("code").over(band.orderBy("code")).alias("before"),
+    )
+    return rows.filter("lowest < highest and (before is null or before < code)").drop("highest")
+
+
+def _pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs that connect most alike lines: each with the lowest of the band, and with the one before it."""
+    pairs = buckets.select(F.col("code").alias("a"), F.explode(F.array("lowest", "before")).alias("b"))
     return pairs.filter("a > b").distinct()
 
 
@@ -193,8 +209,7 @@ def similarity(a: str, b: str) -> float:
     return len(x & y) / len(x | y)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    texts = _texts(docs, pairs)
+def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     both = pairs.join(texts.select(F.col("code").alias("a"), F.col("line").alias("x")), "a")
     both = both.join(texts.select(F.col("code").alias("b"), F.col("line").alias("y")), "b").select("a", "b", "x", "y")
 
@@ -207,6 +222,82 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.mapInArrow(verify, "a bigint, b bigint")
 
 
+def _alike(a: list[str], b: list[str]) -> np.ndarray:
+    """Which lines of a are similar enough to which of b."""
+    numbers: dict[str, int] = {}
+    sets = [{t[i : i + SHINGLE] for i in range(len(t) - SHINGLE + 1)} for t in map(str.lower, [*a, *b])]
+    columns = np.array([numbers.setdefault(g, len(numbers)) for s in sets for g in s])
+    sizes = np.array([len(s) for s in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    common = np.zeros((len(a), len(b)), np.float32)
+    for low in range(0, len(numbers), _WIDTH):
+        here = (columns >= low) & (columns < low + _WIDTH)
+        part = np.zeros((len(sets), min(_WIDTH, len(numbers) - low)), np.float32)
+        part[rows[here], columns[here] - low] = 1
+        common += part[: len(a)] @ part[len(a) :].T
+    common = common.astype(float)
+    return common / (sizes[: len(a), None] + sizes[None, len(a) :] - common) >= SIMILARITY
+
+
+def _squares(buckets: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Lines of bands that still hold several components, in squares to compare.
+
+    A band's lines are its members; those outside its most frequent component
+    also visit.  Every visitor meets every member in one square, whose sides
+    have a bounded size.
+    """
+    # the pairs made so far are all that a band of three lines has
+    band = Window.partitionBy("band")
+    held = buckets.select("band", "code", F.count("*").over(band).alias("n")).filter("n > 3")
+    held = held.join(groups.select(F.col("node").alias("code"), "component"), "code", "left")
+    held = held.select("band", "code", F.coalesce("component", "code").alias("component"))
+    held = held.withColumns({"main": F.mode("component").over(band), "low": F.min("component").over(band)})
+    held = held.withColumn("high", F.max("component").over(band)).filter("low < high")
+    held = held.join(texts.select("code", F.char_length("line").alias("size")), "code")
+    held = held.withColumn("visits", F.col("component") != F.col("main"))
+    # a line takes as much of a side as its length asks for, but no less than an even share
+    part = F.greatest(F.lit(1 / SIDE), F.col("size") / SIDE_CHARS)
+    held = held.withColumns(
+        {
+            "down": F.ceil(F.sum(part).over(band)).cast("int"),
+            "across": F.ceil(F.sum(F.when(F.col("visits"), part)).over(band)).cast("int"),
+        }
+    ).checkpoint()
+    place = lambda n: F.pmod(F.xxhash64("code"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    members = held.withColumn("row", place("down")).withColumn("column", every("across"))
+    visitors = held.filter("visits").withColumn("column", place("across")).withColumn("row", every("down"))
+    square = F.xxhash64("band", "row", "column").alias("square")
+    columns = "code", "component", "size"
+    members = members.select(square, F.lit(False).alias("visits"), *columns)
+    return members.unionByName(visitors.select(square, "visits", *columns))
+
+
+def _further_links(buckets: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components that hold similar lines of one band."""
+    squares = _squares(buckets, groups, texts).checkpoint()
+    size = squares.agg(F.sum(F.col("size") + 100)).first()[0] or 0
+    # small squares are handed over together
+    squares = squares.withColumn("task", F.pmod("square", F.lit(1 + size // SIDE_CHARS))).drop("size")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("square", "ascending"), ("visits", "ascending")])
+        square, visits = table.column("square").to_numpy(), table.column("visits").to_numpy()
+        component, lines = table.column("component").to_numpy(), table.column("line").to_pylist()
+        starts = np.flatnonzero(np.append(True, square[1:] != square[:-1]))
+        found = [np.zeros((0, 2), np.int64)]
+        for at, to in zip(starts, np.append(starts[1:], len(square))):
+            mid = at + int(np.searchsorted(visits[at:to], True))
+            if at < mid < to:
+                x, y = np.nonzero(_alike(lines[mid:to], lines[at:mid]))
+                pairs = np.stack([component[mid:to][x], component[at:mid][y]], 1)
+                found.append(np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return squares.join(texts, "code").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove: doc_id and repeats, the numbers (from 0) of lines that
     repeat an earlier one.  Documents without any are left out.
@@ -217,8 +308,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     state_root(docs.sparkSession)
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     signed = _signatures(docs).checkpoint()
-    pairs = _pairs(signed).checkpoint()
-    groups = connected_components(_verified(docs, pairs)).select(F.col("node").alias("code"), "component")
+    buckets = _buckets(signed).checkpoint()
+    pairs = _pairs(buckets).checkpoint()
+    texts = _texts(docs, pairs).checkpoint()
+    groups = connected_components(_verified(texts, pairs))
+    further = _further_links(buckets, groups, texts).checkpoint()
+    if not further.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").unionByName(further))
+    groups = groups.select(F.col("node").alias("code"), "component")
     lines = signed.select("doc_id", F.explode(F.arrays_zip("numbers", "codes")).alias("line"))
     lines = lines.select("doc_id", F.col("line.numbers").alias("number"), F.col("line.codes").alias("code"))
     lines = lines.join(groups, "code", "left").select("doc_id", "number", F.coalesce("component", "code").alias("code"))

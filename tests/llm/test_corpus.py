@@ -124,6 +124,19 @@ def test_one_changed_character(spark):
     assert (2, [0]) in got and 3 not in dict(got)
 
 
+@pytest.mark.parametrize("side", [512, 40])
+def test_near_copies_among_lines_of_one_form(spark, side, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SIDE", side)
+    random.seed(9)
+    letters = lambda n: "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    form = "The undersigned hereby declares that the item named below was received in good order and signed for it: "
+    lines = [form + letters(18) for _ in range(500)]
+    texts = ["\n".join(lines), "\n".join(line + letters(20) for line in lines)]
+    assert line_dedup.similarity(*lines[:2]) < line_dedup.SIMILARITY
+    got = rows(line_dedup.repeated_lines(docs(spark, texts)), "doc_id", "repeats")
+    assert got == [(1, list(range(500)))]
+
+
 def test_documents_left_after_line_dedup(spark):
     notice = "This notice stands above every one of the texts below."
     texts = [notice, f"{notice}\nmilk\neggs", f"{notice}\n\u3000\n", notice, "", f"{notice}\n春眠不覺曉"]
