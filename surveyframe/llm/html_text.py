@@ -5,7 +5,8 @@ one per block element, with the number of tags met in each.  The ratio of
 characters to tags, smoothed with a Gaussian and cut at a threshold, tells
 which lines are prose; the element that holds the prose is the article.  All
 its lines are kept, short ones too, but for menus, adverts, forms, comments
-and the like, which are left out by element, role and class.
+and the like, which are left out by element, role and class.  A class leaves
+out no element around the article itself, such as a page "with-sidebar".
 """
 
 from __future__ import annotations
@@ -42,7 +43,11 @@ REACH = 2
 
 
 class _Lines(HTMLParser):
-    """Lines of text: [pieces, tags, enclosing containers]."""
+    """Lines of text: [pieces, tags, enclosing containers].
+
+    A piece comes with the elements around it whose names tell that they are
+    not the article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -50,7 +55,9 @@ class _Lines(HTMLParser):
         self.hidden = 0
         self.count = 0
         self.kinds: dict[int, str] = {0: "body"}
-        self.lines: list[tuple[list[str], list[int], tuple[int, ...]]] = []
+        self.named: tuple[int, ...] = ()
+        self.around: set[int] = set()  # elements around the first article or a main element
+        self.lines: list[tuple[list[tuple[str, tuple[int, ...]]], list[int], tuple[int, ...]]] = []
         self.new_line()
 
     def new_line(self) -> None:
@@ -63,6 +70,8 @@ class _Lines(HTMLParser):
 
     def close_to(self, depth: int) -> None:
         self.hidden -= sum(out for _, out, _ in self.open[depth:])
+        if self.named and depth < len(self.open):
+            self.named = tuple(n for n in self.named if n < self.open[depth][2])
         del self.open[depth:]
 
     def implied_end(self, tag: str) -> None:
@@ -85,8 +94,11 @@ class _Lines(HTMLParser):
             if not out and attrs and tag not in ("html", "body", "main", "article"):
                 own = dict(attrs)
                 names = _NAME.split(f"{own.get('class') or ''} {own.get('id') or ''}".lower())
-                out = not _LEFT_OUT_NAMES.isdisjoint(names) or (own.get("role") or "").lower() in _LEFT_OUT_ROLES
-                out = out or "hidden" in own
+                out = (own.get("role") or "").lower() in _LEFT_OUT_ROLES or "hidden" in own
+                if not _LEFT_OUT_NAMES.isdisjoint(names):
+                    self.named += (self.count,)
+            if not self.hidden and (tag == "main" or tag == "article" and not self.around):
+                self.around.update((0, *(n for _, _, n in self.open)))
             self.open.append((tag, out, self.count))
             self.kinds[self.count] = tag
             self.hidden += out
@@ -106,7 +118,7 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.lines[-1][0].append(data)
+            self.lines[-1][0].append((data, self.named))
 
 
 def prose_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -126,17 +138,38 @@ def prose_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
         low, high = means
 
 
+def _prose(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
+    return prose_lines(np.array([len(x[0]) for x in lines], float), np.array([x[1] for x in lines], float))
+
+
+def _around_prose(lines: list) -> set[int]:
+    """Elements with a telling name that hold most of the page's prose all the same."""
+    texts = [(" ".join("".join(d for d, _ in pieces).split()), tags[0], pieces) for pieces, tags, _ in lines]
+    texts = [x for x in texts if x[0]]
+    if not any(named for _, _, pieces in texts for _, named in pieces):
+        return set()
+    held: dict[int, int] = defaultdict(int)
+    for (_, _, pieces), prose in zip(texts, _prose(texts)):
+        for data, named in pieces if prose else ():
+            for element in (0, *named):
+                held[element] += len(data)
+    return {e for e, n in held.items() if 2 * n > held[0]}
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line, white space inside each made one space."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(" ".join("".join(pieces).split()), tags[0], inside) for pieces, tags, inside in parser.lines]
-    lines = [x for x in lines if x[0]]
+    shown = parser.around or _around_prose(parser.lines)
+    lines = []
+    for pieces, tags, inside in parser.lines:
+        text = " ".join("".join(data for data, named in pieces if shown.issuperset(named)).split())
+        if text:
+            lines.append((text, tags[0], inside))
     if not lines:
         return ""
-    lengths = np.array([len(x[0]) for x in lines], float)
-    prose = np.where(prose_lines(lengths, np.array([x[1] for x in lines], float)), lengths, 0)
+    prose = np.where(_prose(lines), [len(x[0]) for x in lines], 0)
     held: dict[int, float] = defaultdict(float)
     for weight, (_, _, inside) in zip(prose, lines):
         for element in inside:

@@ -126,6 +126,16 @@ def test_main_text(spark):
     assert got == [article, article, "", "", "", "no tags at all", "cut &am", ""]
 
 
+def test_names_of_elements_around_the_article():
+    long = "<p>" + "Many words of a paragraph that goes on for a while. " * 4 + "</p>"
+    rest = f'<div class="comments"><article>{long}</article></div>'
+    for wrapper in ('class="content has-sidebar"', 'id="page" class="header-fixed"'):
+        for tag in ("article", "main", "div"):
+            page = f'<body><div {wrapper}><{tag}>{long * 3}<p>Yes <b class="ad">Buy</b></p></{tag}></div>{rest * (tag != "div")}</body>'
+            lines = html_text.main_text(page).split("\n")
+            assert len(lines) == 4 and lines[-1] == "Yes"
+
+
 def test_main_text_of_sample_pages(spark, small):
     pages = spark.read.parquet(f"{small}/pages.parquet")
     got = dict(html_text.extract(pages).select("page_id", "text").collect())
