@@ -3,8 +3,8 @@
 The standard library's parser streams each page's events into lines of text,
 one per block element, with the number of tags met in each.  The ratio of
 characters to tags, smoothed with a Gaussian and cut at a threshold, tells
-which lines are prose; the element that holds the prose is the article.  All
-its lines are kept, short ones too, but for menus, adverts, forms, comments
+which lines are prose; the lowest element that holds them all is the article.
+All its lines are kept, short ones too, but for menus, adverts, forms, comments
 and the like, which are left out by element, role and class.  A class leaves
 out no element around the article itself, such as a page "with-sidebar".
 """
@@ -122,7 +122,7 @@ class _Lines(HTMLParser):
 
 
 def prose_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """Which lines have a smoothed text-to-tag ratio in the upper cluster."""
+    """Which lines have a text-to-tag ratio, smoothed or their own, in the upper cluster of smoothed ones."""
     ratio = lengths / np.maximum(tags, 1)
     kernel = np.exp(-0.5 * np.arange(-REACH, REACH + 1) ** 2)
     smooth = np.convolve(np.pad(ratio, REACH, mode="edge"), kernel / kernel.sum(), "valid")
@@ -134,7 +134,7 @@ def prose_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
             return upper
         means = smooth[~upper].mean(), smooth[upper].mean()
         if means == (low, high):
-            return upper
+            return upper | (ratio >= cut)
         low, high = means
 
 
@@ -169,17 +169,13 @@ def main_text(html: str | None) -> str:
             lines.append((text, tags[0], inside))
     if not lines:
         return ""
-    prose = np.where(_prose(lines), [len(x[0]) for x in lines], 0)
-    held: dict[int, float] = defaultdict(float)
-    for weight, (_, _, inside) in zip(prose, lines):
-        for element in inside:
-            held[element] += weight
-    articles = [e for e in held if parser.kinds[e] in ("article", "main") and held[e] > 0]
-    if articles:
-        chosen = max(articles, key=lambda e: (held[e], e))
-    else:  # the innermost element with nearly all the prose
-        chosen = max(e for e in held if held[e] >= 0.9 * held[0])
-    return "\n".join(text for text, _, inside in lines if chosen in inside)
+    prose = [inside for (_, _, inside), p in zip(lines, _prose(lines)) if p]
+    # the innermost article around each line of prose
+    articles = [max((e for e in inside if parser.kinds[e] in ("article", "main")), default=0) for inside in prose]
+    if any(articles):
+        prose = [inside for inside, article in zip(prose, articles) if article]
+    chosen = {max(set(prose[0]).intersection(*prose)), *filter(None, articles)}
+    return "\n".join(text for text, _, inside in lines if not chosen.isdisjoint(inside))
 
 
 def extract(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

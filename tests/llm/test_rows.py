@@ -126,6 +126,15 @@ def test_main_text(spark):
     assert got == [article, article, "", "", "", "no tags at all", "cut &am", ""]
 
 
+def test_every_region_of_the_article():
+    long = "<p>" + "Many words of a paragraph that goes on for a while. " * 4 + "</p>"
+    menu = "<div><a href='/a'>a</a><a href='/b'>b</a></div>" * 4
+    for tag in ("section", "article"):
+        page = f"<body>{menu}<div><{tag}>{long * 12}</{tag}><h2>Between</h2><{tag}>{long}<p>Short.</p></{tag}></div>{menu}</body>"
+        lines = html_text.main_text(page).split("\n")
+        assert len(lines) == 15 and lines[12] == "Between" and lines[-1] == "Short."
+
+
 def test_names_of_elements_around_the_article():
     long = "<p>" + "Many words of a paragraph that goes on for a while. " * 4 + "</p>"
     rest = f'<div class="comments"><article>{long}</article></div>'
