@@ -27,6 +27,8 @@ KINDS = ("assign", "access", "hex")
 ORDINARY = "ordinary"
 #: Examples of each kind that an automaton is inferred from, at most.
 EXAMPLES = 1_000
+#: Share of the ordinary examples that are taken for ordinary words indeed.
+ORDINARY_SHARE = 0.98
 
 _ASSIGN = re.compile(
     r"(?ai:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -151,8 +153,11 @@ class Formats:
         ordinary = examples.get(ORDINARY, [])
         self.kinds = {k: Automaton(examples[k]) for k in KINDS if examples.get(k)}
         self.ordinary = Automaton(ordinary)
-        self.least = 0.0
-        # no ordinary example may pass
+        # a few of the ordinary examples may be credentials without a digit: infer anew without the likeliest
+        scores = [self.score(w)[0] for w in ordinary]
+        high = sorted(scores)[int(ORDINARY_SHARE * (len(scores) - 1))] if scores else 0.0
+        ordinary = [w for w, score in zip(ordinary, scores) if score <= high]
+        self.ordinary = Automaton(ordinary)
         self.least = max([0.5, *(self.score(w)[0] + 0.1 for w in ordinary)]) if self.kinds else float("inf")
 
     def score(self, text: str) -> tuple[float, str]:
@@ -210,11 +215,9 @@ def find_secrets(docs: DataFrame, learned_from: DataFrame | None = None) -> Data
         spans = pattern_spans(text)
         more = []
         for a, b in candidates(text, spans):
-            word = text[a:b]
-            if not word.isalpha():
-                score, best = formats.score(word)
-                if score >= formats.least:
-                    more.append((a, b, best, True))
+            score, best = formats.score(text[a:b])
+            if score >= formats.least:
+                more.append((a, b, best, True))
         rows = sorted([(*s, False) for s in spans] + more, key=lambda s: (s[0], KINDS.index(s[2])))
         return [{"kind": k, "start": a, "end": b, "learned": new} for a, b, k, new in rows]
 

@@ -108,6 +108,17 @@ def test_patterns_and_learned_formats(spark):
     assert not table.filter(f"doc_id = {len(texts) - 2}").first()["secrets"]
 
 
+def test_credentials_without_a_digit(spark):
+    # made-up credentials
+    random.seed(6)
+    key = lambda k: "".join(random.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=k))
+    word = lambda: "".join(random.choices(["inter", "nation", "counter", "revolu", "tion", "ally", "electro", "magnet"], k=5))
+    texts = [f"token = {key(24)} {word()} and {word()}" for _ in range(150)] + ["see QzXvKpwmTrBnLdHsgfJcVtYq here"]
+    found = [s for _, s in rows(secrets.find_secrets(docs(spark, texts)), "doc_id", "secrets")]
+    assert [(s["start"], s["end"], s["learned"]) for s in found[-1]] == [(4, 28, True)]
+    assert sum(s["learned"] for spans in found[:-1] for s in spans) <= 3
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body class="has-sidebar"><header>Top</header>
 <nav><ul><li><a href="/a">menu</a></li></ul></nav><div class="cookie-notice">We use cookies on this page to serve you.</div>
 {open}<h1>Title &amp; more</h1><p>{long}<br>next   line</p><p><b>Yes.<p>{long} &eacute;</p><div class="ad">Buy a thing now.</div>
