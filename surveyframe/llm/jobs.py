@@ -17,8 +17,10 @@ from surveyframe.llm import (
     decontamination,
     fingerprints,
     html_text,
+    importance,
     language_model,
     line_dedup,
+    quality,
     secrets,
     sharding,
     shingle_join,
@@ -131,3 +133,22 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the lines cut that repeat an earlier one."""
     return line_dedup.without_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a third of the labels is held out of the fit."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    labels, size = table(spark, folder, "labels").filter(_fold(3) != 1), ("n_chars",)
+    scored = quality.score(docs, quality.train(quality.labelled_sample(labels, docs), size), size)
+    return scored.select(
+        "doc_id",
+        (_fold(3) == 1).alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw of a quarter of the documents that leans towards the benchmark's wording."""
+    drawn = importance.draw(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
