@@ -27,8 +27,10 @@ SHINGLE = 4
 #: Characters of the shortest line that is compared by likeness.
 SHORTEST = 40
 SIMILARITY = 0.8
-#: Lines with a similarity of 0.8 share a band with a likelihood of 0.99.
-BANDS, ROWS = 16, 6
+#: Lines with a similarity of 0.8 share a band with a likelihood of 0.986.
+BANDS, ROWS = 18, 7
+#: A signature holds the lowest shingle of each of 2^BIN_BITS ranges of a hash, for several hashes.
+HASHES, BIN_BITS = 4, 5
 #: Characters whose signatures are made at a time, so that they stay in cache.
 _BLOCK = 1 << 18
 #: Lines, and characters, on a side of the squares in which a band's lines are compared.
@@ -44,8 +46,8 @@ _SPACES = np.zeros(0x3002, bool)
 _SPACES[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = True
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
-_FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_SHIFTS = (mix(np.arange(101, BANDS * ROWS + 101, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+_FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_SHIFTS = (mix(np.arange(101, HASHES + 101, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
 def _shingles(chars: np.ndarray) -> np.ndarray:
@@ -103,61 +105,63 @@ class Lines:
             out[at:to] = np.add.reduceat(values, cuts)[::2]
         return (mix(out) & ~np.uint64(1)) | self.long
 
-    def bands(self) -> np.ndarray:
-        """BANDS keys for each long line."""
-        starts, ends = self.starts[self.long], self.ends[self.long]
+    def bands(self) -> tuple[np.ndarray, np.ndarray]:
+        """Band keys of the long lines, equal lines once, and the code of the line for each key."""
+        codes = self.codes()
+        first = np.sort(np.unique(codes, return_index=True)[1])
+        first = first[self.long[first]]
+        codes = codes[first]
+        starts, ends = self.starts[first], self.ends[first] - SHINGLE + 1
         shingles = _shingles(self.chars) if len(starts) else None
+        none, bins = np.uint32(0xFFFFFFFF), 1 << BIN_BITS
         out = np.empty((len(starts), BANDS), np.uint64)
         for at, to in _runs(starts, ends):
-            a, b = starts[at:to] - starts[at], ends[at:to] - SHINGLE + 1 - starts[at]
-            part = shingles[starts[at] : starts[at] + b[-1]]
-            cuts = np.stack([a, b], 1).ravel()[:-1]
-            keys = np.full((to - at, BANDS), 1, np.uint64)
-            for k in range(BANDS * ROWS):
-                lowest = np.minimum.reduceat(part * _FACTORS[k] + _SHIFTS[k], cuts)[::2]
-                keys[:, k // ROWS] = mix(keys[:, k // ROWS] + lowest)
-            out[at:to] = keys + np.arange(BANDS, dtype=np.uint64)
-        return out
-
-
-def _signatures(docs: DataFrame) -> DataFrame:
-    """Per document with text: doc_id, numbers and codes of its lines, and the bands of long ones in turn."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            widths = ends[at:to] - starts[at:to]
+            line = np.repeat(np.arange(to - at), widths)
+            place = np.arange(len(line)) + np.repeat(starts[at:to] - np.cumsum(widths) + widths, widths)
+            part = shingles[place]
+            lowest = np.full((HASHES, (to - at) * bins), none, np.uint32)
+            for k in range(HASHES):
+                values = part * _FACTORS[k] + _SHIFTS[k]
+                np.minimum.at(lowest[k], (line << BIN_BITS) + (values >> np.uint32(32 - BIN_BITS)), values)
+            # neighbours in a band come from different hashes
+            rows = lowest.reshape(HASHES, to - at, bins).transpose(1, 2, 0).reshape(to - at, -1)
+            rows = rows[:, : BANDS * ROWS].reshape(to - at, BANDS, ROWS)
+            keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (to - at, BANDS))
+            for k in range(ROWS):
+                keys = mix(keys + rows[:, :, k])
+            # ranges without a shingle tell nothing; 0 stands for a band of such
+            out[at:to] = np.where((rows == none).all(2), np.uint64(0), keys)
+        return out.ravel()[out.ravel() > 0], np.repeat(codes, BANDS)[out.ravel() > 0]
+
+
+def _codes(docs: DataFrame) -> DataFrame:
+    """Per document with text: doc_id, digest, and the numbers and codes of its lines."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, data, offsets in text_blocks(batch.column(1)):
+            for at, data, offsets in text_blocks(batch.column(2)):
                 lines = Lines(data, offsets)
-                cuts = np.searchsorted(lines.rows, np.arange(len(offsets)))
-                long = np.searchsorted(lines.rows[lines.long], np.arange(len(offsets)))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(at, len(offsets) - 1),
-                        pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(lines.numbers.astype(np.int32))),
-                        pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(lines.codes().view(np.int64))),
-                        pa.ListArray.from_arrays(
-                            (long * BANDS).astype(np.int32), pa.array(lines.bands().ravel().view(np.int64))
-                        ),
-                    ],
-                    ["doc_id", "numbers", "codes", "bands"],
-                )
+                cuts = pa.array(np.searchsorted(lines.rows, np.arange(len(offsets))).astype(np.int32))
+                columns = [pa.array(lines.numbers.astype(np.int32)), pa.array(lines.codes().view(np.int64))]
+                rest = [batch.column(i).slice(at, len(offsets) - 1) for i in (0, 1)]
+                columns = [*rest, *(pa.ListArray.from_arrays(cuts, c) for c in columns)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "numbers", "codes"])
 
-    schema = "doc_id bigint, numbers array<int>, codes array<bigint>, bands array<bigint>"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema).filter(F.size("numbers") > 0)
+    schema = "doc_id bigint, digest bigint, numbers array<int>, codes array<bigint>"
+    return docs.mapInArrow(code, schema).filter(F.size("numbers") > 0)
 
 
-def _buckets(signed: DataFrame) -> DataFrame:
+def _buckets(docs: DataFrame) -> DataFrame:
     """Codes of the lines in each band that several have, with the lowest of the band and the one before."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = batch.column(0).flatten().to_numpy()
-            codes = np.repeat(codes[codes & 1 == 1], BANDS)
-            both = np.stack([batch.column(1).flatten().to_numpy(), codes], 1)
-            # a line that a batch repeats counts once
-            both = both[np.unique(mix(both[:, 0].view(np.uint64)) ^ both[:, 1].view(np.uint64), return_index=True)[1]]
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["band", "code"])
-
-    rows = signed.select("codes", "bands").mapInArrow(keys, "band bigint, code bigint")
+            for _, data, offsets in text_blocks(batch.column(0)):
+                both = [pa.array(c.view(np.int64)) for c in Lines(data, offsets).bands()]
+                yield pa.RecordBatch.from_arrays(both, ["band", "code"])
+
+    rows = docs.select("text").mapInArrow(keys, "band bigint, code bigint")
     band = Window.partitionBy("band")
     rows = rows.select(
         "band",
@@ -203,10 +207,34 @@ def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return found.join(ends.distinct(), "code", "left_semi").groupBy("code").agg(F.min("line").alias("line"))
 
 
-def similarity(a: str, b: str) -> float:
-    """Jaccard similarity of two lines' character shingles."""
-    x, y = ({t[i : i + SHINGLE] for i in range(max(1, len(t) - SHINGLE + 1))} for t in (a.lower(), b.lower()))
-    return len(x & y) / len(x | y)
+def _grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The character shingles of each line, as row and 64-bit key."""
+    rows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for at, data, offsets in text_blocks(lines):
+        chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        row = np.repeat(np.arange(at, at + len(offsets) - 1), np.diff(np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]))
+        chars = np.where((chars >= 65) & (chars <= 90), chars + np.uint32(32), chars).astype(np.uint64)
+        size = max(0, len(chars) - SHINGLE + 1)
+        key = np.zeros(size, np.uint64)
+        for k in range(SHINGLE):
+            key = key * _BASE + chars[k : k + size]
+        inside = row[:size] == row[SHINGLE - 1 :]
+        rows.append(row[:size][inside])
+        keys.append(key[inside])
+    return np.concatenate(rows), np.concatenate(keys)
+
+
+def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Jaccard similarity of the character shingles of each line of a and the line of b beside it."""
+    found, sizes = [], []
+    for rows, keys in (_grams(a), _grams(b)):
+        distinct, first = np.unique(mix(keys ^ mix(rows.astype(np.uint64) + np.uint64(1))), return_index=True)
+        found.append((distinct, rows[first]))
+        sizes.append(np.bincount(rows[first], minlength=len(a)))
+    (x, rows), (y, _) = found
+    at = np.minimum(np.searchsorted(y, x), max(len(y) - 1, 0))
+    common = np.bincount(rows[y[at] == x], minlength=len(a)) if len(y) else np.zeros(len(a))
+    return common / np.maximum(sizes[0] + sizes[1] - common, 1)
 
 
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -215,26 +243,28 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            like = [similarity(s, t) >= SIMILARITY for s, t in zip(x, y)]
-            yield batch.select(["a", "b"]).filter(pa.array(like, pa.bool_()))
+            for at in range(0, len(batch), SIDE):
+                part = batch.slice(at, SIDE)
+                like = similarities(part.column(2), part.column(3)) >= SIMILARITY
+                yield part.select(["a", "b"]).filter(pa.array(like, pa.bool_()))
 
     return both.mapInArrow(verify, "a bigint, b bigint")
 
 
-def _alike(a: list[str], b: list[str]) -> np.ndarray:
+def _alike(a: pa.Array, b: pa.Array) -> np.ndarray:
     """Which lines of a are similar enough to which of b."""
-    numbers: dict[str, int] = {}
-    sets = [{t[i : i + SHINGLE] for i in range(len(t) - SHINGLE + 1)} for t in map(str.lower, [*a, *b])]
-    columns = np.array([numbers.setdefault(g, len(numbers)) for s in sets for g in s])
-    sizes = np.array([len(s) for s in sets])
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    common = np.zeros((len(a), len(b)), np.float32)
-    for low in range(0, len(numbers), _WIDTH):
-        here = (columns >= low) & (columns < low + _WIDTH)
-        part = np.zeros((len(sets), min(_WIDTH, len(numbers) - low)), np.float32)
+    lines = pa.concat_arrays([a, b])
+    rows, keys = _grams(lines)
+    distinct, columns = np.unique(keys, return_inverse=True)
+    common, sizes = np.zeros((len(a), len(b)), np.float32), np.zeros(len(lines))
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    for low in range(0, len(distinct), _WIDTH):
+        here = slice(*np.searchsorted(columns, [low, low + _WIDTH]))
+        part = np.zeros((len(lines), min(_WIDTH, len(distinct) - low)), np.float32)
         part[rows[here], columns[here] - low] = 1
         common += part[: len(a)] @ part[len(a) :].T
+        sizes += part.sum(1)
     common = common.astype(float)
     return common / (sizes[: len(a), None] + sizes[None, len(a) :] - common) >= SIMILARITY
 
@@ -283,7 +313,7 @@ def _further_links(buckets: DataFrame, groups: DataFrame, texts: DataFrame) -> D
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("square", "ascending"), ("visits", "ascending")])
         square, visits = table.column("square").to_numpy(), table.column("visits").to_numpy()
-        component, lines = table.column("component").to_numpy(), table.column("line").to_pylist()
+        component, lines = table.column("component").to_numpy(), table.column("line").combine_chunks()
         starts = np.flatnonzero(np.append(True, square[1:] != square[:-1]))
         found = [np.zeros((0, 2), np.int64)]
         for at, to in zip(starts, np.append(starts[1:], len(square))):
@@ -298,17 +328,24 @@ def _further_links(buckets: DataFrame, groups: DataFrame, texts: DataFrame) -> D
     return squares.join(texts, "code").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, a digest of the text, by which rows of one doc_id differ, and the text."""
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines to remove: doc_id and repeats, the numbers (from 0) of lines that
-    repeat an earlier one.  Documents without any are left out.
+    """Lines to remove: doc_id, digest and repeats, the numbers (from 0) of lines
+    that repeat an earlier one.  Documents without any are left out.
 
-    Earlier means a lower doc_id, or the same and a lower line.  Rows without a
-    doc_id, null and empty texts take no part.
+    Earlier means a lower doc_id, or the same and a lower line.  Rows that
+    share a doc_id but not the text are told apart by digest, the xxhash64 of
+    the text; equal rows count as one document.  Rows without a doc_id, null
+    and empty texts take no part.
     """
     state_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    signed = _signatures(docs).checkpoint()
-    buckets = _buckets(signed).checkpoint()
+    docs = _keyed(docs).filter("doc_id is not null and text is not null")
+    coded = _codes(docs).checkpoint()
+    buckets = _buckets(docs).checkpoint()
     pairs = _pairs(buckets).checkpoint()
     texts = _texts(docs, pairs).checkpoint()
     groups = connected_components(_verified(texts, pairs))
@@ -316,12 +353,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     if not further.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(further))
     groups = groups.select(F.col("node").alias("code"), "component")
-    lines = signed.select("doc_id", F.explode(F.arrays_zip("numbers", "codes")).alias("line"))
-    lines = lines.select("doc_id", F.col("line.numbers").alias("number"), F.col("line.codes").alias("code"))
-    lines = lines.join(groups, "code", "left").select("doc_id", "number", F.coalesce("component", "code").alias("code"))
-    first = lines.groupBy("code").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
-    again = lines.join(first.filter("n > 1"), "code").filter(F.struct("doc_id", "number") != F.col("first"))
-    return again.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("repeats"))
+    place = ["doc_id", "digest", "number"]
+    lines = coded.select("doc_id", "digest", F.explode(F.arrays_zip("numbers", "codes")).alias("line"))
+    lines = lines.select("doc_id", "digest", F.col("line.numbers").alias("number"), F.col("line.codes").alias("code"))
+    lines = lines.join(groups, "code", "left").select(*place, F.coalesce("component", "code").alias("code"))
+    first = lines.groupBy("code").agg(F.min(F.struct(*place)).alias("first"), F.count("*").alias("n"))
+    again = lines.join(first.filter("n > 1"), "code").filter(F.struct(*place) != F.col("first"))
+    return again.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_set("number")).alias("repeats"))
+
+
+def _masks(found: DataFrame) -> DataFrame:
+    """For each line up to the last repeat, whether it stays."""
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stays = []
+            for repeats in batch.column(2):
+                repeats = repeats.values.to_numpy()
+                stays.append(np.ones(repeats[-1] + 1, bool))
+                stays[-1][repeats] = False
+            columns = [batch.column(0), batch.column(1), pa.array(stays, pa.list_(pa.bool_()))]
+            yield pa.RecordBatch.from_arrays(columns, ["_doc_id", "_digest", "_stays"])
+
+    return found.mapInArrow(mask, "_doc_id bigint, _digest bigint, _stays array<boolean>")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -330,11 +384,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     All rows and columns are kept, but for one already named n_removed.
     """
     docs = docs.drop("n_removed")
-    found = repeated_lines(docs).withColumnRenamed("doc_id", "_doc_id")
-    joined = docs.join(found, docs["doc_id"] == found["_doc_id"], "left")
-    kept = F.expr("array_join(filter(split(text, '\n'), (line, i) -> not array_contains(repeats, i)), '\n')")
-    text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(kept)
+    found = _masks(repeated_lines(docs))
+    same = (docs["doc_id"].cast("bigint") == F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_digest"))
+    kept = F.expr("array_join(filter(split(_text, '\n'), (line, i) -> coalesce(get(_stays, i), true)), '\n')")
+    text = F.when(F.col("_stays").isNull(), docs["text"]).otherwise(kept)
+    joined = docs.join(found, same, "left").withColumn("_text", docs["text"])
     return joined.select(
         *[text.alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(F.size("repeats"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size(F.filter("_stays", lambda stays: ~stays)), F.lit(0)).alias("n_removed"),
     )

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -93,6 +94,24 @@ def test_similar_sample_documents(spark, folder):
     assert check_components(table, shingle_join.similar_documents(table).collect()) > 20
 
 
+def similarity(a, b):
+    """Shared part of two lines' shingles, with sets."""
+    n = line_dedup.SHINGLE
+    x, y = ({t[i : i + n] for i in range(len(t) - n + 1)} for t in (re.sub("[A-Z]", lambda m: m[0].lower(), s) for s in (a, b)))
+    return len(x & y) / len(x | y)
+
+
+def test_similarity_of_lines():
+    random.seed(8)
+    lines = ["".join(random.choices("aAbBéß한😀 ", k=random.randrange(4, 90))) for _ in range(300)]
+    others = [line[: random.randrange(4, 90)].swapcase() if random.random() < 0.7 else random.choice(lines) for line in lines]
+    want = [similarity(a, b) for a, b in zip(lines, others)]
+    got = line_dedup.similarities(pa.array(lines), pa.array(others))
+    assert got.tolist() == pytest.approx(want)
+    alike = line_dedup._alike(pa.array(lines[:50]), pa.array(others[:70]))
+    assert alike.tolist() == [[similarity(a, b) >= line_dedup.SIMILARITY for b in others[:70]] for a in lines[:50]]
+
+
 def test_line_dedup(spark):
     random.seed(4)
     sentence = lambda: " ".join(f"word{random.randrange(10**4)}" for _ in range(30))
@@ -132,7 +151,7 @@ def test_near_copies_among_lines_of_one_form(spark, side, monkeypatch):
     form = "The undersigned hereby declares that the item named below was received in good order and signed for it: "
     lines = [form + letters(18) for _ in range(500)]
     texts = ["\n".join(lines), "\n".join(line + letters(20) for line in lines)]
-    assert line_dedup.similarity(*lines[:2]) < line_dedup.SIMILARITY
+    assert similarity(*lines[:2]) < line_dedup.SIMILARITY
     got = rows(line_dedup.repeated_lines(docs(spark, texts)), "doc_id", "repeats")
     assert got == [(1, list(range(500)))]
 
@@ -144,10 +163,36 @@ def test_documents_left_after_line_dedup(spark):
     assert rows(left, "doc_id", "text") == [(0, notice), (1, "milk\neggs"), (4, ""), (5, "春眠不覺曉")]
 
 
+def check_recall(texts, found):
+    """Of all long lines with a similar one before them, found in blocks of all pairs, most are removed."""
+    lines = [(i, n, line) for i in sorted(texts) for n, line in enumerate(texts[i]) if len(line) >= line_dedup.SHORTEST]
+    column, due = pa.array([line for _, _, line in lines]), set()
+    for at in range(0, len(lines), 500):
+        for low in range(0, at + 1, 500):
+            alike = line_dedup._alike(column.slice(at, 500), column.slice(low, 500))
+            due |= {at + a for a, b in zip(*alike.nonzero()) if at + a > low + b}
+    assert len(due) > 100 and sum(lines[k][:2] in found for k in due) >= 0.97 * len(due)
+
+
+def test_rows_with_one_id(spark):
+    """Made-up rows that share an id keep what no other row has."""
+    rows = [(1, "Only here.\nShared."), (1, "Shared.\nNowhere else."), (1, "Twice."), (1, "Twice."), (2, "Twice.\nShared."), (None, "Twice.")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(r["text"] for r in line_dedup.without_repeats(table).collect())
+    assert got == sorted(["Only here.\nShared.", "Nowhere else.", "Twice.", "Twice.", "", "Twice."])
+
+
+def test_a_text_of_many_lines(spark):
+    text = "\n".join(f"Line {i // 2}" for i in range(60_000))
+    (row,) = line_dedup.without_repeats(docs(spark, [text])).collect()
+    assert (row["n_removed"], row["text"]) == (30_000, "\n".join(f"Line {i}" for i in range(30_000)))
+
+
 def test_repeated_lines_of_sample_documents(spark, small):
     table = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
     texts = {r["doc_id"]: r["text"].split("\n") for r in table.collect()}
     found = {(r["doc_id"], n) for r in line_dedup.repeated_lines(table).collect() for n in r["repeats"]}
+    check_recall(texts, found)
     seen, exact = set(), set()
     for i in sorted(texts):
         for n, line in enumerate(texts[i]):
@@ -158,7 +203,7 @@ def test_repeated_lines_of_sample_documents(spark, small):
     assert exact and exact <= found
     kept = [texts[i][n] for i in texts for n in range(len(texts[i])) if len(texts[i][n]) >= 40 and (i, n) not in found]
     for i, n in sorted(found - exact)[:40]:
-        assert max(line_dedup.similarity(texts[i][n], k) for k in kept) > 0.6
+        assert max(similarity(texts[i][n], k) for k in kept) > 0.6
 
 
 def plain_model(train):
