@@ -27,8 +27,8 @@ SHINGLE = 4
 #: Characters of the shortest line that is compared by likeness.
 SHORTEST = 40
 SIMILARITY = 0.8
-#: Lines with a similarity of 0.8 share a band with a likelihood of 0.986.
-BANDS, ROWS = 18, 7
+#: Lines with a similarity of 0.8 share a band with a likelihood of 0.95, of 0.85 with 0.99.
+BANDS, ROWS = 16, 8
 #: A signature holds the lowest shingle of each of 2^BIN_BITS ranges of a hash, for several hashes.
 HASHES, BIN_BITS = 4, 5
 #: Characters whose signatures are made at a time, so that they stay in cache.
@@ -74,9 +74,8 @@ class Lines:
     """Lines with text of a block of texts: row, number in the text, characters and code."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        first = (data & 0xC0) != 0x80
         self.chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-        texts = np.append(0, np.cumsum(first))[offsets]
+        texts = offsets - np.searchsorted(np.flatnonzero((data & 0xC0) == 0x80), offsets)
         breaks = np.flatnonzero(self.chars == 10)
         starts = np.unique(np.concatenate([texts[:-1], breaks + 1]))
         starts = starts[starts < len(self.chars)]
@@ -85,8 +84,11 @@ class Lines:
         rows = np.searchsorted(texts, starts, "right") - 1
         # a line's number is that of line breaks before it in its text
         numbers = np.searchsorted(breaks, starts) - np.searchsorted(breaks, texts[rows])
-        text = np.append(0, np.cumsum(~_SPACES[np.minimum(self.chars, len(_SPACES) - 1)]))
-        some = text[ends] > text[starts]
+        blank = lambda chars: _SPACES[np.minimum(chars, len(_SPACES) - 1)]
+        some = ends > starts
+        some[some] = ~blank(self.chars[starts[some]])
+        for i in np.flatnonzero(~some & (ends > starts)):  # lines that begin with white space
+            some[i] = not blank(self.chars[starts[i] : ends[i]]).all()
         self.rows, self.numbers, self.starts, self.ends = rows[some], numbers[some], starts[some], ends[some]
         self.long = self.ends - self.starts >= SHORTEST
 
