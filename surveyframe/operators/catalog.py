@@ -51,11 +51,6 @@ def survey_catalog(pages: DataFrame) -> DataFrame:
     )
 
 
-def write_catalog(catalog: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the catalog table as parquet."""
-    catalog.write.mode(mode).parquet(path)
-
-
 # --------------------------------------------------------------- upsert
 
 
@@ -114,11 +109,6 @@ def current_catalog(state: DataFrame) -> DataFrame:
     )
 
 
-def catalog_upsert(pages: DataFrame) -> DataFrame:
-    """Current catalog after upserting every page: one row per survey."""
-    return current_catalog(merge_catalog_state(None, survey_catalog(pages)))
-
-
 # --------------------------------------------------------------- history
 
 

@@ -64,25 +64,20 @@ def codebook_changes(definitions: DataFrame) -> DataFrame:
 
 
 def codebook_refresh(current: DataFrame | None, definitions: DataFrame) -> DataFrame:
-    """The codebook table after a batch of definition fetches lands.
+    """New codebook rows of the surveys that a batch of definition fetches changes.
 
     ``current`` holds the codebook columns plus ``fetched_at`` (the fetch
     each survey's rows came from), or is None for an empty table.  Surveys
     whose latest usable fetch in the batch is newer than the one in the
-    table are rebuilt and replace all their rows; other surveys keep
-    theirs.  Applying the same batch twice changes nothing."""
+    table are rebuilt; the others have no rows here."""
     latest = latest_usable_definitions(definitions)
     if current is not None:
-        have = current.select("survey_id", F.col("fetched_at").alias("have_at")).distinct()
+        have = current.groupBy("survey_id").agg(F.max("fetched_at").alias("have_at"))
         latest = latest.join(have, "survey_id", "left").filter(
             F.col("have_at").isNull() | (F.col("fetched_at") > F.col("have_at"))
         ).drop("have_at")
     rebuilt = survey_codebook(latest).join(latest.select("survey_id", "fetched_at"), "survey_id")
-    rebuilt = rebuilt.select(*CODEBOOK_COLUMNS, "fetched_at")
-    if current is None:
-        return rebuilt
-    kept = current.join(latest.select("survey_id"), "survey_id", "left_anti")
-    return kept.select(*CODEBOOK_COLUMNS, "fetched_at").unionByName(rebuilt)
+    return rebuilt.select(*CODEBOOK_COLUMNS, "fetched_at")
 
 
 # Reference SQL (DuckDB, landed tables as views) for definition bookkeeping.

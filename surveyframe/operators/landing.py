@@ -141,7 +141,6 @@ def _pull_ids(landing: Landing) -> tuple[DataFrame, DataFrame]:
             )
         ).alias("s"),
     ).select("survey_id", "pull_id", "s.export_id", "s.side")
-    sides = sides
     ids = (
         response_ids(landing, sides, distinct_records=False)
         .filter(F.col("response_id").isNotNull())
@@ -172,7 +171,6 @@ def new_responses_per_pull(landing: Landing) -> DataFrame:
         "previous_pull_id",
         F.lag("pull_id").over(Window.partitionBy("survey_id").orderBy("requested_at", "pull_id")),
     ).select("survey_id", "pull_id", "previous_pull_id")
-    order = order
     lab = ids.filter(F.col("side") == "labelled").select("pull_id", "response_id")
     cur = lab.join(order.select("pull_id", "previous_pull_id"), "pull_id")
     prev = lab.select(F.col("pull_id").alias("previous_pull_id"), "response_id")
@@ -204,14 +202,8 @@ def responses_all_pulls(landing: Landing) -> DataFrame:
     """Every usable pull merged: each non-NULL response once, with the rows
     of the newest pull that contains it."""
     pulls = landing.pulls(all_pulls=True)
-    rows = keyed(align_answers(landing, pulls=pulls)).filter(F.col("response_id").isNotNull())
-    rows = rows.join(pulls.select("pull_id", "requested_at"), "pull_id")
-    newest = F.max(F.struct("requested_at", "pull_id")).over(Window.partitionBy("survey_id", "response_id"))
-    return (
-        rows.withColumn("__newest", newest.getField("pull_id"))
-        .filter(F.col("pull_id") == F.col("__newest"))
-        .select(*RESPONSE_COLUMNS)
-    )
+    rows = keyed(align_answers(landing, pulls=pulls, newest_only=True))
+    return rows.filter(F.col("response_id").isNotNull()).select(*RESPONSE_COLUMNS)
 
 
 def code_label_map(aligned: DataFrame) -> DataFrame:

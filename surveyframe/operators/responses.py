@@ -130,6 +130,8 @@ def align_answers(
     landing: Landing,
     cutoff: _dt.datetime | None = None,
     pulls: DataFrame | None = None,
+    newest_only: bool = False,
+    by_survey: bool = False,
 ) -> DataFrame:
     """Aligned cells of each survey's latest usable pull.
 
@@ -137,7 +139,11 @@ def align_answers(
     txt_answer``.  With ``cutoff``, response records whose EndDate is later
     or unreadable are dropped from both files before pairing.  ``pulls``
     overrides the pull choice (one row per pull as from
-    :meth:`Landing.pulls`)."""
+    :meth:`Landing.pulls`).  With ``newest_only``, a response that several
+    pulls hold is taken from the one requested last, and records without an
+    id are left out; the choice is made from ids, before any record is
+    expanded.  With ``by_survey``, records of a survey are brought together
+    before they are expanded, for writers that partition by survey."""
     if pulls is None:
         pulls = landing.pulls()
     sides = pull_sides(pulls).select("export_id", "survey_id", "pull_id", "side")
@@ -160,6 +166,13 @@ def align_answers(
         counted = resp
     else:
         counted = files.filter(F.col("record_no") >= 3).join(heads.select("export_id"), "export_id")
+    chosen = None
+    if newest_only:
+        asked = F.struct("requested_at", "pull_id")
+        ids = resp.filter(F.col("rid").isNotNull()).select("survey_id", "pull_id", "rid")
+        ids = ids.join(pulls.select("pull_id", "requested_at"), "pull_id")
+        newest = ids.groupBy("survey_id", "rid").agg(F.max(asked).alias("newest"))
+        chosen = newest.select("newest.pull_id", F.col("rid").alias("rid_key"))
     has_rows = counted.groupBy("export_id").agg(F.lit(True).alias("has_rows"))
 
     def side(tag: str, prefix: str) -> DataFrame:
@@ -170,7 +183,10 @@ def align_answers(
             F.coalesce(F.col("rid"), F.lit("")).alias("rid_key"),
         )
         by_key = Window.partitionBy("pull_id", "rid_key").orderBy("record_no")
-        marked = rows.repartition("pull_id", "rid_key").select(
+        rows = rows.repartition("pull_id", "rid_key")
+        if chosen is not None:
+            rows = rows.join(chosen, ["pull_id", "rid_key"], "left_semi")
+        marked = rows.select(
             "*",
             F.lag("record_no").over(by_key).alias("__prev"),
             F.min("record_no").over(Window.partitionBy("pull_id", "rid_key")).alias("__min"),
@@ -188,6 +204,8 @@ def align_answers(
     lab = side("L", "l")
     cod = side("C", "c")
     pairs = lab.join(cod, ["pull_id", "rid_key"], "full_outer")
+    if by_survey:
+        pairs = pairs.withColumn("of_survey", F.coalesce("l_survey", "c_survey")).hint("rebalance", "of_survey")
     has_l = F.col("l_no").isNotNull()
     has_c = F.col("c_no").isNotNull()
     # an unmatched or first pairing carries the columns only one side has
@@ -261,11 +279,11 @@ def keyed(aligned: DataFrame) -> DataFrame:
     ).withColumn("cqid", K.response_cqid(F.col("qid"), F.col("num_answer"), F.col("txt_answer")))
 
 
-def survey_responses(landing: Landing, cutoff: _dt.datetime | None = None) -> DataFrame:
+def survey_responses(landing: Landing, cutoff: _dt.datetime | None = None, by_survey: bool = False) -> DataFrame:
     """The long response table of each survey's latest usable pull:
     ``survey_id, pull_id, q_recode, qid, response_id, num_answer,
     txt_answer, cqid``."""
-    return keyed(align_answers(landing, cutoff=cutoff)).select(*RESPONSE_COLUMNS)
+    return keyed(align_answers(landing, cutoff=cutoff, by_survey=by_survey)).select(*RESPONSE_COLUMNS)
 
 
 def response_cqid(landing: Landing) -> DataFrame:

@@ -209,18 +209,18 @@ def open_text_stats(responses: DataFrame) -> DataFrame:
 
 def respondent_wide(responses: DataFrame) -> DataFrame:
     """One row per response with maps of its answers and codes by column."""
-    rows = responses.filter(F.col("response_id").isNotNull() & (F.col("q_recode") != "ResponseID"))
-
-    def by_column(value: str, given: Column) -> Column:
-        # copies of a response repeat its columns: the first of each name stays
-        found = F.array_sort(F.collect_set(F.when(given, F.struct("q_recode", value))))
-        new = lambda e, i: (i == 0) | (e["q_recode"] != F.get(found, i - 1)["q_recode"])
-        return F.map_from_entries(F.filter(found, new))
-
-    return rows.groupBy("survey_id", "response_id").agg(
-        by_column("txt_answer", F.col("txt_answer").isNotNull()).alias("answers"),
-        by_column("num_answer", _has_code(F.col("num_answer"))).alias("codes"),
-    )
+    response = ["survey_id", "response_id"]
+    # one shuffle serves both groupings
+    rows = responses.filter(F.col("response_id").isNotNull()).repartition(*response)
+    code = F.when(_has_code(F.col("num_answer")), F.col("num_answer"))
+    # copies of a response repeat its columns
+    cells = rows.groupBy(*response, "q_recode").agg(F.min("txt_answer").alias("answer"), F.min(code).alias("code"))
+
+    def by_column(value: str) -> Column:
+        given = F.col(value).isNotNull() & (F.col("q_recode") != "ResponseID")
+        return F.map_from_entries(F.collect_list(F.when(given, F.struct("q_recode", value))))
+
+    return cells.groupBy(*response).agg(by_column("answer").alias("answers"), by_column("code").alias("codes"))
 
 
 def rank_mean_positions(responses: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ from surveyframe.plans.materialized import snapshot, written_table
 from surveyframe.plans.tables import export_tables, table
 from surveyframe.sources import exports as X
 from surveyframe.sources import pages as P
+from surveyframe.sources.shared import new_state_dir
 from surveyframe.streaming import streams as ST
+from surveyframe.streaming.kept import KeptTable, refresh_codebook, upsert_catalog
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 
@@ -56,8 +58,9 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         "survey-responses",
         [_path(folder, t) for t in ("export_jobs", "export_records", "export_archives")],
-        lambda: R.survey_responses(_landing(spark, folder)),
+        lambda: R.survey_responses(_landing(spark, folder), by_survey=True),
         R.RESPONSE_COLUMNS,
+        together=True,
     )
 
 
@@ -177,9 +180,11 @@ def survey_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return C.survey_catalog(_pages(spark, folder))
 
 
-def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current catalog, one row per survey."""
-    return C.catalog_upsert(_pages(spark, folder))
+def catalog_upsert(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
+    """Current catalog, one row per survey, after the folder's pages are
+    merged into the table at ``kept`` (by default a new one)."""
+    catalog = KeptTable(spark, kept or new_state_dir(spark, "catalog"), "survey_id")
+    return upsert_catalog(catalog, _pages(spark, folder))
 
 
 def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,9 +320,11 @@ def codebook_changes(spark: SparkSession, folder: str) -> DataFrame:
     return D.codebook_changes(_defs(spark, folder))
 
 
-def codebook_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Codebook table refreshed from every definition fetch."""
-    return D.codebook_refresh(None, _defs(spark, folder))
+def codebook_refresh(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
+    """Codebook of each survey's latest definition, after the folder's
+    fetches are merged into the table at ``kept`` (by default a new one)."""
+    codebook = KeptTable(spark, kept or new_state_dir(spark, "codebook"), "survey_id")
+    return refresh_codebook(codebook, _defs(spark, folder)).select(*L.CODEBOOK_COLUMNS, "fetched_at")
 
 
 def html_to_text(spark: SparkSession, folder: str) -> DataFrame:

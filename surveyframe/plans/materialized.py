@@ -50,16 +50,18 @@ def written_table(
     build: Callable[[], DataFrame],
     columns: list[str],
     partition_by: str | None = "survey_id",
+    together: bool = False,
 ) -> DataFrame:
     """The table ``build()`` gives, written once per input snapshot and read
-    back with ``columns`` in order."""
+    back with ``columns`` in order.  ``together`` says that the rows of a
+    partition already lie in few tasks."""
     key = (spark.sparkContext.applicationId, name, snapshot(spark, inputs))
     path = _WRITTEN.get(key)
     if path is None:
         path = new_state_dir(spark, name)
         built = build()
         _SCHEMAS[path] = built.schema
-        if partition_by:
+        if partition_by and not together:
             # rows of a survey meet before the write, large surveys in several tasks
             built = built.hint("rebalance", partition_by)
         writer = built.write.mode("overwrite")
