@@ -53,6 +53,9 @@ def open_text_topics(
     answers = pipeline.fit(answers).transform(answers).withColumn("words", words)
     answers = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True).transform(answers)
     worded = answers.filter(F.size("words") > 0)
+    if worded.isEmpty():
+        nothing = [F.lit(None).cast("int").alias("topic"), F.lit(None).cast("array<string>").alias("topic_terms")]
+        return answers.select("survey_id", "q_recode", "response_id", "txt_answer", *nothing)
     groups = KMeans(k=k, maxIter=max_iter, distanceMeasure="cosine", seed=seed, predictionCol="topic").fit(worded)
     columns = ["survey_id", "q_recode", "response_id", "txt_answer", "words"]
     labelled = groups.transform(worded).select(*columns, "topic").unionByName(
@@ -90,7 +93,7 @@ def topic_share_by_survey(topics: DataFrame) -> DataFrame:
 def early_questions(columns: DataFrame, share: float = 0.5) -> DataFrame:
     """``survey_id, q_recode`` of the first ``share`` of each survey's question
     columns, never the last one.  columns: survey_id, q_recode, qid, col_no, for
-    one or more exports."""
+    the survey's latest export."""
     first = columns.filter(F.col("qid").contains("QID")).groupBy("survey_id", "q_recode").agg(F.min("col_no").alias("at"))
     in_order = Window.partitionBy("survey_id").orderBy("at", "q_recode")
     placed = first.withColumns({"place": F.percent_rank().over(in_order), "next": F.lead("at").over(in_order)})
@@ -126,8 +129,10 @@ def response_features(responses: DataFrame, early: DataFrame) -> DataFrame:
 
 def _fit_completion(
     responses: DataFrame, early: DataFrame, test_share: float = 0.2, seed: int = 11
-) -> tuple[PipelineModel, DataFrame]:
-    """Model of unfinished responses, and all responses with their split."""
+) -> tuple[PipelineModel | None, DataFrame]:
+    """Model of unfinished responses, and all responses with their split.
+
+    Without responses to learn from there is no model."""
     feats = response_features(responses, early)
     bucket = F.pmod(F.xxhash64(F.lit(seed), "survey_id", "response_id"), F.lit(1000))
     data = feats.withColumn("split", F.when(bucket < int(test_share * 1000), "test").otherwise("train")).withColumn(
@@ -139,7 +144,8 @@ def _fit_completion(
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )
-    return pipeline.fit(data.filter(F.col("split") == "train")), data
+    train = data.filter(F.col("split") == "train")
+    return None if train.isEmpty() else pipeline.fit(train), data
 
 
 def completion_predictor(responses: DataFrame, early: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
@@ -149,13 +155,9 @@ def completion_predictor(responses: DataFrame, early: DataFrame, test_share: flo
     held-out accuracy.  Returns ``survey_id, response_id, finished, split,
     p_unfinished``."""
     model, data = _fit_completion(responses, early, test_share, seed)
-    return model.transform(data).select(
-        "survey_id",
-        "response_id",
-        "finished",
-        "split",
-        vector_to_array(F.col("probability"))[1].alias("p_unfinished"),
-    )
+    scored = model.transform(data) if model else data
+    chance = vector_to_array(F.col("probability"))[1] if model else F.lit(None).cast("double")
+    return scored.select("survey_id", "response_id", "finished", "split", chance.alias("p_unfinished"))
 
 
 def completion_drivers(responses: DataFrame, early: DataFrame, questions: DataFrame) -> DataFrame:
@@ -174,8 +176,11 @@ def completion_drivers(responses: DataFrame, early: DataFrame, questions: DataFr
     model, _ = _fit_completion(responses, early)
     # the model's margin for an answer alone is its weight and the intercept
     alone = counts.select(*answer).join(early, ["survey_id", "q_recode"], "left_semi")
-    margin = vector_to_array(F.col("rawPrediction"))[1] - model.stages[-1].intercept
-    weights = model.transform(alone.withColumn("tokens", F.array(_answer_token()))).select(*answer, margin.alias("weight"))
+    if model:
+        margin = vector_to_array(F.col("rawPrediction"))[1] - model.stages[-1].intercept
+        weights = model.transform(alone.withColumn("tokens", F.array(_answer_token()))).select(*answer, margin.alias("weight"))
+    else:
+        weights = alone.limit(0).withColumn("weight", F.lit(0.0))
     # ranked within steps of weight, so that no task sorts all answers of a survey
     weights = weights.withColumn("step", F.floor(F.col("weight") * 1000))
     steps = weights.groupBy("survey_id", "step").agg(F.count("*").alias("n"))

@@ -301,17 +301,13 @@ def choice_order(definitions: DataFrame) -> DataFrame:
     )
 
 
-def recode_map(definitions: DataFrame) -> DataFrame:
-    """Each choice's recode value from the question's ``RecodeValues``."""
-    recodes = F.try_variant_get(F.col("q"), "$.RecodeValues", "map<string,variant>")
-    rows = question_variants(definitions).select(
-        "survey_id", "qid", F.explode(recodes).alias("choice_key", "rv")
-    )
-    kind = F.schema_of_variant(F.col("rv"))
-    value = F.when(kind == "STRING", F.try_variant_get("rv", "$", "string")).when(
-        kind != "VOID", F.to_json("rv")
-    )
-    return rows.select("survey_id", "qid", "choice_key", value.alias("recode_value")).select(
+def recode_map(leaves: DataFrame) -> DataFrame:
+    """Each choice's recode value from the question's ``RecodeValues``, as written.
+
+    leaves: see ``flatten_paths``."""
+    found = leaves.filter((F.size("path") == 3) & (F.get("path", F.lit(1)) == "RecodeValues"))
+    rows = found.select("survey_id", F.col("path")[0].alias("qid"), F.col("path")[2].alias("choice_key"), "value")
+    return rows.withColumnRenamed("value", "recode_value").select(
         "survey_id",
         "qid",
         "choice_key",

@@ -133,10 +133,15 @@ def survey_completion_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropoff_points(spark: SparkSession, folder: str) -> DataFrame:
     """Where respondents quit, per question column."""
+    return S.dropoff_points(_responses(spark, folder), _question_columns(spark, folder))
+
+
+def _question_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Question columns of each survey's latest labelled export, in order."""
     landing = _landing(spark, folder)
     labelled = landing.pulls().select("survey_id", F.col("l_export").alias("export_id"))
     columns = E.column_dictionary(landing).filter(F.col("qid").contains("QID")).join(labelled, "export_id")
-    return S.dropoff_points(_responses(spark, folder), columns.select("survey_id", "col_no", "q_recode", "qid"))
+    return columns.select("survey_id", "col_no", "q_recode", "qid")
 
 
 def daily_response_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +255,7 @@ def answer_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 def recode_map(spark: SparkSession, folder: str) -> DataFrame:
     """Recode value of each choice."""
-    return Q.recode_map(_defs(spark, folder))
+    return Q.recode_map(Q.flatten_paths(_defs(spark, folder)))
 
 
 def question_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -545,8 +550,7 @@ def topic_share_by_survey(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _early_questions(spark: SparkSession, folder: str) -> DataFrame:
-    surveys = table(spark, folder, "export_jobs").select("export_id", "survey_id")
-    return ML.early_questions(column_dictionary(spark, folder).join(surveys, "export_id"))
+    return ML.early_questions(_question_columns(spark, folder))
 
 
 def completion_predictor(spark: SparkSession, folder: str) -> DataFrame:

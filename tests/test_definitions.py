@@ -166,3 +166,12 @@ def test_question_sheet_matches_json_walk(spark, request, which):
     ok, diff = same_rows(pd.DataFrame(rows, columns=got.columns), got)
     assert ok, diff
     assert any(rows[i][5] for i in range(len(rows)))
+
+
+def test_recode_values_as_written(spark):
+    questions = '{"QID1": {"RecodeValues": {"1": 1.50, "2": "2", "3": 3.0, "4": 1e2, "5": null}}, "QID2": {"RecodeValues": []}}'
+    rows = [("s", "2026-01-01", f'{{"result": {{"Questions": {questions}}}}}')]
+    definitions = spark.createDataFrame(rows, "survey_id string, fetched_at string, doc string")
+    found = Q.recode_map(Q.flatten_paths(definitions)).orderBy("choice_key").collect()
+    assert [r.recode_value for r in found] == ["1.50", "2", "3.0", "1e2", None]
+    assert [r.differs for r in found] == [True, False, True, True, True] and found[0].recoded_cqid == "QID1-1.50"

@@ -46,3 +46,21 @@ def test_drivers_hold_every_answer_with_ranked_weights(spark, tiny):
         survey = survey.sort_values("driver_rank")
         assert survey["driver_rank"].tolist() == list(range(1, len(survey) + 1))
         assert survey["weight"].is_monotonic_decreasing
+
+
+def test_models_without_input(spark, tiny):
+    responses = jobs.survey_responses(spark, tiny)
+    placeholders = responses.withColumn("txt_answer", F.when(F.col("txt_answer").isNotNull(), "N/A"))
+    assert {(r.topic, r.topic_terms) for r in ML.open_text_topics(placeholders).collect()} == {(None, None)}
+    assert ML.topic_share_by_survey(ML.open_text_topics(responses.limit(0))).count() == 0
+    early = responses.select("survey_id", "q_recode").distinct()
+    unknown = responses.filter("q_recode != 'Finished'")
+    assert ML.completion_predictor(unknown, early).count() == 0
+    questions = early.withColumn("question", F.lit("?"))
+    assert ML.completion_drivers(unknown, early, questions).filter("weight is not null").count() == 0
+
+
+def test_early_questions_are_those_of_the_latest_export(spark):
+    rows = [("s", i, f"Q{i}", f"QID{i}") for i in range(1, 4)]
+    columns = spark.createDataFrame(rows, "survey_id string, col_no int, q_recode string, qid string")
+    assert [r.q_recode for r in ML.early_questions(columns).orderBy("q_recode").collect()] == ["Q1"]

@@ -11,6 +11,7 @@ from functools import cache
 import pandas as pd
 import pytest
 
+from surveyframe.operators import summaries as S
 from surveyframe.plans import jobs
 from tests import bruteforce as B
 from tests import bruteforce_defs as BD
@@ -189,3 +190,10 @@ def test_summary_matches_statement(spark, request, which, expected):
     want = pd.DataFrame(list(expected(folder)), columns=got.columns)
     ok, diff = same_rows(want, got)
     assert ok, diff
+
+
+def test_responses_with_only_an_id_are_kept(spark):
+    rows = [("s", "R1", "ResponseID", "R1", None), ("s", "R2", "Q1", "Yes", "1"), ("s", "R2", "Q1", "Yes", "1"), ("s", "R2", "Q2", None, "")]
+    responses = spark.createDataFrame(rows, "survey_id string, response_id string, q_recode string, txt_answer string, num_answer string")
+    wide = {r["response_id"]: (r["answers"], r["codes"]) for r in S.respondent_wide(responses).collect()}
+    assert wide == {"R1": ({}, {}), "R2": ({"Q1": "Yes"}, {"Q1": "1"})}
