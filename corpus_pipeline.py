@@ -22,7 +22,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     labels, labelled = table(spark, folder, "labels"), table(spark, folder, "documents")
     model = toxicity.train(toxicity.bounded_sample(labels, labelled))
-    return toxicity.score(docs, model).filter("toxicity < 0.5").select(*docs.columns)
+    # a column of the documents that has the score's name waits under another
+    scored = toxicity.score(docs.withColumnRenamed("toxicity", "own toxicity"), model)
+    kept = scored.filter("toxicity < 0.5").drop("toxicity")
+    return kept.withColumnRenamed("own toxicity", "toxicity").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,25 +33,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     A document goes when the cut leaves nothing but white space.
     """
-    kept = line_dedup.without_repeats(docs)
+    kept = line_dedup.without_repeats(docs.withColumnRenamed("n_removed", "own n_removed"))
     kept = kept.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"(?U)\S"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
         kept = kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept.drop("n_removed").withColumnRenamed("own n_removed", "n_removed").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the lowest doc_id of each group of similar ones."""
-    groups = shingle_join.similar_groups(docs)
-    return docs.join(groups.filter("node != component"), docs["doc_id"] == F.col("node"), "left_anti")
+    copies = shingle_join.similar_groups(docs).filter("node != component")
+    return docs.join(copies, docs["doc_id"] == copies["node"], "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which benchmark passages make less than a twentieth."""
     found = decontamination.benchmark_passages(docs, table(spark, folder, "benchmark"))
     hit = found.filter("contaminated").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit, docs["doc_id"] == F.col("hit_id"), "left_anti")
+    return docs.join(hit, docs["doc_id"] == hit["hit_id"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
