@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from surveyframe.llm import components, language_model, line_dedup, shingle_join
@@ -260,3 +261,16 @@ def test_language_model_of_nothing(spark):
     table = docs(spark, TEXTS)
     scored = language_model.score(table, language_model.train(table.limit(0)))
     assert all(r["n_known"] == 0 and r["score"] <= 0 for r in scored.collect())
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, tiny):
+    table = spark.read.parquet(f"{tiny}/documents.parquet")
+    names = ["repeats", "node", "component", "hit_id", "toxicity", "n_removed", "digest"]
+    more = spark.createDataFrame([(None, None), (-1, ""), (-2, "Kept."), (-3, None)], "doc_id bigint, text string")
+    table = table.unionByName(more, allowMissingColumns=True).withColumns({c: F.lit(c) for c in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, table, tiny)
+        assert left.columns == table.columns
+        rows = left.collect()
+        assert {r["doc_id"] for r in rows} >= {None, -1, -2, -3}
+        assert {tuple(r[c] for c in names) for r in rows} == {tuple(names)}
