@@ -2,11 +2,12 @@
 
 Lines are compared by their character shingles.  MinHash signatures, cut into
 bands, propose pairs of lines; the exact Jaccard similarity decides.  Of the
-lines that share a band, each is first compared with two others, then with all
-that these links have not joined it to.  Linked lines form components, of which the first line in document order stays.  Lines
-shorter than ``SHORTEST`` characters, such as headings, repeat only lines equal
-to them: in "Part 1" and "Part 2" the one character tells them apart.  Lines of
-nothing but white space always stay.
+lines that share a band, each is first compared with one other, then with all
+that these links have not joined it to.  Linked lines form components, of which
+the first line in document order stays.  Lines shorter than ``SHORTEST``
+characters, such as headings, repeat only lines equal to them: in "Part 1" and
+"Part 2" the one character tells them apart.  Lines of nothing but white space
+always stay.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ SHINGLE = 4
 #: Characters of the shortest line that is compared by likeness.
 SHORTEST = 40
 SIMILARITY = 0.8
-#: Lines with a similarity of 0.8 share a band with a likelihood of 0.95, of 0.85 with 0.99.
-BANDS, ROWS = 16, 8
+#: Lines with a similarity of 0.8 share a band with a likelihood of 0.986.
+BANDS, ROWS = 18, 7
 #: A signature holds the lowest shingle of each of 2^BIN_BITS ranges of a hash, for several hashes.
 HASHES, BIN_BITS = 4, 5
 #: Characters whose signatures are made at a time, so that they stay in cache.
@@ -137,25 +138,8 @@ class Lines:
         return out.ravel()[out.ravel() > 0], np.repeat(codes, BANDS)[out.ravel() > 0]
 
 
-def _codes(docs: DataFrame) -> DataFrame:
-    """Per document with text: doc_id, digest, and the numbers and codes of its lines."""
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, data, offsets in text_blocks(batch.column(2)):
-                lines = Lines(data, offsets)
-                cuts = pa.array(np.searchsorted(lines.rows, np.arange(len(offsets))).astype(np.int32))
-                columns = [pa.array(lines.numbers.astype(np.int32)), pa.array(lines.codes().view(np.int64))]
-                rest = [batch.column(i).slice(at, len(offsets) - 1) for i in (0, 1)]
-                columns = [*rest, *(pa.ListArray.from_arrays(cuts, c) for c in columns)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "numbers", "codes"])
-
-    schema = "doc_id bigint, digest bigint, numbers array<int>, codes array<bigint>"
-    return docs.mapInArrow(code, schema).filter(F.size("numbers") > 0)
-
-
 def _buckets(docs: DataFrame) -> DataFrame:
-    """Codes of the lines in each band that several have, with the lowest of the band and the one before."""
+    """Codes of the lines in each band that several have, with the lowest of the band."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,17 +156,17 @@ def _buckets(docs: DataFrame) -> DataFrame:
         F.max("code").over(band).alias("highest"),
         F.lag("code").over(band.orderBy("code")).alias("before"),
     )
-    return rows.filter("lowest < highest and (before is null or before < code)").drop("highest")
+    return rows.filter("lowest < highest and (before is null or before < code)").select("band", "code", "lowest")
 
 
 def _pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs that connect most alike lines: each with the lowest of the band, and with the one before it."""
-    pairs = buckets.select(F.col("code").alias("a"), F.explode(F.array("lowest", "before")).alias("b"))
-    return pairs.filter("a > b").distinct()
+    """Pairs that connect most alike lines: each with the lowest of the band."""
+    return buckets.select(F.col("code").alias("a"), F.col("lowest").alias("b")).filter("a > b").distinct()
 
 
-def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Code and shingles' text of the lines in pairs, and of few others."""
+def _lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per document with text: doc_id, digest, numbers and codes of its lines, and in
+    wanted and texts the codes and texts of the lines in pairs, and of few others."""
     shift = 64 - _FILTER_BITS
     ends = pairs.select(F.explode(F.array("a", "b")).alias("code"))
     slots = ends.select(F.shiftrightunsigned("code", shift).cast("int").alias("slot")).distinct().toArrow()
@@ -190,23 +174,39 @@ def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted[slots.column(0).to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
+            for at, data, offsets in text_blocks(batch.column(2)):
                 lines = Lines(data, offsets)
-                codes, first = np.unique(lines.codes(), return_index=True)
-                hit = wanted[codes >> np.uint64(shift)]
-                codes, first = codes[hit], first[hit]
-                texts = [
-                    lines.chars[a:b].tobytes().decode("utf-32-le") for a, b in zip(lines.starts[first], lines.ends[first])
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes.view(np.int64)), pa.array(texts, pa.string())], ["code", "line"]
+                codes = lines.codes()
+                # equal lines of a block give their text once
+                first = np.sort(np.unique(codes, return_index=True)[1])
+                first = first[wanted[codes[first] >> np.uint64(shift)]]
+                texts = [lines.chars[a:b].tobytes().decode("utf-32-le") for a, b in zip(lines.starts[first], lines.ends[first])]
+                every, some = (
+                    pa.array(np.searchsorted(rows, np.arange(len(offsets))).astype(np.int32))
+                    for rows in (lines.rows, lines.rows[first])
                 )
+                columns = [
+                    *[batch.column(i).slice(at, len(offsets) - 1) for i in (0, 1)],
+                    pa.ListArray.from_arrays(every, pa.array(lines.numbers.astype(np.int32))),
+                    pa.ListArray.from_arrays(every, pa.array(codes.view(np.int64))),
+                    pa.ListArray.from_arrays(some, pa.array(codes[first].view(np.int64))),
+                    pa.ListArray.from_arrays(some, pa.array(texts, pa.string())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "numbers", "codes", "wanted", "texts"])
+
+    schema = "doc_id bigint, digest bigint, numbers array<int>, codes array<bigint>, wanted array<bigint>, texts array<string>"
+    return docs.mapInArrow(scan, schema).filter(F.size("numbers") > 0)
+
 
-    found = docs.select("text").mapInArrow(pick, "code bigint, line string")
-    return found.join(ends.distinct(), "code", "left_semi").groupBy("code").agg(F.min("line").alias("line"))
+def _texts(scanned: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Code and text of the lines in pairs."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
+    found = scanned.select(F.explode(F.arrays_zip("wanted", "texts")).alias("line"))
+    found = found.select(F.col("line.wanted").alias("code"), F.col("line.texts").alias("line"))
+    return found.join(ends, "code", "left_semi").groupBy("code").agg(F.min("line").alias("line"))
 
 
 def _grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -228,15 +228,16 @@ def _grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
     """Jaccard similarity of the character shingles of each line of a and the line of b beside it."""
-    found, sizes = [], []
+    bits = np.uint64(64 - len(a).bit_length())
+    sets = []
     for rows, keys in (_grams(a), _grams(b)):
-        distinct, first = np.unique(mix(keys ^ mix(rows.astype(np.uint64) + np.uint64(1))), return_index=True)
-        found.append((distinct, rows[first]))
-        sizes.append(np.bincount(rows[first], minlength=len(a)))
-    (x, rows), (y, _) = found
-    at = np.minimum(np.searchsorted(y, x), max(len(y) - 1, 0))
-    common = np.bincount(rows[y[at] == x], minlength=len(a)) if len(y) else np.zeros(len(a))
-    return common / np.maximum(sizes[0] + sizes[1] - common, 1)
+        # the row stands above the shingle, so that one sort serves all lines
+        keys = np.sort((rows.astype(np.uint64) << bits) | (mix(keys) >> (np.uint64(64) - bits)))
+        sets.append(keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]])
+    both = np.sort(np.concatenate(sets))
+    common = both[1:][both[1:] == both[:-1]]
+    total, common = (np.bincount((keys >> bits).astype(np.int64), minlength=len(a)) for keys in (both, common))
+    return common / np.maximum(total - common, 1)
 
 
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -278,9 +279,9 @@ def _squares(buckets: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFra
     also visit.  Every visitor meets every member in one square, whose sides
     have a bounded size.
     """
-    # the pairs made so far are all that a band of three lines has
+    # the pair made so far is all that a band of two lines has
     band = Window.partitionBy("band")
-    held = buckets.select("band", "code", F.count("*").over(band).alias("n")).filter("n > 3")
+    held = buckets.select("band", "code", F.count("*").over(band).alias("n")).filter("n > 2")
     held = held.join(groups.select(F.col("node").alias("code"), "component"), "code", "left")
     held = held.select("band", "code", F.coalesce("component", "code").alias("component"))
     held = held.withColumns({"main": F.mode("component").over(band), "low": F.min("component").over(band)})
@@ -346,10 +347,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     state_root(docs.sparkSession)
     docs = _keyed(docs).filter("doc_id is not null and text is not null")
-    coded = _codes(docs).checkpoint()
     buckets = _buckets(docs).checkpoint()
     pairs = _pairs(buckets).checkpoint()
-    texts = _texts(docs, pairs).checkpoint()
+    coded = _lines(docs, pairs).checkpoint()
+    texts = _texts(coded, pairs).checkpoint()
     groups = connected_components(_verified(texts, pairs))
     further = _further_links(buckets, groups, texts).checkpoint()
     if not further.isEmpty():
