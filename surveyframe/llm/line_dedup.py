@@ -28,10 +28,11 @@ SHINGLE = 4
 #: Characters of the shortest line that is compared by likeness.
 SHORTEST = 40
 SIMILARITY = 0.8
-#: Lines with a similarity of 0.8 share a band with a likelihood of 0.986.
-BANDS, ROWS = 18, 7
+#: Lines with a similarity of 0.8 share a band with a likelihood of 0.975.  Longer
+#: bands keep chance meetings, which grow with the square of the corpus, rare.
+BANDS, ROWS = 20, 8
 #: A signature holds the lowest shingle of each of 2^BIN_BITS ranges of a hash, for several hashes.
-HASHES, BIN_BITS = 4, 5
+HASHES, BIN_BITS = 5, 5
 #: Characters whose signatures are made at a time, so that they stay in cache.
 _BLOCK = 1 << 18
 #: Lines, and characters, on a side of the squares in which a band's lines are compared.
@@ -40,7 +41,7 @@ SIDE, SIDE_CHARS = 512, 1 << 19
 _WIDTH = 4_096
 #: Bits of the filter that picks lines to verify.  Its size is fixed: with more
 #: lines it lets more through, which costs time but changes no result.
-_FILTER_BITS = 22
+_FILTER_BITS = 24
 
 #: White space by code point; the last place stands for all characters above.
 _SPACES = np.zeros(0x3002, bool)
