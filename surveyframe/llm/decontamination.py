@@ -99,20 +99,30 @@ def _union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _scan(docs: DataFrame, windows) -> DataFrame:
-    """One pass over ``docs`` (doc_id, text), with what each document holds of the broadcast windows."""
+def _scan(docs: DataFrame, windows, again: bool, more: bool) -> DataFrame:
+    """One pass over ``docs`` (doc_id, text), with what each document holds of the broadcast windows.
+
+    again: docs come from an earlier pass, whose finds are added to.  more:
+    another pass follows, so texts are passed on.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for at, data, offsets in text_blocks(batch.column(1)):
                 words = split_words(data, offsets, ALPHANUMERIC)
+                n = len(offsets) - 1
                 found, items = defaultdict(list), defaultdict(set)
+                if again:
+                    earlier = (batch[c].slice(at, n).to_pylist() for c in ("words", "items"))
+                    for r, (spans, names) in enumerate(zip(*earlier)):
+                        if names:
+                            found[r] += [(s["first"] + words.bounds[r], s["end"] + words.bounds[r]) for s in spans]
+                            items[r].update(names)
                 for first, end, names in windows.value.find(words):
                     r = int(np.searchsorted(words.bounds, first, "right")) - 1
                     found[r].append((first, end))
                     items[r].update(names)
-                n = len(offsets) - 1
                 in_words, in_text = [[]] * n, [[]] * n
                 for r, spans in found.items():
                     text = data[offsets[r] : offsets[r + 1]].tobytes()
@@ -128,11 +138,14 @@ def _scan(docs: DataFrame, windows) -> DataFrame:
                         pa.array([[{"first": a, "end": b} for a, b in x] for x in in_words], pairs[0]),
                         pa.array([[{"start": a, "end": b} for a, b in x] for x in in_text], pairs[1]),
                         pa.array([sorted(items[r]) if r in items else [] for r in range(n)], pa.list_(pa.string())),
+                        *([batch.column(1).slice(at, n)] if more else []),
                     ],
-                    ["doc_id", "n_words", "words", "spans", "items"],
+                    ["doc_id", "n_words", "words", "spans", "items", *(["text"] if more else [])],
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(scan, SCAN_SCHEMA)
+    found = [F.col("words"), F.col("items")] if again else []
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *found)
+    return docs.mapInArrow(scan, SCAN_SCHEMA + ", text string" * more)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, windows_per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
@@ -142,8 +155,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, windows_per_pass:
     of a window), spans (the same passages as code points of the text, end
     exclusive), items (ids of the benchmark items found, as sorted strings),
     contaminated (a twentieth of the words or more are hit).  A null or empty
-    text has no words and no hits.  In a benchmark of several passes, doc_id
-    must be unique, and spans of different passes may overlap.
+    text has no words and no hits.  The result is the same for any number of
+    passes, with repeated and null ids too.
     """
     sc = docs.sparkSession.sparkContext
     state_root(docs.sparkSession)
@@ -152,17 +165,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, windows_per_pass:
     passes = max(1, -(-total // windows_per_pass))
     if passes > 1:
         windows = windows.checkpoint()
-    found = None
+    found = docs
     for k in range(passes):
         part = windows.filter(F.pmod(F.col("hash"), F.lit(passes)) == k) if passes > 1 else windows
-        one = _scan(docs, sc.broadcast(WindowSet(part.toLocalIterator())))
-        found = one if found is None else found.unionByName(one)
-    if passes > 1:
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            *[F.flatten(F.collect_list(c)).alias(c) for c in ("words", "spans")],
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
+        more = k + 1 < passes
+        found = _scan(found, sc.broadcast(WindowSet(part.toLocalIterator())), again=k > 0, more=more)
+        if more:
+            found = found.checkpoint()
     # length of a union of spans: each span counts from where the earlier ones end
     covered = F.aggregate(
         F.array_sort("words"),

@@ -66,6 +66,15 @@ def plain_contamination(texts, items):
         yield len(w), len(hit), sorted(found)
 
 
+def test_passes_give_equal_rows_for_repeated_ids(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
+    texts = [(1, item), (1, f"x {item[:75]} y"), (1, item), (None, item), (None, "nothing"), (2, None), (2, f"{item} and {item}")]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, "nine ten"), (9, "ten eleven")], "item_id bigint, text string")
+    one, many = (decontamination.benchmark_passages(table, benchmark, n).collect() for n in (200_000, 1))
+    assert len(one) == len(texts) and sorted(map(str, one)) == sorted(map(str, many))
+
+
 @pytest.mark.parametrize("per_pass", [200_000, 5])
 def test_benchmark_passages(spark, per_pass):
     random.seed(3)
