@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from surveyframe.llm.components import connected_components
 from surveyframe.llm.words import mix, text_blocks
-from surveyframe.sources.shared import state_root
+from surveyframe.sources.shared import new_state_dir, state_root
 
 #: Characters of a shingle: so few that one changed character leaves a line of SHORTEST alike enough.
 SHINGLE = 4
@@ -332,6 +332,13 @@ def _further_links(buckets: DataFrame, groups: DataFrame, texts: DataFrame) -> D
     return squares.join(texts, "code").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared folder, which takes less room than a checkpoint."""
+    path = new_state_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """doc_id, a digest of the text, by which rows of one doc_id differ, and the text."""
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text")
@@ -348,10 +355,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     state_root(docs.sparkSession)
     docs = _keyed(docs).filter("doc_id is not null and text is not null")
-    buckets = _buckets(docs).checkpoint()
+    buckets = _written(_buckets(docs), "line-bands")
     pairs = _pairs(buckets).checkpoint()
-    coded = _lines(docs, pairs).checkpoint()
-    texts = _texts(coded, pairs).checkpoint()
+    coded = _written(_lines(docs, pairs), "lines")
+    texts = _written(_texts(coded, pairs), "line-texts")
     groups = connected_components(_verified(texts, pairs))
     further = _further_links(buckets, groups, texts).checkpoint()
     if not further.isEmpty():
