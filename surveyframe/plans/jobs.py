@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.html import with_clean_text
+from surveyframe.operators import associations as A
 from surveyframe.operators import catalog as C
 from surveyframe.operators import definitions as D
 from surveyframe.operators import estimates as M
 from surveyframe.operators import exports as E
 from surveyframe.operators import landing as G
 from surveyframe.operators import layout as L
+from surveyframe.operators import library as LB
 from surveyframe.operators import models as ML
 from surveyframe.operators import questions as Q
 from surveyframe.operators import responses as R
@@ -159,6 +161,11 @@ def respondent_wide(spark: SparkSession, folder: str) -> DataFrame:
     return S.respondent_wide(_responses(spark, folder))
 
 
+def question_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly the answers to each two closed questions go together."""
+    return A.question_associations(_responses(spark, folder))
+
+
 def rank_mean_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rank per item of ranking questions."""
     return S.rank_mean_positions(_responses(spark, folder))
@@ -269,6 +276,11 @@ def question_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return own.unionByName(library)
 
 
+def library_question_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Library questions that each survey question repeats."""
+    return LB.library_question_matches(_defs(spark, folder), table(spark, folder, "library_definitions"))
+
+
 def question_text_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Plain text of question and choice HTML."""
     defs = _defs(spark, folder)
