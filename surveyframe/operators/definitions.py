@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.operators.layout import CODEBOOK_COLUMNS, survey_codebook
-from surveyframe.sources.pages import definition_state, distinct_fetches, latest_usable_definitions
+from surveyframe.sources.pages import definition_state, distinct_fetches, latest_usable_definitions, parsed_json
 
 # question attributes whose change (as JSON values) marks a question changed
 COMPARED_ATTRIBUTES = ["QuestionText_Unsafe", "QuestionType", "Selector", "Choices"]
@@ -41,7 +41,7 @@ def codebook_changes(definitions: DataFrame) -> DataFrame:
         "previous_at",
         F.lag("fetched_at").over(Window.partitionBy("survey_id").orderBy("fetched_at")),
     )
-    qs = F.try_variant_get(F.try_parse_json(F.col("doc")), "$.result.Questions", "map<string,variant>")
+    qs = F.try_variant_get(parsed_json(F.col("doc")), "$.result.Questions", "map<string,variant>")
     questions = usable.select(
         "survey_id", "fetched_at", F.explode(qs).alias("qid", "q")
     ).select("survey_id", "fetched_at", "qid", _signature(F.col("q")).alias("sig"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from surveyframe.functions.html import with_clean_text
 from surveyframe.functions.keys import codebook_cqid
 from surveyframe.operators import questions as Q
-from surveyframe.sources.pages import latest_usable_definitions
+from surveyframe.sources.pages import latest_usable_definitions, parsed_json
 
 _LEVEL_CHUNK = 8
 
@@ -26,7 +26,7 @@ def _text(v: Column, field: str) -> Column:
 
 def _parsed_latest(definitions: DataFrame) -> DataFrame:
     return latest_usable_definitions(definitions).select(
-        "survey_id", "fetched_at", F.try_parse_json(F.col("doc")).alias("v")
+        "survey_id", "fetched_at", parsed_json(F.col("doc")).alias("v")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.functions.html import with_clean_text
-from surveyframe.sources.pages import latest_usable_definitions
+from surveyframe.sources.pages import latest_usable_definitions, parsed_json
 
 _BLANKS = re.compile(r"[ \t\n\r]*")
 _JSON = json.JSONDecoder(strict=False)
@@ -93,7 +93,7 @@ def question_variants(definitions: DataFrame) -> DataFrame:
     """``survey_id, qid, q``: each question of the latest usable definition
     as a VARIANT, one row per key of ``result.Questions``."""
     latest = latest_usable_definitions(definitions)
-    qs = F.try_variant_get(F.try_parse_json(F.col("doc")), "$.result.Questions", "map<string,variant>")
+    qs = F.try_variant_get(parsed_json(F.col("doc")), "$.result.Questions", "map<string,variant>")
     return latest.select("survey_id", F.explode(qs).alias("qid", "q"))
 
 

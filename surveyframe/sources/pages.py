@@ -4,7 +4,7 @@ inferred from the data."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,11 @@ PAGE_SCHEMA = T.StructType(
 
 
 def parsed_json(text: Column) -> Column:
-    """The text as a VARIANT, NULL when it is not valid JSON."""
+    """The text as a VARIANT, NULL when it is not valid JSON.
+
+    An object may repeat a key; the last value counts.  Spark takes that from the
+    session, and reads it anew when it copies a plan, so it stays set there."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 

@@ -3,6 +3,7 @@ the codebook on a hand-made definition."""
 
 from __future__ import annotations
 
+import datetime
 import json
 
 import pandas as pd
@@ -10,7 +11,9 @@ import pytest
 
 from surveyframe.operators import layout as L
 from surveyframe.operators import questions as Q
+from surveyframe.operators.definitions import definition_quarantine
 from surveyframe.plans import jobs
+from surveyframe.sources.pages import catalog_elements, read_catalog_pages, read_definitions
 from tests import bruteforce_defs as BD
 from tests.compare import same_rows
 
@@ -175,3 +178,18 @@ def test_recode_values_as_written(spark):
     found = Q.recode_map(Q.flatten_paths(definitions)).orderBy("choice_key").collect()
     assert [r.recode_value for r in found] == ["1.50", "2", "3.0", "1e2", None]
     assert [r.differs for r in found] == [True, False, True, True, True] and found[0].recoded_cqid == "QID1-1.50"
+
+
+def test_repeated_keys_are_read(spark):
+    at = datetime.datetime(2026, 1, 1)
+    # made up: an object that repeats a key, and a body cut short
+    doc = '{"result": {"SurveyName": "old", "SurveyName": "new", "Questions": {"QID1": {"QuestionType": "MC"}}}}'
+    defs = spark.createDataFrame([("a", at, doc), ("b", at, doc[:-1])], "survey_id string, fetched_at timestamp, doc string")
+    got = {r.survey_id: (r.readable, r.survey_name, r.n_questions) for r in read_definitions(defs).collect()}
+    assert got == {"a": (True, "new", 1), "b": (False, None, None)}
+    assert [r.reason for r in definition_quarantine(defs).collect()] == ["invalid_json"]
+    assert [r.question_type for r in Q.question_attributes(defs).collect()] == ["MC"]
+    body = '{"result": {"elements": [{"id": "SV_1", "name": "x", "name": "y"}], "nextPage": null}}'
+    pages = spark.createDataFrame([(1, "b", "u", at, body)], "page_id long, brand_id string, page_url string, fetched_at timestamp, body string")
+    assert [(r.readable, r.n_elements) for r in read_catalog_pages(pages).collect()] == [(True, 1)]
+    assert [(r.element["id"], r.element["name"]) for r in catalog_elements(pages).collect()] == [("SV_1", "y")]
