@@ -25,6 +25,7 @@ from surveyframe.operators import library as LB
 from surveyframe.operators import models as ML
 from surveyframe.operators import questions as Q
 from surveyframe.operators import responses as R
+from surveyframe.operators import segments as SG
 from surveyframe.operators import summaries as S
 from surveyframe.operators import weights as W
 from surveyframe.plans.materialized import snapshot, written_table
@@ -166,6 +167,11 @@ def question_associations(spark: SparkSession, folder: str) -> DataFrame:
     return A.question_associations(_responses(spark, folder))
 
 
+def respondent_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments of respondents who answer alike, with their typical answers."""
+    return SG.respondent_segments(_responses(spark, folder))
+
+
 def rank_mean_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rank per item of ranking questions."""
     return S.rank_mean_positions(_responses(spark, folder))
