@@ -36,6 +36,10 @@ _LEFT_OUT_NAMES = frozenset(
     "discussion disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that go with them in the id of such a part.
+_PARTS = frozenset("area articles bar block box button buttons form links list posts section stories wrapper".split())
+#: Elements whose id is often made from a heading, as in "related-work".
+_HEADED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 _CONTAINERS = frozenset("article body div main section td".split())
 _NAME = re.compile("[^a-z0-9]+")
 #: A line's neighbours on each side that its smoothed ratio takes in.
@@ -93,7 +97,9 @@ class _Lines(HTMLParser):
             out = tag in _LEFT_OUT
             if not out and attrs and tag not in ("html", "body", "main", "article"):
                 own = dict(attrs)
-                names = _NAME.split(f"{own.get('class') or ''} {own.get('id') or ''}".lower())
+                names, words = (set(_NAME.split((own.get(a) or "").lower())) - {""} for a in ("class", "id"))
+                if tag not in _HEADED or words <= _LEFT_OUT_NAMES | _PARTS:
+                    names |= words
                 out = (own.get("role") or "").lower() in _LEFT_OUT_ROLES or "hidden" in own
                 if not _LEFT_OUT_NAMES.isdisjoint(names):
                     self.named += (self.count,)

@@ -165,6 +165,14 @@ def test_names_of_elements_around_the_article():
             assert len(lines) == 4 and lines[-1] == "Yes"
 
 
+def test_ids_made_from_headings():
+    long = "<p>" + "Many words of a paragraph that goes on for a while. " * 4 + "</p>"
+    kept = f'<h2 id="related-work">Related work</h2>{long}<section id="social-history"><h2>Social history</h2>{long}</section>'
+    gone = f'<section id="related-posts">{long}</section><section id="comments">{long}</section><div id="ad-slot">Buy</div>'
+    lines = html_text.main_text(f"<body><article>{long}{kept}{gone}</article></body>").split("\n")
+    assert len(lines) == 5 and (lines[1], lines[3]) == ("Related work", "Social history")
+
+
 def test_main_text_of_sample_pages(spark, small):
     pages = spark.read.parquet(f"{small}/pages.parquet")
     got = dict(html_text.extract(pages).select("page_id", "text").collect())
