@@ -271,10 +271,11 @@ def similar_links(docs: DataFrame) -> DataFrame:
     sides = visits.groupBy("cell").agg(F.ceil(F.count("*") / CELL_BLOCK / 4).cast("int").alias("across"))
     downs = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_BLOCK).cast("int").alias("down"))
     sides = sides.join(downs, "cell")
-    split = F.xxhash64("doc_id")
+    # both sides' keys need one type: an int and a bigint go to different tasks
+    place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     members = cells.join(sides, "cell").select(
         "cell",
-        F.pmod(split, F.col("down")).alias("row"),
+        place("down").alias("row"),
         F.explode(F.sequence(F.lit(0), F.col("across") - 1)).alias("column"),
         "doc_id",
         "linked",
@@ -282,7 +283,7 @@ def similar_links(docs: DataFrame) -> DataFrame:
     visitors = visits.join(sides, "cell").select(
         "cell",
         F.explode(F.sequence(F.lit(0), F.col("down") - 1)).alias("row"),
-        F.pmod(split, F.col("across")).alias("column"),
+        place("across").alias("column"),
         "doc_id",
     )
     found = _compare(members.join(sets, "doc_id"), visitors.join(sets, "doc_id"))

@@ -89,6 +89,15 @@ def test_similar_documents(copies, monkeypatch):
     assert shingle_join.similar_documents(copies.limit(0)).count() == 0
 
 
+def test_similar_documents_over_many_tasks(spark, copies):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        check_components(copies, shingle_join.similar_documents(copies).collect())
+    finally:
+        spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_similar_sample_documents(spark, folder):
     table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/{folder}/documents.parquet")
