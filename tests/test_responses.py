@@ -4,6 +4,7 @@ the sample tables and on the odd copy (nulls, repeated rows and keys)."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pandas as pd
 import pytest
@@ -115,3 +116,22 @@ def test_plan_has_no_python_or_cartesian_in_key_rules(spark, small):
     plan = jobs.survey_responses(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_shared_table_has_no_folder_per_survey(spark, small):
+    folders = {os.path.dirname(file) for file in jobs.survey_responses(spark, small).inputFiles()}
+    assert len(folders) == 1
+
+
+def test_response_ids_are_read_without_moving_records(spark, small):
+    landing = E.Landing(*export_tables(spark, small))
+    exports = landing.usable_exports()
+    # without the hint, no table is small enough
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(name, "-1")
+    try:
+        ids = R.response_id_cells(landing, landing.raw_files, exports)
+        plan = ids._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(name)
+    assert "BroadcastHashJoin [export_id" in plan
