@@ -84,7 +84,8 @@ def _segments(docs: DataFrame, fragments: int) -> DataFrame:
             for at, grams, bounds in shingle_sets(batch.column(1)):
                 own, sizes = ids[at : at + len(bounds) - 1], np.diff(bounds)
                 rows = np.repeat(np.arange(len(own), dtype=np.uint32), sizes)
-                part = (grams >> np.uint64(32)) % np.uint64(fragments)
+                # the bits above those that are kept, so that these still tell n-grams apart
+                part = (grams >> np.uint64(8 * GRAM_BYTES)) % np.uint64(fragments)
                 order = np.argsort(part, kind="stable")
                 ends = np.searchsorted(part[order], np.arange(fragments + 1))
                 out = []

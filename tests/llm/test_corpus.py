@@ -89,7 +89,9 @@ def test_similar_documents(copies, monkeypatch):
     assert shingle_join.similar_documents(copies.limit(0)).count() == 0
 
 
-def test_similar_documents_over_many_tasks(spark, copies):
+@pytest.mark.parametrize("block", [shingle_join.CELL_BLOCK, 7])
+def test_similar_documents_over_many_tasks(spark, copies, monkeypatch, block):
+    monkeypatch.setattr(shingle_join, "CELL_BLOCK", block)
     name = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(name, "false")
     try:
