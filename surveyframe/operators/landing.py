@@ -144,7 +144,7 @@ def _pull_ids(landing: Landing) -> tuple[DataFrame, DataFrame]:
     ids = (
         response_ids(landing, sides, distinct_records=False)
         .filter(F.col("response_id").isNotNull())
-        .join(sides, "export_id")
+        .join(F.broadcast(sides), "export_id")
         .select("survey_id", "pull_id", "side", "response_id")
         .distinct()
     )
