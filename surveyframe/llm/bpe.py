@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from surveyframe.llm.schema import widened
 
 #: Bytes of text encoded together.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 #: Runs of text whose ids a worker keeps.
 CACHE = 200_000
 #: Above every rank and every pair of symbols.
