@@ -21,3 +21,8 @@ def plan_without_small_tables(spark, folder, job):
 def test_answers_are_grouped_where_they_lie(spark, small, job):
     moves = [line for line in plan_without_small_tables(spark, small, job).splitlines() if "Exchange" in line]
     assert not [line for line in moves if "response_id" in line]
+
+
+def test_responses_meet_the_codebook_where_they_lie(spark, small):
+    plan = plan_without_small_tables(spark, small, "responses_with_codebook")
+    assert "BroadcastHashJoin [survey_id" in plan and "Exchange hashpartitioning" not in plan
