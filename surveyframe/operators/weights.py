@@ -56,7 +56,7 @@ def response_weights(responses: DataFrame, population: DataFrame) -> DataFrame:
     asked = asked.groupBy("survey_id").agg(F.count("*").alias("fields"))
 
     known = F.when(F.col("people").isNotNull(), F.struct("field", "value", "people"))
-    each = rows.join(targets, ["survey_id", "field", "value"], "left").groupBy("survey_id", "response_id")
+    each = rows.join(F.broadcast(targets), ["survey_id", "field", "value"], "left").groupBy("survey_id", "response_id")
     each = each.agg(F.array_sort(F.collect_set(known)).alias("cell")).join(asked, "survey_id")
     complete = F.size("cell") == F.col("fields")
     each = each.select("survey_id", "response_id", F.when(complete, F.to_json("cell")).alias("key"), "cell")
@@ -68,7 +68,7 @@ def response_weights(responses: DataFrame, population: DataFrame) -> DataFrame:
         return survey[["survey_id", "key"]].assign(weight=weight, matched=matched)
 
     found = cells.groupBy("survey_id").applyInPandas(weigh, "survey_id string, key string, weight double, matched boolean")
-    return each.join(found, ["survey_id", "key"], "left").select("survey_id", "response_id", "weight", "matched")
+    return each.drop("cell").join(found, ["survey_id", "key"], "left").select("survey_id", "response_id", "weight", "matched")
 
 
 def population_estimates(responses: DataFrame, weights: DataFrame) -> DataFrame:
@@ -86,6 +86,7 @@ def population_estimates(responses: DataFrame, weights: DataFrame) -> DataFrame:
     totals = counts.groupBy(*column).agg(
         F.sum("w").alias("total"), (F.sum("w") * F.sum("w") / F.sum("squares")).alias("effective_n")
     )
-    return counts.join(totals, column).select(
+    # a row per column of a survey, few beside the answers
+    return counts.join(F.broadcast(totals), column).select(
         *column, "txt_answer", "n", (F.col("w") / F.col("total")).alias("weighted_share"), "effective_n"
     )
