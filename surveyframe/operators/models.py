@@ -17,11 +17,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyframe.operators.summaries import response_outcomes
+from surveyframe.sources.shared import new_state_dir
 
 PLACEHOLDERS = ["n/a", "na", "none", "nan", "-"]
 
 
+def _few_parts(rows: DataFrame) -> DataFrame:
+    """Rows to learn from, in a partition for each core: every step of a fit
+    sends a vector as wide as the model from each partition."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def text_answers(responses: DataFrame) -> DataFrame:
     """Free-text answers: non-blank ``txt_answer`` of columns whose qid ends
     with TEXT."""
@@ -56,7 +62,7 @@ def open_text_topics(
     if worded.isEmpty():
         nothing = [F.lit(None).cast("int").alias("topic"), F.lit(None).cast("array<string>").alias("topic_terms")]
         return answers.select("survey_id", "q_recode", "response_id", "txt_answer", *nothing)
-    groups = KMeans(k=k, maxIter=max_iter, distanceMeasure="cosine", seed=seed, predictionCol="topic").fit(worded)
+    groups = KMeans(k=k, maxIter=max_iter, distanceMeasure="cosine", seed=seed, predictionCol="topic").fit(_few_parts(worded))
     columns = ["survey_id", "q_recode", "response_id", "txt_answer", "words"]
     labelled = groups.transform(worded).select(*columns, "topic").unionByName(
         answers.filter(F.size("words") == 0).select(*columns, F.lit(None).cast("int").alias("topic"))
@@ -104,27 +110,23 @@ def _answer_token() -> Column:
     return F.concat_ws("=", F.col("survey_id"), F.col("q_recode"), F.sha2("txt_answer", 256))
 
 
+def _with_early(rows: DataFrame, early: DataFrame) -> DataFrame:
+    """Rows with ``early``: whether the question is.  Early questions are few beside the answers."""
+    known = F.broadcast(early.select("survey_id", "q_recode").distinct().withColumn("early", F.lit(True)))
+    return rows.join(known, ["survey_id", "q_recode"], "left").withColumn("early", F.coalesce("early", F.lit(False)))
+
+
 def response_features(responses: DataFrame, early: DataFrame) -> DataFrame:
     """One row per response: whether it finished and the tokens
     ``<column>=<answer>`` of the early questions it answered (per survey)."""
-    rows = responses.filter(F.col("response_id").isNotNull())
-    finished = (
-        rows.filter(F.col("q_recode") == "Finished")
-        .groupBy("survey_id", "response_id")
-        .agg(F.max(F.col("txt_answer") == "True").alias("finished"))
+    rows = _with_early(responses.filter(F.col("response_id").isNotNull()), early)
+    told = F.col("early") & F.col("qid").contains("QID") & F.col("txt_answer").isNotNull()
+    each = rows.groupBy("survey_id", "response_id").agg(
+        F.max(F.when(F.col("q_recode") == "Finished", F.col("txt_answer") == "True")).alias("finished"),
+        F.collect_set(F.when(told, _answer_token())).alias("tokens"),
+        F.size(F.collect_set(F.when(told, F.col("q_recode")))).cast("bigint").alias("answered"),
     )
-    answered = rows.filter(F.col("qid").contains("QID") & F.col("txt_answer").isNotNull())
-    answered = answered.join(early, ["survey_id", "q_recode"], "left_semi")
-    tokens = answered.groupBy("survey_id", "response_id").agg(
-        F.collect_set(_answer_token()).alias("tokens"), F.count_distinct("q_recode").alias("answered")
-    )
-    return finished.join(tokens, ["survey_id", "response_id"], "left").select(
-        "survey_id",
-        "response_id",
-        "finished",
-        F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"),
-        F.coalesce("answered", F.lit(0)).alias("answered"),
-    ).filter(F.col("finished").isNotNull())
+    return each.filter(F.col("finished").isNotNull())
 
 
 def _fit_completion(
@@ -145,7 +147,7 @@ def _fit_completion(
         ]
     )
     train = data.filter(F.col("split") == "train")
-    return None if train.isEmpty() else pipeline.fit(train), data
+    return None if train.isEmpty() else pipeline.fit(_few_parts(train)), data
 
 
 def completion_predictor(responses: DataFrame, early: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
@@ -167,20 +169,38 @@ def completion_drivers(responses: DataFrame, early: DataFrame, questions: DataFr
     above 0 makes quitting likelier.  Answers to questions that are not early
     have neither weight nor rank; rank 1 is a survey's largest weight."""
     answer = ["survey_id", "q_recode", "txt_answer"]
-    given = responses.filter(F.col("qid").contains("QID") & F.col("txt_answer").isNotNull() & F.col("response_id").isNotNull())
-    given = given.select(*answer, "response_id").distinct()
-    finished = F.coalesce(F.col("finished") == "True", F.lit(False))
-    counts = given.join(response_outcomes(responses), ["survey_id", "response_id"]).groupBy(*answer).agg(
-        F.count("*").alias("responses"), F.count(F.when(~finished, 1)).alias("unfinished")
+    told = F.col("qid").contains("QID") & F.col("txt_answer").isNotNull()
+    each = responses.filter(F.col("response_id").isNotNull()).groupBy("survey_id", "response_id").agg(
+        F.coalesce(F.max(F.when(F.col("q_recode") == "Finished", F.col("txt_answer"))) == "True", F.lit(False)).alias("finished"),
+        F.collect_set(F.when(told, F.struct("q_recode", "txt_answer"))).alias("given"),
     )
+    counts = each.select("survey_id", "finished", F.explode("given").alias("e")).groupBy(
+        "survey_id", "e.q_recode", "e.txt_answer"
+    ).agg(F.count("*").alias("responses"), F.count_if(~F.col("finished")).alias("unfinished"))
+    # written once: the steps below read it three times
+    path = new_state_dir(responses.sparkSession, "answer-counts")
+    counts.write.parquet(path)
+    counts = _with_early(responses.sparkSession.read.schema(counts.schema).parquet(path), early)
     model, _ = _fit_completion(responses, early)
-    # the model's margin for an answer alone is its weight and the intercept
-    alone = counts.select(*answer).join(early, ["survey_id", "q_recode"], "left_semi")
     if model:
+        # the model's margin for an answer alone is its weight and the intercept
         margin = vector_to_array(F.col("rawPrediction"))[1] - model.stages[-1].intercept
-        weights = model.transform(alone.withColumn("tokens", F.array(_answer_token()))).select(*answer, margin.alias("weight"))
+        alone = model.transform(counts.filter("early").withColumn("tokens", F.array(_answer_token())))
+        weights = alone.select(*answer, "responses", "unfinished", margin.alias("weight"))
+        others = counts.filter("not early")
     else:
-        weights = alone.limit(0).withColumn("weight", F.lit(0.0))
+        weights, others = None, counts
+    others = others.select(
+        *answer, "responses", "unfinished", F.lit(None).cast("double").alias("weight"), F.lit(None).cast("int").alias("driver_rank")
+    )
+    rows = others if weights is None else others.unionByName(_ranked(weights))
+    return rows.join(F.broadcast(questions), ["survey_id", "q_recode"], "left").select(
+        *answer, "question", "responses", "unfinished", "weight", "driver_rank"
+    )
+
+
+def _ranked(weights: DataFrame) -> DataFrame:
+    """Answers with ``driver_rank``, from 1 for the survey's largest weight."""
     # ranked within steps of weight, so that no task sorts all answers of a survey
     weights = weights.withColumn("step", F.floor(F.col("weight") * 1000))
     steps = weights.groupBy("survey_id", "step").agg(F.count("*").alias("n"))
@@ -188,10 +208,8 @@ def completion_drivers(responses: DataFrame, early: DataFrame, questions: DataFr
     steps = steps.select("survey_id", "step", above.alias("above"))
     place = F.row_number().over(Window.partitionBy("survey_id", "step").orderBy(F.desc("weight")))
     ranked = weights.withColumn("place", place).join(steps, ["survey_id", "step"])
-    ranked = ranked.select(*answer, "weight", (F.col("above") + F.col("place")).cast("int").alias("driver_rank"))
-    return counts.join(ranked, answer, "left").join(questions, ["survey_id", "q_recode"], "left").select(
-        *answer, "question", "responses", "unfinished", "weight", "driver_rank"
-    )
+    rank = (F.col("above") + F.col("place")).cast("int").alias("driver_rank")
+    return ranked.select("survey_id", "q_recode", "txt_answer", "responses", "unfinished", "weight", rank)
 
 
 def held_out_auc(scored: DataFrame) -> float:
