@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from surveyframe.functions.records import with_csv_cells
 from surveyframe.operators import exports as E
 from surveyframe.operators import responses as R
 from surveyframe.plans import jobs
@@ -135,3 +136,12 @@ def test_response_ids_are_read_without_moving_records(spark, small):
     finally:
         spark.conf.unset(name)
     assert "BroadcastHashJoin [export_id" in plan
+
+
+def test_filters_on_cells_do_not_repeat_the_parse(spark):
+    records = spark.createDataFrame([("a,b,c",), ("d,,f",), (None,)], "record string")
+    cells = with_csv_cells(records, "record", "cells", 3)
+    found = cells.filter(F.get("cells", F.lit(1)).isNotNull() & (F.get("cells", F.lit(2)) <= "c"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+    assert [r["cells"] for r in found.collect()] == [["a", "b", "c"]]
+    assert cells.filter("record is null").first()["cells"] == [None] * 3
