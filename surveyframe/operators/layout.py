@@ -15,8 +15,7 @@ from surveyframe.functions.html import with_clean_text
 from surveyframe.functions.keys import codebook_cqid
 from surveyframe.operators import questions as Q
 from surveyframe.sources.pages import latest_usable_definitions, parsed_json
-
-_LEVEL_CHUNK = 8
+from surveyframe.sources.shared import state_root
 
 
 def _text(v: Column, field: str) -> Column:
@@ -56,8 +55,9 @@ def flow_nodes(definitions: DataFrame) -> DataFrame:
 def flow_tree(definitions: DataFrame) -> DataFrame:
     """Every flow node at any depth with its position path and parent.
 
-    Levels are expanded lazily; after every eight levels one check asks
-    whether deeper nodes remain."""
+    Each level is kept before the next is made from it, so that a definition
+    is parsed once however deep its flow is."""
+    state_root(definitions.sparkSession)
     top = _top_nodes(definitions).select(
         "survey_id",
         F.col("flow_sort").cast("string").alias("sort_path"),
@@ -65,11 +65,9 @@ def flow_tree(definitions: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("parent_flow_id"),
         "node",
     )
-    levels = [top]
-    frontier = top
-    depth = 0
-    while True:
-        kids = frontier.select(
+    levels = [top.checkpoint()]
+    while not levels[-1].isEmpty():
+        kids = levels[-1].select(
             "survey_id",
             "sort_path",
             "depth",
@@ -82,11 +80,7 @@ def flow_tree(definitions: DataFrame) -> DataFrame:
             F.col("parent").alias("parent_flow_id"),
             F.col("child").alias("node"),
         )
-        levels.append(kids)
-        frontier = kids
-        depth += 1
-        if depth % _LEVEL_CHUNK == 0 and frontier.isEmpty():
-            break
+        levels.append(kids.checkpoint())
     out = levels[0]
     for part in levels[1:]:
         out = out.unionByName(part)

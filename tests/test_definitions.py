@@ -122,6 +122,21 @@ def test_layout_tables_of_hand_made_definition(one_definition):
     assert ("QID2", "Validation.Settings.ForceResponse", "OFF") in {(r.qid, r.setting, r.value) for r in settings}
 
 
+def test_flow_tree_of_any_depth_reads_definitions_once(spark):
+    import datetime as dt
+    import json
+
+    flow = []
+    for i in reversed(range(12)):
+        flow = [{"FlowID": f"FL_{i}", "Type": "Branch", "Flow": flow}]
+    doc = json.dumps({"result": {"SurveyFlow": {"Flow": flow}}})
+    rows = spark.createDataFrame([("S", dt.datetime(2026, 1, 1), doc)], "survey_id string, fetched_at timestamp_ntz, doc string")
+    tree = L.flow_tree(rows)
+    got = {(r["sort_path"], r["depth"], r["parent_flow_id"], r["flow_id"]) for r in tree.collect()}
+    assert got == {(".".join("0" * (i + 1)), i, f"FL_{i - 1}" if i else None, f"FL_{i}") for i in range(12)}
+    assert "parse_json" not in tree._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_leaves_keep_source_text(spark):
     import datetime as dt
 
