@@ -18,6 +18,7 @@ from surveyframe.operators.exports import Landing
 from surveyframe.operators.responses import RESPONSE_COLUMNS, align_answers, keyed
 from surveyframe.operators.summaries import choice_counts
 from surveyframe.sources.exports import RECORD_COLUMNS
+from surveyframe.sources.shared import no_rows
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -73,7 +74,7 @@ class VersionedTable:
         """The newest version (older than ``before`` when given)."""
         versions = [v for v in _versions(self.spark, self.path) if before is None or v < before]
         if not versions:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
 
     def write(self, df: DataFrame, version: int) -> None:
@@ -152,16 +153,13 @@ class ResponseStore:
 
     def landed(self) -> DataFrame:
         if not _exists(self.spark, self.landed_path):
-            return self.spark.createDataFrame([], RECORD_SCHEMA)
+            return no_rows(self.spark, RECORD_SCHEMA)
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.landed_path)
 
     def refresh(self, jobs: DataFrame, version: int) -> None:
         """Load every survey whose newest loadable pull is newer than the
         loaded one, then record the loaded pulls as ``version``."""
-        empty_archives = self.spark.createDataFrame(
-            [], "export_id long, survey_id string, kind string, file_name string, landed_at timestamp_ntz, archive binary"
-        )
-        landing = Landing(jobs, self.landed(), empty_archives)
+        landing = Landing(jobs, self.landed(), None)
         latest = landing.pulls()
         before = self.loaded.read(before=version)
         cur = before.select("survey_id", F.col("pull_id").alias("have_pull"), F.col("requested_at").alias("have_at"))
@@ -192,7 +190,7 @@ class ResponseStore:
 
     def _of_pulls(self, path: str, schema: T.StructType, pulls: DataFrame) -> DataFrame:
         if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(path)
         return rows.join(pulls.select("survey_id", "pull_id"), ["survey_id", "pull_id"], "left_semi")
 

@@ -92,3 +92,10 @@ def test_late_responses_any_batches(spark, small):
     assert same(whole, cut)
     total = whole.agg(F.sum(F.col("on_time") + F.col("late"))).first()[0]
     assert total and total > 0
+
+
+def test_records_alone_start_no_decoding(spark, tiny):
+    jobs_t, records, _ = export_tables(spark, tiny)
+    files = E.Landing(jobs_t, records, None).raw_files
+    assert "MapInPandas" not in files._jdf.queryExecution().optimizedPlan().toString()
+    assert files.count() == records.count()
