@@ -120,7 +120,8 @@ class ResponseStore:
     ``landed``: every landed record, appended per batch (landing copies are
     harmless: files are read as distinct records).  ``loaded``: the pull
     whose rows each survey holds.  ``responses`` (and optionally
-    ``counts``): partitioned by survey and pull.  A newer loadable pull is
+    ``counts``): a folder per batch, with the pulls it loaded, so that files
+    do not grow in number with the surveys.  A newer loadable pull is
     written beside the rows of the one before it; readers see only loaded
     pulls, so a survey changes over at once, when ``loaded`` does, also to a
     pull without answers.  A pull older than the loaded one is ignored.
@@ -168,26 +169,17 @@ class ResponseStore:
         ).drop("have_pull", "have_at").persist()
         if not newer.isEmpty():
             rows = keyed(align_answers(landing, pulls=newer)).select(*RESPONSE_COLUMNS)
-            self._replace(rows, self.responses_path)
+            fresh = f"{self.responses_path}/batch={version}"
+            rows.write.mode("overwrite").parquet(fresh)
             if self.keep_counts:
-                fresh = self._of_pulls(self.responses_path, RESPONSE_SCHEMA, newer)
-                counts = choice_counts(fresh).join(newer.select("survey_id", "pull_id"), "survey_id")
-                self._replace(counts, self.counts_path)
+                counts = choice_counts(self.spark.read.schema(RESPONSE_SCHEMA).parquet(fresh))
+                counts = counts.join(newer.select("survey_id", "pull_id"), "survey_id")
+                counts.write.mode("overwrite").parquet(f"{self.counts_path}/batch={version}")
         kept = before.join(newer.select("survey_id"), "survey_id", "left_anti")
         self.loaded.write(kept.unionByName(newer.select("survey_id", "pull_id", "requested_at")), version)
         newer.unpersist()
         landing.release()
 
-    def _replace(self, df: DataFrame, path: str) -> None:
-        cols = [c for c in df.columns if c not in ("survey_id", "pull_id")] + ["survey_id", "pull_id"]
-        (
-            df.select(*cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("survey_id", "pull_id")
-            .parquet(path)
-        )
-
     def _of_pulls(self, path: str, schema: T.StructType, pulls: DataFrame) -> DataFrame:
         if not _exists(self.spark, path):
             return no_rows(self.spark, schema)

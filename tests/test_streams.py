@@ -61,6 +61,9 @@ def test_stream_ingest_any_batches_and_restart(spark, small):
     expected = records_only(spark, small)
     assert same(store.responses(), expected)
     assert same(store.counts(), S.choice_counts(expected))
+    # a folder for each batch at most, however many surveys there are
+    assert 1 < len(os.listdir(store.responses_path)) <= 5
+    assert not any(name.startswith("survey_id") for name in os.listdir(store.responses_path))
 
 
 def test_incremental_load_equals_batch(spark, small):
