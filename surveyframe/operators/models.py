@@ -8,8 +8,8 @@ collected to the driver except the fitted model.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
@@ -22,6 +22,13 @@ from surveyframe.sources.shared import new_state_dir
 PLACEHOLDERS = ["n/a", "na", "none", "nan", "-"]
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a table: a fit and its use read their input several times."""
+    path = new_state_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _few_parts(rows: DataFrame) -> DataFrame:
     """Rows to learn from, in a partition for each core: every step of a fit
     sends a vector as wide as the model from each partition."""
@@ -129,25 +136,26 @@ def response_features(responses: DataFrame, early: DataFrame) -> DataFrame:
     return each.filter(F.col("finished").isNotNull())
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Rows with ``features``, the hashed ``tokens``, in their place."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18).transform(rows).drop("tokens")
+
+
 def _fit_completion(
     responses: DataFrame, early: DataFrame, test_share: float = 0.2, seed: int = 11
-) -> tuple[PipelineModel | None, DataFrame]:
-    """Model of unfinished responses, and all responses with their split.
+) -> tuple[LogisticRegressionModel | None, DataFrame]:
+    """Model of unfinished responses, and all responses with their features and split.
 
     Without responses to learn from there is no model."""
-    feats = response_features(responses, early)
+    feats = _with_features(response_features(responses, early).drop("answered"))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "survey_id", "response_id"), F.lit(1000))
     data = feats.withColumn("split", F.when(bucket < int(test_share * 1000), "test").otherwise("train")).withColumn(
         "label", (~F.col("finished")).cast("double")
     )
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
-        ]
-    )
+    data = _written(data, "response-features")
+    learner = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
     train = data.filter(F.col("split") == "train")
-    return None if train.isEmpty() else pipeline.fit(_few_parts(train)), data
+    return None if train.isEmpty() else learner.fit(_few_parts(train)), data
 
 
 def completion_predictor(responses: DataFrame, early: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
@@ -177,15 +185,12 @@ def completion_drivers(responses: DataFrame, early: DataFrame, questions: DataFr
     counts = each.select("survey_id", "finished", F.explode("given").alias("e")).groupBy(
         "survey_id", "e.q_recode", "e.txt_answer"
     ).agg(F.count("*").alias("responses"), F.count_if(~F.col("finished")).alias("unfinished"))
-    # written once: the steps below read it three times
-    path = new_state_dir(responses.sparkSession, "answer-counts")
-    counts.write.parquet(path)
-    counts = _with_early(responses.sparkSession.read.schema(counts.schema).parquet(path), early)
+    counts = _with_early(_written(counts, "answer-counts"), early)
     model, _ = _fit_completion(responses, early)
     if model:
         # the model's margin for an answer alone is its weight and the intercept
-        margin = vector_to_array(F.col("rawPrediction"))[1] - model.stages[-1].intercept
-        alone = model.transform(counts.filter("early").withColumn("tokens", F.array(_answer_token())))
+        margin = vector_to_array(F.col("rawPrediction"))[1] - model.intercept
+        alone = model.transform(_with_features(counts.filter("early").withColumn("tokens", F.array(_answer_token()))))
         weights = alone.select(*answer, "responses", "unfinished", margin.alias("weight"))
         others = counts.filter("not early")
     else:

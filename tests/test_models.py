@@ -17,6 +17,12 @@ def test_completion_predictor_beats_chance_on_held_out(spark, small):
     assert ML.held_out_auc(scored) > 0.6
 
 
+def test_features_are_made_once(spark, tiny):
+    """Scores come from the features that the model learned from, not from the answers again."""
+    read = jobs.completion_predictor(spark, tiny).inputFiles()
+    assert read and all("/response-features-" in path for path in read)
+
+
 def test_every_text_answer_gets_a_topic(spark, small):
     responses = jobs.survey_responses(spark, small)
     answers = ML.text_answers(responses)
