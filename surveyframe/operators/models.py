@@ -63,7 +63,8 @@ def open_text_topics(
     )
     blank = trimmed.isin(*PLACEHOLDERS) | ~trimmed.rlike(r"\p{L}")
     words = F.when(blank, F.array().cast("array<string>")).when(F.size("kept") > 0, F.col("kept")).otherwise(F.col("tokens"))
-    answers = pipeline.fit(answers).transform(answers).withColumn("words", words)
+    answers = pipeline.fit(answers).transform(answers).withColumn("words", words).drop("tokens", "kept")
+    answers = _written(answers, "text-answers")
     answers = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True).transform(answers)
     worded = answers.filter(F.size("words") > 0)
     if worded.isEmpty():

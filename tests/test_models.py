@@ -39,6 +39,12 @@ def test_every_text_answer_gets_a_topic(spark, small):
     assert len({name for r in shares for name in r.topic_shares} - {""}) > 1
 
 
+def test_text_answers_are_split_once(spark, tiny):
+    """Labelled answers come with the words that the topics were learned from."""
+    read = jobs.open_text_topics(spark, tiny).inputFiles()
+    assert read and all("/text-answers-" in path for path in read)
+
+
 def test_drivers_hold_every_answer_with_ranked_weights(spark, tiny):
     drivers = jobs.completion_drivers(spark, tiny).toPandas()
     given = jobs.survey_responses(spark, tiny).toPandas()
